@@ -1,9 +1,9 @@
 """Jobs over the landed status feed: routing, cleaning and status-level statistics.
 
 A feed row is a status (``id`` set) or a notice (``id`` NULL, one notice column
-set). A status can be delivered more than once; all deliveries of an id agree on
-the status fields, so "one per distinct id" is a ``dropDuplicates(["id"])`` on
-the few columns a job needs, or a ``count_distinct`` on the id.
+set). A status can be delivered more than once. "One per distinct id" means one
+row per id whose fields are those of the id's first delivery (``status_facts``),
+so reports agree with each other even where deliveries disagree.
 """
 
 from __future__ import annotations
@@ -76,19 +76,35 @@ def filter_keywords(feed: DataFrame, phrases: DataFrame) -> DataFrame:
             .select("id", "phrase_id"))
 
 
-def dedupe_feed_statuses(feed: DataFrame) -> DataFrame:
-    first = F.min_by(F.struct("created_at", "lang", F.col("user.id").alias("user_id")), "received_at")
-    return (statuses(feed).groupBy("id")
+def first_value(column: Column, name: str, order: str = "received_at") -> Column:
+    """The value on the earliest row; among rows tied on time a set value wins, then the smallest."""
+    return F.min(F.struct(F.col(order), column.isNull(), column.alias("v")))["v"].alias(name)
+
+
+def status_facts(rows: DataFrame, **columns: Column) -> DataFrame:
+    """One row per status id: each column as on the id's first delivery, plus first_received_at.
+
+    Deliveries of an id normally agree; where they do not, the earliest delivery
+    decides. One hash aggregation, combined map-side, replaces a dropDuplicates.
+    """
+    return (statuses(rows).groupBy("id")
             .agg(F.min("received_at").alias("first_received_at"),
-                 F.count(F.lit(1)).alias("n_deliveries"), first.alias("_first"))
-            .select("id", "_first.created_at", "first_received_at", "n_deliveries",
-                    "_first.lang", "_first.user_id"))
+                 *[first_value(c, name) for name, c in columns.items()]))
+
+
+def dedupe_feed_statuses(feed: DataFrame) -> DataFrame:
+    counts = statuses(feed).groupBy("id").agg(
+        first_value(F.col("created_at"), "created_at"),
+        F.min("received_at").alias("first_received_at"),
+        F.count(F.lit(1)).alias("n_deliveries"),
+        first_value(F.col("lang"), "lang"),
+        first_value(F.col("user.id"), "user_id"))
+    return counts
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """One row per status id with its first receive time and its posting time."""
-    return (statuses(feed).groupBy("id")
-            .agg(F.min("received_at").alias("first_received_at"), F.min("created_at").alias("created_at")))
+    return status_facts(feed, created_at=F.col("created_at"))
 
 
 def apply_delete_notices(feed: DataFrame) -> DataFrame:
@@ -108,10 +124,9 @@ def apply_scrub_geo(feed: DataFrame) -> DataFrame:
                         & F.col("scrub_geo.up_to_status_id").isNotNull())
              .groupBy(F.col("scrub_geo.user_id").alias("_uid"))
              .agg(F.max("scrub_geo.up_to_status_id").alias("_up_to")))
-    geotagged = (statuses(feed).where(F.col("geo").isNotNull())
-                 .select("id", F.col("geo.latitude").alias("latitude"),
-                         F.col("geo.longitude").alias("longitude"), F.col("user.id").alias("_uid"))
-                 .dropDuplicates(["id"]))
+    geotagged = (status_facts(feed.where(F.col("geo").isNotNull()), _geo=F.col("geo"), _uid=F.col("user.id"))
+                 .select("id", F.col("_geo.latitude").alias("latitude"),
+                         F.col("_geo.longitude").alias("longitude"), "_uid"))
     scrubbed = F.coalesce(F.col("id") <= F.col("_up_to"), F.lit(False))
     return (geotagged.join(reach, "_uid", "left")
             .select("id",
@@ -149,26 +164,23 @@ def notice_counts_daily(feed: DataFrame) -> DataFrame:
 
 
 def language_mix_daily(feed: DataFrame) -> DataFrame:
-    return (statuses(feed).select("id", F.to_date("created_at").alias("created_date"), "lang")
-            .dropDuplicates(["id"])
-            .groupBy("created_date", "lang").agg(F.count(F.lit(1)).alias("n")))
+    return (status_facts(feed, created_at=F.col("created_at"), lang=F.col("lang"))
+            .groupBy(F.to_date("created_at").alias("created_date"), "lang").agg(F.count(F.lit(1)).alias("n")))
 
 
 def account_age_profile(feed: DataFrame) -> DataFrame:
-    return (statuses(feed).where(F.col("user").isNotNull())
-            .select("id", F.year("user.created_at").alias("account_year"), F.col("user.id").alias("uid"))
+    return (status_facts(feed.where(F.col("user").isNotNull()), _user=F.col("user"))
+            .select(F.year("_user.created_at").alias("account_year"), F.col("_user.id").alias("uid"))
             .where(F.col("account_year").isNotNull())
-            .dropDuplicates(["id"])
             .groupBy("account_year")
             .agg(F.count(F.lit(1)).alias("n_statuses"), F.count_distinct("uid").alias("n_users")))
 
 
 def geotagged_by_cell(feed: DataFrame) -> DataFrame:
-    return (statuses(feed)
-            .where(F.col("geo.latitude").isNotNull() & F.col("geo.longitude").isNotNull())
-            .select("id", F.floor("geo.latitude").cast("int").alias("cell_lat"),
-                    F.floor("geo.longitude").cast("int").alias("cell_lon"))
-            .dropDuplicates(["id"])
+    located = feed.where(F.col("geo.latitude").isNotNull() & F.col("geo.longitude").isNotNull())
+    return (status_facts(located, _geo=F.col("geo"))
+            .select(F.floor("_geo.latitude").cast("int").alias("cell_lat"),
+                    F.floor("_geo.longitude").cast("int").alias("cell_lon"))
             .groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -205,12 +217,12 @@ def ranked_within(df: DataFrame, groups: list[str], key: str, k: int, count_name
 
 
 def top_mentions(feed: DataFrame, k: int = 10) -> DataFrame:
-    texts = statuses(feed).select("id", "text").dropDuplicates(["id"])
+    texts = status_facts(feed, text=F.col("text"))
     return top_k(texts.select(F.explode(mentions(F.col("text"))).alias("handle")), "handle", k)
 
 
 def top_words_in_posts(feed: DataFrame, k: int = 20) -> DataFrame:
-    texts = filter_language(statuses(feed)).select("id", "text").dropDuplicates(["id"])
+    texts = status_facts(filter_language(feed), text=F.col("text"))
     w = F.col("word")
     plain = (texts.select(F.explode(words(F.col("text"))).alias("word"))
              .where(~(w.startswith("#") | w.startswith("@") | w.startswith("http"))))
@@ -218,9 +230,8 @@ def top_words_in_posts(feed: DataFrame, k: int = 20) -> DataFrame:
 
 
 def per_language_top_topics(feed: DataFrame, k: int = 3) -> DataFrame:
-    tagged = (statuses(feed).where(F.col("lang").isNotNull())
-              .select("id", "lang", F.col("entities.hashtags.text").alias("_tags"))
-              .dropDuplicates(["id"])
+    tagged = (status_facts(feed.where(F.col("lang").isNotNull()), lang=F.col("lang"),
+                           _tags=F.col("entities.hashtags.text"))
               .select("lang", F.explode("_tags").alias("hashtag"))
               .where(~F.col("hashtag").isin("", "null")))
     return ranked_within(tagged, ["lang"], "hashtag", k)
