@@ -46,7 +46,12 @@ def record_position() -> Column:
 
 def valid_posts(messages: DataFrame) -> DataFrame:
     """Every valid record as a typed post, with its topic position as source columns."""
-    checked = with_checks(messages).where(F.col("reason").isNull())
+    return decode_checked(with_checks(messages))
+
+
+def decode_checked(checked: DataFrame) -> DataFrame:
+    """Typed posts of the records that passed the checks of :func:`with_checks`."""
+    checked = checked.where(F.col("reason").isNull())
     decoded = decoded_columns(F.col("_fields"))
     return checked.select(
         F.col("key").alias("tweet_key"),

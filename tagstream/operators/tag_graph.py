@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
 from tagstream.session import shared_dir
 
 
+# The functions here run inside Python workers; ship them with the task so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def post_tag_sets(tags: DataFrame) -> DataFrame:
     """(tweet_key, tags): each post's distinct exact hashtags, sorted.
 

@@ -37,9 +37,11 @@ def current_versions(posts: DataFrame) -> DataFrame:
     return posts.groupBy("tweet_key").agg(F.max_by("batch_id", version_order(posts)).alias("batch_id"))
 
 
-def current_posts(posts: DataFrame) -> DataFrame:
+def current_posts(posts: DataFrame, with_source: bool = False) -> DataFrame:
     """One row per tweet_key: its current version, all post columns and batch_id."""
     payload = [c for c in POST_COLUMNS if c != "tweet_key"] + ["batch_id"]
+    if with_source:
+        payload += SOURCE_COLUMNS
     return (posts.groupBy("tweet_key")
             .agg(F.max_by(F.struct(*payload), version_order(posts)).alias("_cur"))
             .select("tweet_key", *[F.col(f"_cur.{c}").alias(c) for c in payload]))
@@ -132,6 +134,9 @@ class PostStore:
     def current_posts(self) -> DataFrame:
         return current_posts(self.posts())
 
+    def current_posts_with_source(self) -> DataFrame:
+        return current_posts(self.posts(), with_source=True)
+
     def current_tags(self) -> DataFrame:
         return current_tags(self.tags(), self.posts())
 

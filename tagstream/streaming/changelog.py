@@ -1,0 +1,101 @@
+"""Per-key version tracking over a post stream, as a changelog of retractions and additions.
+
+A key may arrive several times, in any order across micro-batches. The live
+charts count each key once through its *earliest* record (by topic position)
+and show its *latest* record. ``track_versions`` keeps both per key in Spark's
+state store and, whenever either changes, emits the old row with sign -1 and the
+new row with sign +1. Summing signed rows downstream then gives exactly the
+result over the whole stream, for any batch split or order.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
+
+# The functions here run inside Python workers; ship them with the task so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PAYLOAD = ("hashtags", "text", "user_name", "received_us")
+_POSITION = ("pos_us", "source_offset", "source_topic", "source_partition")
+
+CHANGE_SCHEMA = StructType([
+    StructField("tweet_key", StringType()),
+    StructField("kind", StringType()),          # 'first' or 'last'
+    StructField("sign", IntegerType()),
+    StructField("hashtags", ArrayType(StringType())),
+    StructField("text", StringType()),
+    StructField("user_name", StringType()),
+    StructField("received_at", TimestampType()),
+])
+
+
+def _side(prefix: str) -> list[StructField]:
+    return [StructField(f"{prefix}_pos_us", LongType()), StructField(f"{prefix}_offset", LongType()),
+            StructField(f"{prefix}_topic", StringType()), StructField(f"{prefix}_partition", IntegerType()),
+            StructField(f"{prefix}_hashtags", ArrayType(StringType())), StructField(f"{prefix}_text", StringType()),
+            StructField(f"{prefix}_user_name", StringType()), StructField(f"{prefix}_received_us", LongType())]
+
+
+STATE_SCHEMA = StructType(_side("first") + _side("last"))
+_WIDTH = len(_POSITION) + len(PAYLOAD)
+
+
+def _plain(v):
+    """Plain Python values, so state rows and comparisons do not depend on numpy types."""
+    if v is None or (isinstance(v, float) and pd.isna(v)):
+        return None
+    if isinstance(v, str):
+        return v
+    if hasattr(v, "__len__"):
+        return [_plain(x) for x in v]
+    return v.item() if hasattr(v, "item") else v
+
+
+def _change(key, kind, sign, rec):
+    hashtags, text, user_name, received_us = rec[len(_POSITION):]
+    received = None if received_us is None else pd.Timestamp(int(received_us), unit="us")
+    return (key, kind, sign, hashtags, text, user_name, received)
+
+
+def _track(key, batches, state):
+    rows = pd.concat(list(batches), ignore_index=True)
+    records = [tuple(_plain(v) for v in r) for r in rows[list(_POSITION) + list(PAYLOAD)].itertuples(index=False)]
+    first = min(records, key=lambda r: tuple(r[:len(_POSITION)]))
+    last = max(records, key=lambda r: tuple(r[:len(_POSITION)]))
+    old_first = old_last = None
+    if state.exists:
+        saved = state.get
+        old_first, old_last = tuple(saved[:_WIDTH]), tuple(saved[_WIDTH:])
+        old_first = tuple(_plain(v) for v in old_first)
+        old_last = tuple(_plain(v) for v in old_last)
+        if tuple(old_first[:len(_POSITION)]) <= tuple(first[:len(_POSITION)]):
+            first = old_first
+        if tuple(old_last[:len(_POSITION)]) >= tuple(last[:len(_POSITION)]):
+            last = old_last
+    k = key[0]
+    out = []
+    for kind, old, new in (("first", old_first, first), ("last", old_last, last)):
+        if old == new:
+            continue
+        if old is not None:
+            out.append(_change(k, kind, -1, old))
+        out.append(_change(k, kind, 1, new))
+    state.update(tuple(first) + tuple(last))
+    yield pd.DataFrame(out, columns=CHANGE_SCHEMA.fieldNames())
+
+
+def track_versions(posts: DataFrame) -> DataFrame:
+    """Signed 'first' / 'last' change rows per key from a stream of decoded posts."""
+    keyed = posts.select("tweet_key", F.unix_micros("source_ts").alias("pos_us"), "source_offset",
+                         "source_topic", "source_partition", "hashtags", "text", "user_name",
+                         F.unix_micros("received_at").alias("received_us"))
+    return keyed.groupBy("tweet_key").applyInPandasWithState(
+        _track, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
