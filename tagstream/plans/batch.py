@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagstream.operators import charts, feed as feed_ops, ingest as ingest_ops, tag_graph, topic_ops
+from tagstream.operators import charts, feed as feed_ops, forecast, geo, ingest as ingest_ops, tag_graph, topic_ops
 from tagstream.sources import store
 from tagstream.sources.tables import read_table
 
@@ -239,3 +239,13 @@ def duplicate_deliveries(spark, folder):
 
 def busiest_minutes(spark, folder):
     return topic_ops.busiest_minutes(_messages(spark, folder))
+
+
+# Open-ended reports
+
+def geo_hotspots(spark, folder):
+    return geo.geo_hotspots(_feed(spark, folder))
+
+
+def tag_volume_forecast(spark, folder):
+    return forecast.tag_volume_forecast(_tags(spark, folder))
