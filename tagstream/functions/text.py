@@ -14,7 +14,7 @@ MENTION_REGEX = r"@([A-Za-z0-9_]+)"
 
 def words(text: Column) -> Column:
     """Lower-cased words split on white space; punctuation stays part of a word."""
-    return F.filter(F.split(F.lower(text), WHITESPACE_REGEX, -1), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), WHITESPACE_REGEX, -1), "")
 
 
 def letter_digit_tokens(text: Column) -> Column:
@@ -23,11 +23,16 @@ def letter_digit_tokens(text: Column) -> Column:
 
 
 def mentions(text: Column) -> Column:
-    """Mentioned handles, lower-cased, without the '@', one entry per occurrence."""
-    return F.transform(F.regexp_extract_all(text, F.lit(MENTION_REGEX), 1), F.lower)
+    """Mentioned handles, lower-cased, without the '@', one entry per occurrence.
+
+    Handles are ASCII without spaces, so joining them with a space, lower-casing
+    and splitting again is exact, and keeps the expression free of lambdas (which
+    would stop whole-stage code generation).
+    """
+    joined = F.array_join(F.regexp_extract_all(text, F.lit(MENTION_REGEX), 1), " ")
+    return F.array_remove(F.split(F.lower(joined), " ", -1), "")
 
 
 def phrase_words(phrase: Column) -> Column:
     """Distinct lower-cased words of a tracking phrase."""
-    return F.array_distinct(F.filter(F.split(F.lower(phrase), WHITESPACE_REGEX, -1),
-                                     lambda w: w != ""))
+    return F.array_distinct(F.array_remove(F.split(F.lower(phrase), WHITESPACE_REGEX, -1), ""))

@@ -62,7 +62,8 @@ def split_fields(value: Column) -> Column:
     receive time ninth) is repaired to the seven-field form.
     """
     raw = F.split(value, DELIMITER, -1)
-    nine_field_form = (F.size(raw) == 9) & F.forall(F.slice(raw, 5, 4), lambda f: f == "")
+    nine_field_form = (F.size(raw) == 9) & (F.get(raw, 4) == "") & (F.get(raw, 5) == "") \
+        & (F.get(raw, 6) == "") & (F.get(raw, 7) == "")
     repaired = F.array(*[F.get(raw, i) for i in range(4)], F.lit(""), F.lit(""), F.get(raw, 8))
     return F.when(nine_field_form, repaired).otherwise(raw)
 

@@ -87,7 +87,9 @@ def hashtag_first_seen(spark, folder):
 
 
 def top_tags_per_user(spark, folder):
-    return charts.top_tags_per_user(_posts(spark, folder), _tags(spark, folder))
+    posts = _posts(spark, folder)
+    tags = store.current_tags(read_table(spark, folder, "stored_tags"), versions=posts)
+    return charts.top_tags_per_user(posts, tags)
 
 
 def user_activity_histogram(spark, folder):
@@ -95,7 +97,8 @@ def user_activity_histogram(spark, folder):
 
 
 def table_counts(spark, folder):
-    return store.table_counts(_posts(spark, folder), _tags(spark, folder))
+    posts = _posts(spark, folder)
+    return store.table_counts(posts, store.current_tags(read_table(spark, folder, "stored_tags"), versions=posts))
 
 
 def preview_rows(spark, folder):

@@ -34,7 +34,9 @@ def version_order(posts: DataFrame) -> Column:
 
 def current_versions(posts: DataFrame) -> DataFrame:
     """(tweet_key, batch_id) of the current version of every key."""
-    return posts.groupBy("tweet_key").agg(F.max_by("batch_id", version_order(posts)).alias("batch_id"))
+    if set(SOURCE_COLUMNS) <= set(posts.columns):
+        return posts.groupBy("tweet_key").agg(F.max_by("batch_id", version_order(posts)).alias("batch_id"))
+    return posts.groupBy("tweet_key").agg(F.max("batch_id").alias("batch_id"))
 
 
 def current_posts(posts: DataFrame, with_source: bool = False) -> DataFrame:
@@ -47,16 +49,18 @@ def current_posts(posts: DataFrame, with_source: bool = False) -> DataFrame:
             .select("tweet_key", *[F.col(f"_cur.{c}").alias(c) for c in payload]))
 
 
-def current_tags(tags: DataFrame, posts: DataFrame) -> DataFrame:
+def current_tags(tags: DataFrame, posts: DataFrame | None = None, versions: DataFrame | None = None) -> DataFrame:
     """Tag rows of current versions only, one per (tweet_key, pos).
 
-    The join is on tweet_key alone (the version side has one row per key), so the
-    same hash partitioning serves the join and the removal of repeated writes.
+    Rows repeated by a replayed write are exact copies, so a hash ``distinct``
+    removes them; it runs after the semi-join on (tweet_key, batch_id) and reuses
+    that join's partitioning, so the tag table is shuffled once. `versions` may
+    be given as (tweet_key, batch_id) rows, e.g. projected from current posts.
     """
-    versions = current_versions(posts).withColumnRenamed("batch_id", "_current_batch")
-    return (tags.join(versions, "tweet_key")
-            .where(F.col("batch_id") == F.col("_current_batch"))
-            .dropDuplicates(["tweet_key", "pos"])
+    if versions is None:
+        versions = current_versions(posts)
+    return (tags.join(versions.select("tweet_key", "batch_id"), ["tweet_key", "batch_id"], "left_semi")
+            .select(*TAG_COLUMNS, "batch_id").distinct()
             .select(*TAG_COLUMNS))
 
 
