@@ -61,16 +61,17 @@ def sample_statuses(feed: DataFrame, fraction: float = 0.1) -> DataFrame:
 def filter_keywords(feed: DataFrame, phrases: DataFrame) -> DataFrame:
     """(id, phrase_id) for every active phrase all of whose words occur in the status.
 
-    Status tokens are joined to phrase words on the token; the phrase side is the
-    small one and Spark broadcasts it only when its measured size allows.
+    Each status's distinct tokens meet the phrase words in a join on the token,
+    before anything is shuffled, so only matching tokens travel; the phrase side
+    is the small one and Spark broadcasts it when its measured size allows.
+    Repeated deliveries are folded by the distinct on (id, phrase, token).
     """
-    tokens = (statuses(feed)
-              .select("id", F.explode(F.array_distinct(letter_digit_tokens(F.col("text")))).alias("token"))
-              .distinct())
+    tokens = statuses(feed).select(
+        "id", F.explode(F.array_distinct(letter_digit_tokens(F.col("text")))).alias("token"))
     wanted = (phrases.where(F.col("active"))
               .select("phrase_id", phrase_words(F.col("phrase")).alias("_words"))
               .select("phrase_id", F.size("_words").alias("n_words"), F.explode("_words").alias("token")))
-    return (tokens.join(wanted, "token")
+    return (tokens.join(wanted, "token").select("id", "phrase_id", "n_words", "token").distinct()
             .groupBy("id", "phrase_id", "n_words").agg(F.count(F.lit(1)).alias("_hits"))
             .where(F.col("_hits") == F.col("n_words"))
             .select("id", "phrase_id"))
