@@ -35,9 +35,15 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 
 def with_checks(messages: DataFrame) -> DataFrame:
-    """Adds the split fields (_fields) and the rejection reason (NULL when valid)."""
-    return (messages.withColumn("_fields", split_fields(F.col("value")))
-            .withColumn("reason", reject_reason(F.col("key"), F.col("value"), F.col("_fields"))))
+    """Adds the split fields (_fields) and the rejection reason (NULL when valid).
+
+    The fields come out of a one-row ``inline`` generator rather than a plain
+    projection: a filter on the reason could otherwise be pushed below the
+    projection with the split inlined into each of its field references,
+    splitting every record about ten times.
+    """
+    fielded = messages.select("*", F.inline(F.array(F.struct(split_fields(F.col("value")).alias("_fields")))))
+    return fielded.withColumn("reason", reject_reason(F.col("key"), F.col("value"), F.col("_fields")))
 
 
 def record_position() -> Column:
