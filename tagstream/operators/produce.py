@@ -36,3 +36,28 @@ def produce_topic_records(feed: DataFrame, lang: str = "en", topic: str = POST_T
     """(records, notices): statuses of one language as records; notices set aside, not applied."""
     statuses, notices = route_notices(feed)
     return encode_statuses(filter_language(statuses, lang), topic), notices
+
+
+def stamp_received(statuses: DataFrame, clock=None) -> DataFrame:
+    """Set received_at from a clock column (or the current time), to the second."""
+    clock = F.current_timestamp() if clock is None else clock
+    return statuses.withColumn("received_at", F.date_trunc("second", clock))
+
+
+def statuses_to_posts(statuses: DataFrame, key_mode: str = "status") -> DataFrame:
+    """Typed post rows straight from statuses, without the wire format.
+
+    Hashtags are the entity texts in order (an empty list without entities),
+    coordinates come from geo, the account's creation time is cut to the second,
+    and an empty display name is absent.
+    """
+    tags = F.coalesce(F.transform(F.col("entities.hashtags"), lambda h: h["text"]),
+                      F.array().cast("array<string>"))
+    return statuses.select(
+        record_key(key_mode).alias("tweet_key"),
+        F.array_remove(tags, "").alias("hashtags"),
+        F.coalesce(F.col("text"), F.lit("")).alias("text"),
+        F.col("geo.latitude").alias("latitude"), F.col("geo.longitude").alias("longitude"),
+        F.date_trunc("second", "user.created_at").alias("user_created_at"),
+        F.when(F.col("user.name") != "", F.col("user.name")).alias("user_name"),
+        "received_at")

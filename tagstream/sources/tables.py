@@ -39,3 +39,20 @@ def register_views(spark: SparkSession, folder: str, names=tuple(DECLARED)) -> N
     """Expose the landed tables to ad-hoc SQL under their own names."""
     for name in names:
         read_table(spark, folder, name).createOrReplaceTempView(name)
+
+
+def read_statuses(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
+                  max_files_per_batch: int | None = None) -> DataFrame:
+    """Landed statuses and notices (JSON lines or Parquet) with the declared feed schema.
+
+    With ``streaming=True`` the folder is read as a file stream, optionally bounded
+    to ``max_files_per_batch`` files per micro-batch.
+    """
+    use_utc(spark)
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.schema(FEED_SCHEMA)
+    if streaming and max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if fmt == "json":
+        reader = reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]")
+    return reader.format(fmt).load(path)

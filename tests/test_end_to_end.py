@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tagstream.operators.feed import filter_language, statuses
+from tagstream.operators.produce import statuses_to_posts
 from tagstream.plans import batch, jobs
 from tagstream.sources.tables import read_table
 
@@ -14,15 +15,7 @@ from compare import duckdb_rows, normalise
 def test_feed_through_topic_into_post_table(spark, sf_small):
     posts = jobs.feed_to_post_table(spark, sf_small).drop("tweet_key")
     feed = filter_language(statuses(read_table(spark, sf_small, "feed")))
-    direct = (feed.where(~F.coalesce(F.col("text"), F.lit("")).contains("º¿"))
-              .select(F.coalesce(F.transform("entities.hashtags", lambda h: h["text"]),
-                                 F.array().cast("array<string>")).alias("hashtags"),
-                      F.coalesce("text", F.lit("")).alias("text"),
-                      F.col("geo.latitude").alias("latitude"), F.col("geo.longitude").alias("longitude"),
-                      F.date_trunc("second", "user.created_at").alias("user_created_at"),
-                      F.when(F.col("user.name") != "", F.col("user.name")).alias("user_name"),
-                      "received_at"))
-    direct = direct.withColumn("hashtags", F.array_remove("hashtags", ""))
+    direct = statuses_to_posts(feed.where(~F.coalesce(F.col("text"), F.lit("")).contains("º¿"))).drop("tweet_key")
     assert normalise(posts.collect()) == normalise(direct.collect())
     keys = jobs.produce_topic_records(spark, sf_small).select("key")
     assert keys.count() == keys.distinct().count() == feed.count()
@@ -69,3 +62,11 @@ def test_clusters_equal_union_find(spark, sf_medium):
     expected = {x: (min(group), len(group)) for group in members.values() for x in group}
     got = {r.hashtag: (r.cluster, r.cluster_size) for r in batch.hashtag_clusters(spark, sf_medium).collect()}
     assert got == expected
+
+
+def test_statuses_read_from_json_lines(spark, sf_small, tmp_path):
+    from tagstream.sources.tables import read_statuses
+    feed = read_table(spark, sf_small, "feed")
+    feed.write.json(str(tmp_path / "landed"))
+    again = read_statuses(spark, str(tmp_path / "landed"), fmt="json")
+    assert normalise(again.collect()) == normalise(feed.collect())
