@@ -28,7 +28,8 @@ def messages_source(folder: str) -> TopicSource:
 
 def run_ingest(spark: SparkSession, source: TopicSource, root: str) -> PostStore:
     """Consume all available records into the store under root, then stop."""
-    query = start_ingest(spark, source, f"{root}/store", f"{root}/checkpoint", trigger={"availableNow": True})
+    query = start_ingest(spark, source, f"{root}/store", f"{root}/checkpoint", trigger={"availableNow": True},
+                         partitions=spark.sparkContext.defaultParallelism)
     run_to_end(query)
     return PostStore(spark, f"{root}/store")
 

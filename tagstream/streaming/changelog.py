@@ -65,30 +65,38 @@ def _change(key, kind, sign, rec):
     return (key, kind, sign, hashtags, text, user_name, received)
 
 
+def _records(batches) -> list[tuple]:
+    columns = list(_POSITION) + list(PAYLOAD)
+    out = []
+    for pdf in batches:
+        values = [pdf[c].tolist() for c in columns]
+        out.extend(zip(*values))
+    return out
+
+
 def _track(key, batches, state):
-    rows = pd.concat(list(batches), ignore_index=True)
-    records = [tuple(_plain(v) for v in r) for r in rows[list(_POSITION) + list(PAYLOAD)].itertuples(index=False)]
-    first = min(records, key=lambda r: tuple(r[:len(_POSITION)]))
-    last = max(records, key=lambda r: tuple(r[:len(_POSITION)]))
+    records = _records(batches)
+    n_pos = len(_POSITION)
+    first = min(records, key=lambda r: r[:n_pos])
+    last = max(records, key=lambda r: r[:n_pos])
     old_first = old_last = None
     if state.exists:
         saved = state.get
         old_first, old_last = tuple(saved[:_WIDTH]), tuple(saved[_WIDTH:])
-        old_first = tuple(_plain(v) for v in old_first)
-        old_last = tuple(_plain(v) for v in old_last)
-        if tuple(old_first[:len(_POSITION)]) <= tuple(first[:len(_POSITION)]):
+        if old_first[:n_pos] <= first[:n_pos]:
             first = old_first
-        if tuple(old_last[:len(_POSITION)]) >= tuple(last[:len(_POSITION)]):
+        if old_last[:n_pos] >= last[:n_pos]:
             last = old_last
-    k = key[0]
+    first, last = tuple(_plain(v) for v in first), tuple(_plain(v) for v in last)
     out = []
     for kind, old, new in (("first", old_first, first), ("last", old_last, last)):
-        if old == new:
-            continue
         if old is not None:
-            out.append(_change(k, kind, -1, old))
-        out.append(_change(k, kind, 1, new))
-    state.update(tuple(first) + tuple(last))
+            old = tuple(_plain(v) for v in old)
+            if old == new:
+                continue
+            out.append(_change(key[0], kind, -1, old))
+        out.append(_change(key[0], kind, 1, new))
+    state.update(first + last)
     yield pd.DataFrame(out, columns=CHANGE_SCHEMA.fieldNames())
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import (BinaryType, DateType, LongType, StringType, Struc
 from tagstream.operators.ingest import POST_TOPICS, valid_posts
 from tagstream.sources.topics import TopicSource
 from tagstream.streaming.changelog import track_versions
+from tagstream.streaming.progress import shuffle_partitions
 
 
 def _schema(*fields) -> StructType:
@@ -69,12 +70,14 @@ class LiveCharts:
     """Runs the live pipeline and reads its published snapshots."""
 
     def __init__(self, spark: SparkSession, source: TopicSource, root: str, checkpoint: str,
-                 datasets=tuple(NEEDS), topics=POST_TOPICS, latest_k: int = 10, latest_margin: int = 990):
+                 datasets=tuple(NEEDS), topics=POST_TOPICS, latest_k: int = 10, latest_margin: int = 990,
+                 rows_per_file: int = 1_000_000):
         self.spark, self.source, self.root, self.checkpoint = spark, source, root.rstrip("/"), checkpoint
         self.topics = topics
         needed = {s for d in datasets for s in NEEDS[d]}
         self.snapshots = [s for s in ORDER if s in needed]
         self.latest_k, self.latest_margin = latest_k, latest_margin
+        self.rows_per_file = rows_per_file
 
     # snapshot storage
 
@@ -110,7 +113,16 @@ class LiveCharts:
         return ids.agg(F.max("batch")).first()[0]
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.select(*SNAPSHOT_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(self._path(name, batch_id))
+        """Write a snapshot in about one file per million rows of its predecessor.
+
+        Adaptive execution does not run inside a micro-batch, so without this
+        every snapshot would be written as one file per shuffle partition.
+        """
+        previous = self._read(name, batch_id - 1) if batch_id > 0 else None
+        rows = 0 if previous is None else previous.count()
+        files = max(1, -(-rows // self.rows_per_file))
+        (df.select(*SNAPSHOT_SCHEMAS[name].fieldNames()).coalesce(files)
+         .write.mode("overwrite").parquet(self._path(name, batch_id)))
 
     def result(self, dataset: str) -> DataFrame:
         """The latest published snapshot of a dataset."""
@@ -119,16 +131,21 @@ class LiveCharts:
 
     # the query
 
-    def start(self, trigger: dict | None = None, query_name: str | None = None):
+    def start(self, trigger: dict | None = None, query_name: str | None = None, partitions: int | None = None):
+        """Start the pipeline. `partitions` sets the state store partitions on a new
+        checkpoint and the shuffle partitions of each micro-batch."""
         changes = track_versions(valid_posts(self.source.read_stream(self.spark, self.topics)))
         writer = (changes.writeStream.foreachBatch(self._publish)
                   .option("checkpointLocation", self.checkpoint)
                   .trigger(**(trigger or {"processingTime": "10 seconds"})))
         if query_name:
             writer = writer.queryName(query_name)
-        return writer.start()
+        with shuffle_partitions(self.spark, partitions):
+            return writer.start()
 
     def _publish(self, changes: DataFrame, batch_id: int) -> None:
+        # Read snapshots through the micro-batch's session, so its settings apply.
+        self.spark = changes.sparkSession
         changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             first = changes.where(F.col("kind") == "first")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
@@ -19,3 +21,22 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Start a streaming query with `n` shuffle partitions.
+
+    A streaming query copies the session's settings when it starts, and a
+    stateful query keeps its partition count in the checkpoint, so the setting
+    only needs to hold while the query is being started.
+    """
+    if not n:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
