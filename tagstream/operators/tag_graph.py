@@ -36,8 +36,13 @@ def hashtag_cooccurrence(tags: DataFrame) -> DataFrame:
 
 
 def tag_association_rules(tags: DataFrame, min_support: int = 3, min_confidence: float = 0.2) -> DataFrame:
-    """Rules A -> B with support(A, B) >= min_support and confidence >= min_confidence."""
-    sets = post_tag_sets(tags)
+    """Rules A -> B with support(A, B) >= min_support and confidence >= min_confidence.
+
+    The per-post tag sets feed three steps (post count, tag support, pair support),
+    so they are materialised once in the shared folder.
+    """
+    shared_dir(tags.sparkSession)
+    sets = post_tag_sets(tags).checkpoint()
     n_posts = sets.select(F.count(F.lit(1))).scalar()
     support = sets.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("s"))
     both = (tag_pairs(sets).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("support"))
@@ -64,8 +69,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     checkpointed to the shared folder so the plan does not grow with the rounds.
     """
     shared_dir(edges.sparkSession)
+    # The edge list is read every round; materialise it once instead of recomputing its plan.
     both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct())
+            .where(F.col("src") != F.col("dst")).distinct()).checkpoint()
     labels = (both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_m"))
               .select("node", F.least("node", "_m").alias("label"))).checkpoint()
     for _ in range(max_rounds):
@@ -122,7 +128,8 @@ def approx_top_topics(tags: DataFrame, max_rows: int = 50, min_share: float = 0.
     """
     n_rows = tags.select(F.count(F.lit(1))).scalar()
     summaries = tags.select("hashtag").mapInPandas(_misra_gries(counters), "hashtag string, c long")
-    merged = summaries.groupBy("hashtag").agg(F.sum("c").alias("c"))
+    shared_dir(tags.sparkSession)
+    merged = summaries.groupBy("hashtag").agg(F.sum("c").alias("c")).checkpoint()
     top = merged.orderBy(F.col("c").desc()).limit(counters + 1)
     cut = top.select(F.when(F.count(F.lit(1)) > counters, F.min("c")).otherwise(F.lit(0))).scalar()
     floor = (F.lit(min_share) - F.lit(1.0 / (counters + 1))) * n_rows

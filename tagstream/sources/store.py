@@ -132,6 +132,20 @@ class PostStore:
             posts = posts.withColumn(c, F.lit(None).cast(STORE_POST_SCHEMA[c].dataType))
         self.write_batch(posts, tags)
 
+    def compact_into(self, root: str) -> "PostStore":
+        """Write only the current versions to a new store, as its batch 0.
+
+        A long-running ingest adds a partition per micro-batch; rewriting the
+        current contents into a fresh location keeps readers fast. The old
+        location is left as it is, for the caller to retire.
+        """
+        target = PostStore(self.spark, root)
+        posts = current_posts(self.posts(), with_source=True)
+        tags = current_tags(self.tags(), versions=posts)
+        target.write_batch(posts.withColumn("batch_id", F.lit(0).cast("long")),
+                           tags.withColumn("batch_id", F.lit(0).cast("long")))
+        return target
+
     def max_batch_id(self) -> int | None:
         return self.posts().agg(F.max("batch_id")).first()[0]
 

@@ -56,3 +56,12 @@ def test_merge_matches_reference_and_second_run_changes_nothing(spark, sf_small)
     files_before = store.posts().count()
     assert merge_posts(store, incoming) is None
     assert store.posts().count() == files_before
+
+
+def test_compaction_keeps_the_current_contents(spark, sf_small):
+    store = _adopted(spark, sf_small, "compact")
+    compacted = store.compact_into(f"{run_dir(spark, 'compacted')}/store")
+    assert normalise(compacted.current_posts().drop("batch_id").collect()) == \
+        normalise(store.current_posts().drop("batch_id").collect())
+    assert normalise(compacted.current_tags().collect()) == normalise(store.current_tags().collect())
+    assert compacted.posts().select("batch_id").distinct().count() == 1
