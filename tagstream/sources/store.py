@@ -109,10 +109,15 @@ class PostStore:
         for path, schema in ((self.posts_path, STORE_POST_SCHEMA), (self.tags_path, STORED_TAG_SCHEMA)):
             (self._empty(schema).write.mode("ignore").partitionBy("batch_id").parquet(path))
 
+    def truncate(self, table: str) -> None:
+        """Empty one table ('posts' or 'tags'), keeping its schema; the other is untouched."""
+        path, schema = {"posts": (self.posts_path, STORE_POST_SCHEMA),
+                        "tags": (self.tags_path, STORED_TAG_SCHEMA)}[table]
+        (self._empty(schema).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(path))
+
     def truncate_tags(self) -> None:
-        """Empty the hashtag table, keeping its schema; the post table is untouched."""
-        (self._empty(STORED_TAG_SCHEMA).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(self.tags_path))
+        self.truncate("tags")
 
     def write_batch(self, posts: DataFrame, tags: DataFrame, quarantine: DataFrame | None = None) -> None:
         """Replace the batch partitions present in the given rows (idempotent on replay)."""
@@ -171,10 +176,13 @@ def table_counts(current_posts_df: DataFrame, current_tags_df: DataFrame) -> Dat
     return posts.unionByName(tags)
 
 
-def preview_rows(current_posts_df: DataFrame, n: int = 10) -> DataFrame:
-    """The first n posts in row-key order (UTF-8 byte order, as Spark compares strings)."""
-    return (current_posts_df.select("tweet_key", "text", "user_name", "received_at")
-            .orderBy("tweet_key").limit(n))
+def preview_rows(table: DataFrame, n: int = 10, key_columns=("tweet_key",),
+                 columns=("tweet_key", "text", "user_name", "received_at")) -> DataFrame:
+    """The first n rows in row-key order (UTF-8 byte order, as Spark compares strings).
+
+    For the hashtag table pass key_columns=("tweet_key", "pos") and its columns.
+    """
+    return table.select(*columns).orderBy(*key_columns).limit(n)
 
 
 # Wide-column layout of a post: family, qualifier and the column that fills it.
