@@ -33,6 +33,13 @@ class TopicSource:
     location: str      # bootstrap servers, folder root, or dump file
     max_records_per_batch: int | None = None
 
+    def __post_init__(self):
+        if self.kind not in ("kafka", "folder", "dump"):
+            raise ValueError(f"unknown topic source kind {self.kind!r}")
+        if self.kind == "dump" and self.max_records_per_batch:
+            raise ValueError("a dump is one file and cannot be split into bounded micro-batches; "
+                             "land it with land_records(..., max_records_per_file) first")
+
     def _kafka(self, reader, topics):
         reader = (reader.format("kafka").option("kafka.bootstrap.servers", self.location)
                   .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest"))
