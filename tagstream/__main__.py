@@ -21,8 +21,10 @@ def reports() -> dict:
     found = {}
     for module in (batch, jobs, live):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "folder"]:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = ([p.name for p in params[:2]] == ["spark", "folder"]
+                        and all(p.default is not p.empty for p in params[2:]))
+            if fn.__module__ == module.__name__ and not name.startswith("_") and runnable:
                 found[name] = fn
     return found
 
