@@ -109,3 +109,26 @@ def top_tags_per_user(posts: DataFrame, tags: DataFrame, k: int = 3) -> DataFram
     named = posts.where(F.col("user_name").isNotNull()).select("tweet_key", "user_name")
     return ranked_within(named.join(tags.select("tweet_key", "hashtag"), "tweet_key"),
                          ["user_name"], "hashtag", k)
+
+
+def hashtag_bursts(tags: DataFrame, gap_hours: int = 3, min_occurrences: int = 3) -> DataFrame:
+    """Bursts of each hashtag: runs of active hours separated by more than `gap_hours` quiet hours.
+
+    Occurrences are first counted per (tag, hour), so a tag's series is at most
+    one row per hour of the data's span however many rows it has; the gaps are
+    then found with lag() over that series. Bursts with fewer than
+    `min_occurrences` occurrences are left out.
+    """
+    hourly = (tags.groupBy("hashtag", F.date_trunc("hour", "received_at").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("hashtag").orderBy("hour")
+    gap = (F.unix_seconds("hour") - F.unix_seconds(F.lag("hour").over(w))) / 3600 - 1
+    starts = hourly.withColumn("_new", F.when(F.coalesce(gap, F.lit(gap_hours + 1)) > gap_hours, 1).otherwise(0))
+    numbered = starts.withColumn("_burst", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)))
+    return (numbered.groupBy("hashtag", "_burst")
+            .agg(F.min("hour").alias("burst_start"),
+                 (F.max("hour") + F.expr("INTERVAL 1 HOUR")).alias("burst_end"),
+                 F.sum("n").alias("n"), F.count(F.lit(1)).alias("active_hours"), F.max("n").alias("peak_hour_n"))
+            .where(F.col("n") >= min_occurrences)
+            .select("hashtag", "burst_start", "burst_end", "n", "active_hours", "peak_hour_n"))

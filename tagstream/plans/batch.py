@@ -252,3 +252,7 @@ def geo_hotspots(spark, folder):
 
 def tag_volume_forecast(spark, folder):
     return forecast.tag_volume_forecast(_tags(spark, folder))
+
+
+def hashtag_bursts(spark, folder):
+    return charts.hashtag_bursts(_tags(spark, folder))
