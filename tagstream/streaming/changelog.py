@@ -11,6 +11,7 @@ result over the whole stream, for any batch split or order.
 from __future__ import annotations
 
 import sys
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -74,7 +75,12 @@ def _records(batches) -> list[tuple]:
     return out
 
 
-def _track(key, batches, state):
+def _track(key, batches, state, retention_ms=None):
+    if state.hasTimedOut:
+        # The key has been quiet for the whole retention: forget it, change nothing.
+        state.remove()
+        yield pd.DataFrame([], columns=CHANGE_SCHEMA.fieldNames())
+        return
     records = _records(batches)
     n_pos = len(_POSITION)
     first = min(records, key=lambda r: r[:n_pos])
@@ -97,13 +103,35 @@ def _track(key, batches, state):
             out.append(_change(key[0], kind, -1, old))
         out.append(_change(key[0], kind, 1, new))
     state.update(first + last)
+    if retention_ms is not None:
+        newest_ms = last[0] // 1000
+        state.setTimeoutTimestamp(max(newest_ms, state.getCurrentWatermarkMs()) + retention_ms)
     yield pd.DataFrame(out, columns=CHANGE_SCHEMA.fieldNames())
 
 
-def track_versions(posts: DataFrame) -> DataFrame:
-    """Signed 'first' / 'last' change rows per key from a stream of decoded posts."""
-    keyed = posts.select("tweet_key", F.unix_micros("source_ts").alias("pos_us"), "source_offset",
+def track_versions(posts: DataFrame, key_retention: str | None = None) -> DataFrame:
+    """Signed 'first' / 'last' change rows per key from a stream of decoded posts.
+
+    By default every key is remembered for ever, which is exact but lets the state
+    grow with the number of keys. With ``key_retention`` (e.g. "3 days") a key is
+    forgotten once the broker-time watermark is that far past its newest record,
+    and records older than the watermark are dropped: a key re-sent after that
+    counts again. State is then bounded by the keys seen within the retention.
+    """
+    if key_retention:
+        posts = posts.withWatermark("source_ts", key_retention)
+    keyed = posts.select("tweet_key", "source_ts", F.unix_micros("source_ts").alias("pos_us"), "source_offset",
                          "source_topic", "source_partition", "hashtags", "text", "user_name",
                          F.unix_micros("received_at").alias("received_us"))
+    if not key_retention:
+        return keyed.groupBy("tweet_key").applyInPandasWithState(
+            _track, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    retention_ms = _interval_ms(posts.sparkSession, key_retention)
     return keyed.groupBy("tweet_key").applyInPandasWithState(
-        _track, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        partial(_track, retention_ms=retention_ms), CHANGE_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def _interval_ms(spark, interval: str) -> int:
+    seconds = spark.sql(f"SELECT unix_seconds(timestamp_seconds(0) + INTERVAL '{interval}') AS s").first()
+    return int(seconds[0]) * 1000

@@ -71,13 +71,14 @@ class LiveCharts:
 
     def __init__(self, spark: SparkSession, source: TopicSource, root: str, checkpoint: str,
                  datasets=tuple(NEEDS), topics=POST_TOPICS, latest_k: int = 10, latest_margin: int = 990,
-                 rows_per_file: int = 1_000_000):
+                 rows_per_file: int = 1_000_000, key_retention: str | None = None):
         self.spark, self.source, self.root, self.checkpoint = spark, source, root.rstrip("/"), checkpoint
         self.topics = topics
         needed = {s for d in datasets for s in NEEDS[d]}
         self.snapshots = [s for s in ORDER if s in needed]
         self.latest_k, self.latest_margin = latest_k, latest_margin
         self.rows_per_file = rows_per_file
+        self.key_retention = key_retention
 
     # snapshot storage
 
@@ -134,7 +135,7 @@ class LiveCharts:
     def start(self, trigger: dict | None = None, query_name: str | None = None, partitions: int | None = None):
         """Start the pipeline. `partitions` sets the state store partitions on a new
         checkpoint and the shuffle partitions of each micro-batch."""
-        changes = track_versions(valid_posts(self.source.read_stream(self.spark, self.topics)))
+        changes = track_versions(valid_posts(self.source.read_stream(self.spark, self.topics)), self.key_retention)
         writer = (changes.writeStream.foreachBatch(self._publish)
                   .option("checkpointLocation", self.checkpoint)
                   .trigger(**(trigger or {"processingTime": "10 seconds"})))

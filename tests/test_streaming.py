@@ -126,3 +126,15 @@ def test_live_restart_resumes_state(spark, sf_small):
     land_records(second_half, f"{root}/topics", 100)
     run_to_end(charts.start(CAUGHT_UP))
     assert_same(charts.result("running_tag_counts"), sf_small, reference_sql("running_tag_counts"))
+
+
+def test_key_retention_bounds_state_and_keeps_totals(spark, sf_small):
+    """With a retention longer than any repeat, bounded state gives the exact totals."""
+    source = TopicSource("dump", f"{sf_small}/messages.parquet")
+    root = run_dir(spark, "live-retention")
+    charts = LiveCharts(spark, source, f"{root}/charts", f"{root}/ck", ["running_tag_counts"],
+                        key_retention="40 days")
+    query = charts.start(CAUGHT_UP)
+    run_to_end(query)
+    assert_same(charts.result("running_tag_counts"), sf_small, reference_sql("running_tag_counts"))
+    assert "eventTime" in query.lastProgress and query.lastProgress["eventTime"].get("watermark")
