@@ -64,7 +64,8 @@ def rate_limited_ingest(spark, folder) -> DataFrame:
 def produce_topic_records(spark, folder) -> DataFrame:
     """English statuses of the feed published as records to a topic folder, read back."""
     root = run_dir(spark, "produce")
-    records, _notices = encode_feed(read_table(spark, folder, "feed"))
+    records, notices = encode_feed(read_table(spark, folder, "feed"))
+    notices.write.mode("overwrite").parquet(f"{root}/notices")
     source = publish_records(records, f"{root}/topics")
     return source.read(spark, ["social.posts"]).select("key", "value", "topic")
 
@@ -97,11 +98,13 @@ def truncate_tags_table(spark, folder) -> DataFrame:
 
 
 def _merged_store(spark, folder) -> PostStore:
+    """Upsert the topic posts into the store, then publish the merged contents compacted,
+    so no row of a replaced version remains in the published store."""
     store = _adopted_store(spark, folder, "merge")
     incoming = ingest_ops.latest_versions(ingest_ops.valid_posts(
         ingest_ops.post_records(read_table(spark, folder, "messages"))))
     merge_posts(store, incoming)
-    return store
+    return store.compact_into(f"{store.root}-merged")
 
 
 def merge_posts_into_store(spark, folder) -> DataFrame:
