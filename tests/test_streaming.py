@@ -138,3 +138,40 @@ def test_key_retention_bounds_state_and_keeps_totals(spark, sf_small):
     run_to_end(query)
     assert_same(charts.result("running_tag_counts"), sf_small, reference_sql("running_tag_counts"))
     assert "eventTime" in query.lastProgress and query.lastProgress["eventTime"].get("watermark")
+
+
+def test_trending_windows_drop_records_behind_the_watermark(spark):
+    import datetime as dt
+    import time
+
+    from tagstream.functions.wire import DELIMITER
+    from tagstream.streaming.windowed import start_trending_windowed
+
+    def record(key, tag, received, offset):
+        value = DELIMITER.join([tag, "made-up post", "", "", "", "", received])
+        return (key, value, "social.posts", 0, offset, dt.datetime(2026, 11, 3))
+
+    batches = [
+        [record("k1", "a", "2026-11-02 01:10:00", 0), record("k2", "a", "2026-11-02 01:10:00", 1),
+         record("k3", "b", "2026-11-02 01:10:00", 2)],
+        [record("k4", "c", "2026-11-02 12:00:00", 3)],
+        [record("k7", "e", "2026-11-02 20:00:00", 6)],
+        # With chained stateful steps, late input is judged against the previous
+        # batch's watermark, so this record comes two batches after time moved on.
+        [record("k5", "b", "2026-11-02 01:20:00", 4), record("k6", "d", "2026-11-03 00:00:00", 5)],
+    ]
+    root = run_dir(spark, "trending-test")
+    schema = "key string, value string, topic string, partition int, offset long, timestamp timestamp"
+    source = None
+    for rows in batches:
+        source = land_records(spark.createDataFrame(rows, schema).coalesce(1), f"{root}/topics", 10)
+        time.sleep(1.1)
+    run_to_end(start_trending_windowed(spark, source, f"{root}/out", f"{root}/ck", trigger=CAUGHT_UP))
+    out = spark.read.parquet(f"{root}/out").collect()
+    by_window = {}
+    for r in out:
+        by_window.setdefault(r.window_start, {})[r.hashtag] = r.n
+    early = by_window[dt.datetime(2026, 11, 2, 1, 0)]
+    assert early == {"a": 2, "b": 1}
+    assert by_window[dt.datetime(2026, 11, 2, 7, 0)] == {"c": 1}
+    assert all(w + dt.timedelta(hours=6) <= dt.datetime(2026, 11, 2, 22, 0) for w in by_window)
