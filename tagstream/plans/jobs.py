@@ -23,6 +23,7 @@ RATE_LIMIT = 1000  # records per micro-batch of the rate-limited ingest
 
 
 def messages_source(folder: str) -> TopicSource:
+    """The record dump of a folder as a topic source."""
     return TopicSource("dump", table_path(folder, "messages"))
 
 
@@ -41,6 +42,7 @@ def ingest_posts(spark, folder) -> DataFrame:
 
 
 def ingest_hashtags(spark, folder) -> DataFrame:
+    """The hashtag table after the streaming ingest job consumed the topics."""
     store = run_ingest(spark, messages_source(folder), run_dir(spark, "ingest"))
     return store.current_tags()
 
@@ -92,6 +94,7 @@ def create_tables_if_absent(spark, folder) -> DataFrame:
 
 
 def truncate_tags_table(spark, folder) -> DataFrame:
+    """The hashtag table of a copied store after emptying it; posts stay."""
     store = _adopted_store(spark, folder, "truncate")
     store.truncate_tags()
     return store.tags().select(*STORED_TAG_SCHEMA.fieldNames())
@@ -108,8 +111,10 @@ def _merged_store(spark, folder) -> PostStore:
 
 
 def merge_posts_into_store(spark, folder) -> DataFrame:
+    """The post store after upserting the decoded topic posts into it."""
     return _merged_store(spark, folder).current_posts().select(*POST_COLUMNS)
 
 
 def merge_tags_into_store(spark, folder) -> DataFrame:
+    """The hashtag store after replacing the tags of every upserted post."""
     return _merged_store(spark, folder).current_tags().select(*TAG_COLUMNS)
