@@ -18,6 +18,7 @@ from tagstream.session import build_session
 
 
 def reports() -> dict:
+    """Runnable reports by name: every job that takes only (spark, folder)."""
     found = {}
     for module in (batch, jobs, live):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -30,6 +31,7 @@ def reports() -> dict:
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one report."""
     parser = argparse.ArgumentParser(prog="tagstream", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("report", nargs="?")

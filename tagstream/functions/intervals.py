@@ -37,8 +37,12 @@ def positions_outside_ranges(points: DataFrame, ranges: DataFrame, keys: Sequenc
     lo = F.greatest(F.col(start), F.col("_blk") * block)
     hi = F.least(F.col(end), (F.col("_blk") + 1) * block)
     no_row = F.lit(None).cast(pts.schema["_row"].dataType)
-    opens = spans.select(*keys, "_blk", lo.alias("_at"), F.lit(1).alias("_d"), F.lit(1).alias("_o"), no_row.alias("_row"))
-    closes = spans.select(*keys, "_blk", hi.alias("_at"), F.lit(-1).alias("_d"), F.lit(0).alias("_o"), no_row.alias("_row"))
+    # At one offset, range ends (_o 0) sort before range starts (_o 1), which sort
+    # before positions (_o 2): a range covers its start and not its end.
+    opens = spans.select(*keys, "_blk", lo.alias("_at"), F.lit(1).alias("_d"), F.lit(1).alias("_o"),
+                         no_row.alias("_row"))
+    closes = spans.select(*keys, "_blk", hi.alias("_at"), F.lit(-1).alias("_d"), F.lit(0).alias("_o"),
+                          no_row.alias("_row"))
     sweep = Window.partitionBy(*keys, "_blk").orderBy("_at", "_o").rowsBetween(Window.unboundedPreceding,
                                                                               Window.currentRow)
     events = pts.unionByName(opens).unionByName(closes)

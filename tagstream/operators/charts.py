@@ -20,19 +20,23 @@ def top_topics(tags: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_topics_case_folded(tags: DataFrame, k: int = 10) -> DataFrame:
+    """As top_topics, grouping tags by their lower-case form."""
     return top_k(tags.select(F.lower("hashtag").alias("hashtag")), "hashtag", k)
 
 
 def most_active_users(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The k display names with the most posts, ties by name."""
     return top_k(posts.where(F.col("user_name").isNotNull()), "user_name", k)
 
 
 def latest_tweets(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The k posts with the greatest receive time, ties by key; a partial top-k, no global sort."""
     return (posts.select("tweet_key", "text", "user_name", "received_at")
             .orderBy(F.col("received_at").desc(), F.col("tweet_key").asc()).limit(k))
 
 
 def count_tweets_users(posts: DataFrame) -> DataFrame:
+    """Posts and distinct non-NULL display names (exact count_distinct, planned as two hash aggregations)."""
     return posts.agg(F.count(F.lit(1)).alias("n_tweets"), F.count_distinct("user_name").alias("n_users"))
 
 
@@ -46,12 +50,14 @@ def tweets_by_received_date(posts: DataFrame, grain: str = "day") -> DataFrame:
 
 
 def user_activity_histogram(posts: DataFrame) -> DataFrame:
+    """For each post count k, how many display names have exactly k posts."""
     per_user = (posts.where(F.col("user_name").isNotNull()).groupBy("user_name")
                 .agg(F.count(F.lit(1)).alias("n_posts")))
     return per_user.groupBy("n_posts").agg(F.count(F.lit(1)).alias("n_users"))
 
 
 def top_topics_per_day(tags: DataFrame, k: int = 5) -> DataFrame:
+    """The k most used tags of each UTC day of reception, ranked 1..k."""
     return ranked_within(tags.withColumn("received_date", F.to_date("received_at")),
                          ["received_date"], "hashtag", k)
 
@@ -98,6 +104,7 @@ def emerging_hashtags(tags: DataFrame, k: int = 5, min_today: int = 3) -> DataFr
 
 
 def hashtag_first_seen(tags: DataFrame) -> DataFrame:
+    """Per hashtag: earliest receive time, the smallest post key at that time, and the number of rows."""
     first = F.min(F.struct("received_at", "tweet_key"))
     return (tags.groupBy("hashtag").agg(first.alias("_first"), F.count(F.lit(1)).alias("n"))
             .select("hashtag", F.col("_first.received_at").alias("first_received_at"),

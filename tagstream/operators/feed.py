@@ -22,10 +22,12 @@ NOTICE_KINDS = (  # notice column and its kind, in order of precedence
 
 
 def statuses(feed: DataFrame) -> DataFrame:
+    """Feed rows that are statuses (id set)."""
     return feed.where(F.col("id").isNotNull())
 
 
 def notice_kind() -> Column:
+    """The kind of a notice row, by the first notice column that is set."""
     kind = F.lit(None).cast("string")
     for column, name in reversed(NOTICE_KINDS):
         kind = F.when(F.col(column).isNotNull(), F.lit(name)).otherwise(kind)
@@ -44,6 +46,7 @@ def route_notices(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def filter_language(df: DataFrame, lang: str = "en") -> DataFrame:
+    """Rows of one language code."""
     return df.where(F.col("lang") == lang)
 
 
@@ -94,6 +97,8 @@ def status_facts(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def dedupe_feed_statuses(feed: DataFrame) -> DataFrame:
+    """One row per status id: first receive time, number of deliveries, and the
+    posting time, language and author of its first delivery."""
     counts = statuses(feed).groupBy("id").agg(
         first_value(F.col("created_at"), "created_at"),
         F.min("received_at").alias("first_received_at"),
@@ -109,6 +114,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def apply_delete_notices(feed: DataFrame) -> DataFrame:
+    """Statuses, with their first receive time, whose id no delete notice names."""
     deleted = (feed.where(F.col("delete_notice.status_id").isNotNull())
                .select(F.col("delete_notice.status_id").alias("id")))
     return (statuses(feed).groupBy("id").agg(F.min("received_at").alias("first_received_at"))
@@ -144,6 +150,7 @@ def delays(feed: DataFrame) -> DataFrame:
 
 
 def delivery_latency(feed: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Per UTC day of posting: number of statuses and exact nearest-rank delay percentiles."""
     ranks = nearest_rank_percentiles(delays(feed).where(F.col("delay_s").isNotNull()),
                                      ["created_date"], "delay_s", qs)
     names = {q: f"p{round(q * 100)}" for q in qs}
@@ -160,16 +167,19 @@ def approx_latency_quantiles(feed: DataFrame, qs=(0.5, 0.9, 0.99, 0.999),
 
 
 def notice_counts_daily(feed: DataFrame) -> DataFrame:
+    """Notices per UTC day of landing and kind."""
     return (notices(feed).groupBy(F.to_date("received_at").alias("received_date"), "kind")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
 def language_mix_daily(feed: DataFrame) -> DataFrame:
+    """Statuses per UTC day of posting and language; a NULL language is its own group."""
     return (status_facts(feed, created_at=F.col("created_at"), lang=F.col("lang"))
             .groupBy(F.to_date("created_at").alias("created_date"), "lang").agg(F.count(F.lit(1)).alias("n")))
 
 
 def account_age_profile(feed: DataFrame) -> DataFrame:
+    """Statuses and distinct authors by the UTC year their account was created."""
     return (status_facts(feed.where(F.col("user").isNotNull()), _user=F.col("user"))
             .select(F.year("_user.created_at").alias("account_year"), F.col("_user.id").alias("uid"))
             .where(F.col("account_year").isNotNull())
@@ -178,6 +188,7 @@ def account_age_profile(feed: DataFrame) -> DataFrame:
 
 
 def geotagged_by_cell(feed: DataFrame) -> DataFrame:
+    """Geotagged statuses per one-degree cell (floor of latitude and longitude)."""
     located = feed.where(F.col("geo.latitude").isNotNull() & F.col("geo.longitude").isNotNull())
     return (status_facts(located, _geo=F.col("geo"))
             .select(F.floor("_geo.latitude").cast("int").alias("cell_lat"),
@@ -186,6 +197,7 @@ def geotagged_by_cell(feed: DataFrame) -> DataFrame:
 
 
 def namesake_names(feed: DataFrame) -> DataFrame:
+    """Display names used by at least two account ids, with accounts and statuses under them."""
     return (statuses(feed).where(F.col("user.name").isNotNull() & F.col("user.id").isNotNull())
             .groupBy(F.col("user.name").alias("user_name"))
             .agg(F.count_distinct("user.id").alias("n_accounts"), F.count_distinct("id").alias("n_statuses"))
@@ -193,6 +205,7 @@ def namesake_names(feed: DataFrame) -> DataFrame:
 
 
 def repeated_texts(feed: DataFrame, min_statuses: int = 5) -> DataFrame:
+    """Non-empty texts posted under at least min_statuses status ids, with their distinct authors."""
     return (statuses(feed).where(F.col("text").isNotNull() & (F.col("text") != ""))
             .groupBy("text")
             .agg(F.count_distinct("id").alias("n_statuses"), F.count_distinct("user.id").alias("n_users"))
@@ -218,11 +231,13 @@ def ranked_within(df: DataFrame, groups: list[str], key: str, k: int, count_name
 
 
 def top_mentions(feed: DataFrame, k: int = 10) -> DataFrame:
+    """The k most mentioned handles, one count per occurrence."""
     texts = status_facts(feed, text=F.col("text"))
     return top_k(texts.select(F.explode(mentions(F.col("text"))).alias("handle")), "handle", k)
 
 
 def top_words_in_posts(feed: DataFrame, k: int = 20) -> DataFrame:
+    """The k most frequent words of English statuses, hashtags, mentions and links left out."""
     texts = status_facts(filter_language(feed), text=F.col("text"))
     w = F.col("word")
     plain = (texts.select(F.explode(words(F.col("text"))).alias("word"))
@@ -231,6 +246,7 @@ def top_words_in_posts(feed: DataFrame, k: int = 20) -> DataFrame:
 
 
 def per_language_top_topics(feed: DataFrame, k: int = 3) -> DataFrame:
+    """The k most used hashtags of each language, one count per occurrence."""
     tagged = (status_facts(feed.where(F.col("lang").isNotNull()), lang=F.col("lang"),
                            _tags=F.col("entities.hashtags.text"))
               .select("lang", F.explode("_tags").alias("hashtag"))

@@ -26,6 +26,7 @@ def unique_topics(topics: str | Sequence[str]) -> list[str]:
 
 
 def post_records(messages: DataFrame, topics: Sequence[str] = POST_TOPICS) -> DataFrame:
+    """Records of the post topics (each listed topic once)."""
     return messages.where(F.col("topic").isin(unique_topics(topics)))
 
 
@@ -47,6 +48,7 @@ def with_checks(messages: DataFrame) -> DataFrame:
 
 
 def record_position() -> Column:
+    """A record's position on the topics: (timestamp, offset, topic, partition)."""
     return F.struct("timestamp", "offset", "topic", "partition")
 
 
@@ -100,6 +102,7 @@ def post_hashtags(posts: DataFrame) -> DataFrame:
 
 
 def ingest_hashtags(messages: DataFrame, topics: Sequence[str] = POST_TOPICS) -> DataFrame:
+    """Tag rows of the current post versions the topics converge to."""
     return post_hashtags(ingest_posts(messages, topics))
 
 

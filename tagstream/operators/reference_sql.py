@@ -41,6 +41,7 @@ def _body(text: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the reports that have reference SQL."""
     names = [p.name[:-4] for p in resources.files("tagstream.operators").joinpath("sql").iterdir()
              if p.name.endswith(".sql") and not p.name.startswith("_")]
     return sorted(names + list(SAME_AS))

@@ -32,6 +32,7 @@ def tag_pairs(sets: DataFrame) -> DataFrame:
 
 
 def hashtag_cooccurrence(tags: DataFrame) -> DataFrame:
+    """(tag_a, tag_b, n_posts) for tags used together, tag_a < tag_b, counted once per post."""
     return tag_pairs(post_tag_sets(tags)).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_posts"))
 
 

@@ -33,6 +33,8 @@ def pending_records(messages: DataFrame, commits: DataFrame,
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame, topics: Sequence[str] = POST_TOPICS) -> DataFrame:
+    """Per topic partition: newest offset, end of the newest committed range, and
+    records outside every committed range."""
     records = post_records(messages, topics).select(*RECORD_ID)
     newest = records.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
     committed = commits.groupBy("topic", "partition").agg(F.max("end_offset").alias("committed_end"))
@@ -45,11 +47,13 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, topics: Sequence[str]
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
+    """Runs of absent offsets between present ones, per topic partition, over all topics."""
     return gaps_between_positions(messages.select("topic", "partition", "offset"), ["topic", "partition"]) \
         .select("topic", "partition", "gap_start", "gap_end", "n_missing")
 
 
 def duplicate_deliveries(messages: DataFrame, topics: Sequence[str] = POST_TOPICS) -> DataFrame:
+    """Keys held by at least two distinct records, with their distinct values and topics."""
     records = distinct_records(post_records(messages, topics).where(F.col("key").isNotNull()))
     return (records.groupBy("key")
             .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("value").alias("n_values"),
@@ -58,6 +62,7 @@ def duplicate_deliveries(messages: DataFrame, topics: Sequence[str] = POST_TOPIC
 
 
 def busiest_minutes(messages: DataFrame, k: int = 10, topics: Sequence[str] = POST_TOPICS) -> DataFrame:
+    """The k broker-time minutes with the most records of the post topics; a record read twice counts once."""
     records = distinct_records(post_records(messages, topics))
     return (records.groupBy(F.date_trunc("minute", "timestamp").alias("minute_start"))
             .agg(F.count(F.lit(1)).alias("n_records"))
@@ -71,4 +76,5 @@ def word_counts(lines: DataFrame, column: str = "value") -> DataFrame:
 
 
 def text_lines(messages: DataFrame, topic: str = TEXT_TOPIC) -> DataFrame:
+    """Records of the plain-text topic."""
     return messages.where(F.col("topic") == topic)

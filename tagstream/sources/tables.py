@@ -23,6 +23,7 @@ DECLARED = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a landed table lives in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
