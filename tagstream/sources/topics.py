@@ -16,6 +16,7 @@ Parquet, not text, carries the records: post texts contain newlines.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -45,8 +46,10 @@ class TopicSource:
                   .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest"))
         if self.max_records_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", self.max_records_per_batch)
-        return (reader.load().select(F.col("key").cast("string"), F.col("value").cast("string"),
-                                     "topic", "partition", "offset", "timestamp"))
+        with _kafka_connector():
+            loaded = reader.load()
+        return loaded.select(F.col("key").cast("string"), F.col("value").cast("string"),
+                             "topic", "partition", "offset", "timestamp")
 
     def _files(self, reader, topics):
         if self.kind == "dump":
@@ -110,5 +113,18 @@ def publish_records(records: DataFrame, folder: str, n_partitions: int = 6,
 
 def publish_kafka(records: DataFrame, servers: str) -> None:
     """Send (key, value, topic) records to a broker with acks=all."""
-    (records.select("key", "value", "topic").write.format("kafka")
-     .option("kafka.bootstrap.servers", servers).option("kafka.acks", "all").save())
+    with _kafka_connector():
+        (records.select("key", "value", "topic").write.format("kafka")
+         .option("kafka.bootstrap.servers", servers).option("kafka.acks", "all").save())
+
+
+@contextmanager
+def _kafka_connector():
+    """Turn a missing Kafka connector into an error that says what to add."""
+    try:
+        yield
+    except AnalysisException as err:
+        if "kafka" not in str(err).lower():
+            raise
+        raise RuntimeError("the Kafka source needs the spark-sql-kafka-0-10 package on the classpath "
+                           "(spark.jars.packages); topic folders work without it") from err

@@ -175,3 +175,10 @@ def test_trending_windows_drop_records_behind_the_watermark(spark):
     assert early == {"a": 2, "b": 1}
     assert by_window[dt.datetime(2026, 11, 2, 7, 0)] == {"c": 1}
     assert all(w + dt.timedelta(hours=6) <= dt.datetime(2026, 11, 2, 22, 0) for w in by_window)
+
+
+def test_missing_kafka_connector_is_reported_clearly(spark):
+    with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+        TopicSource("kafka", "localhost:9092").read(spark, ["social.posts"])
+    with pytest.raises(ValueError):
+        TopicSource("dump", "/unused/messages.parquet", max_records_per_batch=10)
