@@ -17,6 +17,8 @@ a version and the tags of the current version are found by that pair.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -120,16 +122,24 @@ class PostStore:
         self.truncate("tags")
 
     def write_batch(self, posts: DataFrame, tags: DataFrame, quarantine: DataFrame | None = None) -> None:
-        """Replace the batch partitions present in the given rows (idempotent on replay)."""
-        posts = posts.select(*STORE_POST_SCHEMA.fieldNames())
-        tags = tags.select(*STORED_TAG_SCHEMA.fieldNames())
-        posts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(self.posts_path)
-        tags.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(self.tags_path)
+        """Replace the batch partitions present in the given rows (idempotent on replay).
+
+        The tables are written by concurrent Spark jobs; if any write fails the
+        call fails, and writing the same batch again replaces what was written.
+        """
+        jobs = [(posts.select(*STORE_POST_SCHEMA.fieldNames()), self.posts_path),
+                (tags.select(*STORED_TAG_SCHEMA.fieldNames()), self.tags_path)]
         if quarantine is not None:
-            quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("batch_id").parquet(self.quarantine_path)
+            jobs.append((quarantine, self.quarantine_path))
+
+        def write(job) -> None:
+            df, path = job
+            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("batch_id").parquet(path)
+
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            for done in [pool.submit(write, job) for job in jobs]:
+                done.result()
 
     def adopt(self, posts: DataFrame, tags: DataFrame) -> None:
         """Take over the rows of an older store; they carry no source position."""
