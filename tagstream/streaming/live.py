@@ -12,6 +12,8 @@ stream.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -58,6 +60,8 @@ NEEDS = {
     "live_latest_tweets": ("latest_candidates", "live_latest_tweets"),
     "live_users_approx": ("daily_author_sketches", "live_users_approx"),
 }
+# Snapshots computed from another snapshot of the same batch.
+DERIVED = ("live_top_topics", "live_tweets_users", "live_latest_tweets", "live_users_approx")
 # Snapshots in the order they are built; later ones read earlier ones of the same batch.
 ORDER = ("running_tag_counts", "live_top_topics", "live_tweets_by_date", "live_hourly_tag_counts",
          "author_counts", "post_count", "live_tweets_users", "latest_candidates", "live_latest_tweets",
@@ -151,8 +155,18 @@ class LiveCharts:
         try:
             first = changes.where(F.col("kind") == "first")
             last = changes.where(F.col("kind") == "last")
-            for name in self.snapshots:
+
+            def build(name: str) -> None:
                 self._write(getattr(self, f"_next_{name}")(first, last, batch_id), name, batch_id)
+
+            # Snapshots built from the changes run as concurrent jobs; those built
+            # from another snapshot of the same batch follow once it is written.
+            for level in ([n for n in self.snapshots if n not in DERIVED],
+                          [n for n in self.snapshots if n in DERIVED]):
+                if level:
+                    with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                        for done in [pool.submit(build, name) for name in level]:
+                            done.result()
         finally:
             changes.unpersist()
 
