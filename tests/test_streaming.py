@@ -182,3 +182,27 @@ def test_missing_kafka_connector_is_reported_clearly(spark):
         TopicSource("kafka", "localhost:9092").read(spark, ["social.posts"])
     with pytest.raises(ValueError):
         TopicSource("dump", "/unused/messages.parquet", max_records_per_batch=10)
+
+
+@pytest.mark.parametrize("newer_first", [False, True])
+def test_later_version_wins_across_batches(spark, newer_first):
+    import datetime as dt
+    import time
+
+    from tagstream.functions.wire import DELIMITER
+
+    def record(tags, offset, minute):
+        value = DELIMITER.join([tags, "made-up post", "", "", "", "", "2026-11-02 10:00:00"])
+        return ("key-1", value, "social.posts", 0, offset, dt.datetime(2026, 11, 2, 10, minute))
+
+    older, newer = [record("a b", 0, 1), record("a b", 0, 1)], [record("c", 7, 5)]
+    batches = [newer, older] if newer_first else [older, newer]
+    root = run_dir(spark, "versions-test")
+    schema = "key string, value string, topic string, partition int, offset long, timestamp timestamp"
+    source = None
+    for rows in batches:
+        source = land_records(spark.createDataFrame(rows, schema).coalesce(1), f"{root}/topics", 10)
+        time.sleep(1.1)
+    store = _ingest(spark, source, root)
+    assert [r.hashtag for r in store.current_tags().collect()] == ["c"]
+    assert [r.hashtags for r in store.current_posts().collect()] == [["c"]]
