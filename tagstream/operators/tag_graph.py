@@ -70,9 +70,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     checkpointed to the shared folder so the plan does not grow with the rounds.
     """
     shared_dir(edges.sparkSession)
-    # The edge list is read every round; materialise it once instead of recomputing its plan.
+    # The edge list is read every round: materialise it once, hash-partitioned on
+    # the join key of each round, so rounds shuffle only the (smaller) label table.
     both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct()).checkpoint()
+            .where(F.col("src") != F.col("dst")).distinct().repartition("dst")).checkpoint()
     labels = (both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_m"))
               .select("node", F.least("node", "_m").alias("label"))).checkpoint()
     for _ in range(max_rounds):
