@@ -13,12 +13,12 @@ from __future__ import annotations
 import sys
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 # The functions here run inside Python workers; ship them with the task so the
 # workers need not have this package installed.
@@ -34,7 +34,7 @@ CHANGE_SCHEMA = StructType([
     StructField("hashtags", ArrayType(StringType())),
     StructField("text", StringType()),
     StructField("user_name", StringType()),
-    StructField("received_at", TimestampType()),
+    StructField("received_us", LongType()),
 ])
 
 
@@ -46,6 +46,7 @@ def _side(prefix: str) -> list[StructField]:
 
 
 STATE_SCHEMA = StructType(_side("first") + _side("last"))
+_CHANGE_COLUMNS = CHANGE_SCHEMA.fieldNames()
 _WIDTH = len(_POSITION) + len(PAYLOAD)
 
 
@@ -61,9 +62,17 @@ def _plain(v):
 
 
 def _change(key, kind, sign, rec):
-    hashtags, text, user_name, received_us = rec[len(_POSITION):]
-    received = None if received_us is None else pd.Timestamp(int(received_us), unit="us")
-    return (key, kind, sign, hashtags, text, user_name, received)
+    return (key, kind, sign) + tuple(rec[len(_POSITION):])
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    """Rows as one object block: much cheaper per key than letting pandas infer dtypes;
+    Arrow converts the values to the declared output types."""
+    block = np.empty((len(rows), len(_CHANGE_COLUMNS)), dtype=object)
+    for i, row in enumerate(rows):
+        for j, value in enumerate(row):
+            block[i, j] = value
+    return pd.DataFrame(block, columns=_CHANGE_COLUMNS)
 
 
 def _records(batches) -> list[tuple]:
@@ -79,7 +88,7 @@ def _track(key, batches, state, retention_ms=None):
     if state.hasTimedOut:
         # The key has been quiet for the whole retention: forget it, change nothing.
         state.remove()
-        yield pd.DataFrame([], columns=CHANGE_SCHEMA.fieldNames())
+        yield _frame([])
         return
     records = _records(batches)
     n_pos = len(_POSITION)
@@ -106,7 +115,7 @@ def _track(key, batches, state, retention_ms=None):
     if retention_ms is not None:
         newest_ms = last[0] // 1000
         state.setTimeoutTimestamp(max(newest_ms, state.getCurrentWatermarkMs()) + retention_ms)
-    yield pd.DataFrame(out, columns=CHANGE_SCHEMA.fieldNames())
+    yield _frame(out)
 
 
 def track_versions(posts: DataFrame, key_retention: str | None = None) -> DataFrame:
@@ -124,12 +133,14 @@ def track_versions(posts: DataFrame, key_retention: str | None = None) -> DataFr
                          "source_topic", "source_partition", "hashtags", "text", "user_name",
                          F.unix_micros("received_at").alias("received_us"))
     if not key_retention:
-        return keyed.groupBy("tweet_key").applyInPandasWithState(
+        changes = keyed.groupBy("tweet_key").applyInPandasWithState(
             _track, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    retention_ms = _interval_ms(posts.sparkSession, key_retention)
-    return keyed.groupBy("tweet_key").applyInPandasWithState(
-        partial(_track, retention_ms=retention_ms), CHANGE_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    else:
+        retention_ms = _interval_ms(posts.sparkSession, key_retention)
+        changes = keyed.groupBy("tweet_key").applyInPandasWithState(
+            partial(_track, retention_ms=retention_ms), CHANGE_SCHEMA, STATE_SCHEMA, "append",
+            GroupStateTimeout.EventTimeTimeout)
+    return changes.withColumn("received_at", F.timestamp_micros("received_us")).drop("received_us")
 
 
 def _interval_ms(spark, interval: str) -> int:
