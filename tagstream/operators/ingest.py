@@ -47,11 +47,6 @@ def with_checks(messages: DataFrame) -> DataFrame:
     return fielded.withColumn("reason", reject_reason(F.col("key"), F.col("value"), F.col("_fields")))
 
 
-def record_position() -> Column:
-    """A record's position on the topics: (timestamp, offset, topic, partition)."""
-    return F.struct("timestamp", "offset", "topic", "partition")
-
-
 def valid_posts(messages: DataFrame) -> DataFrame:
     """Every valid record as a typed post, with its topic position as source columns."""
     return decode_checked(with_checks(messages))

@@ -206,3 +206,16 @@ def test_later_version_wins_across_batches(spark, newer_first):
     store = _ingest(spark, source, root)
     assert [r.hashtag for r in store.current_tags().collect()] == ["c"]
     assert [r.hashtags for r in store.current_posts().collect()] == [["c"]]
+
+
+def test_batch_forms_equal_the_streaming_results(spark, odd):
+    """Word counts and earliest-version tag totals computed in one batch."""
+    from tagstream.operators.ingest import earliest_versions, valid_posts
+    from tagstream.operators.topic_ops import text_lines, word_counts
+
+    messages = read_table(spark, odd, "messages")
+    assert_same(word_counts(text_lines(messages)), odd, reference_sql("stream_word_count"))
+    first = earliest_versions(valid_posts(post_records(messages)))
+    totals = (first.select(F.explode("hashtags").alias("hashtag")).where(~F.col("hashtag").isin("", "null"))
+              .groupBy("hashtag").agg(F.count(F.lit(1)).alias("total")))
+    assert_same(totals, odd, reference_sql("running_tag_counts"))
