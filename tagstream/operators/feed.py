@@ -260,3 +260,29 @@ def approx_distinct_users(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy(F.to_date("received_at").alias("received_date"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.approx_count_distinct("user.id", rsd).alias("est_users")))
+
+
+def author_activity_rhythm(feed: DataFrame, min_statuses: int = 20) -> DataFrame:
+    """How each account's statuses spread over the UTC hours of the day.
+
+    For accounts with at least `min_statuses` statuses (one per id): the number of
+    statuses, distinct active hours, the busiest hour (ties: the earlier) and its
+    share, and the entropy in bits of the hour-of-day distribution. Automated
+    accounts tend to show a flat or a single-peaked rhythm. Counts per
+    (account, hour) are combined map-side, so a hot account is at most 24 rows
+    before the second aggregation.
+    """
+    facts = status_facts(feed.where(F.col("user.id").isNotNull()), created_at=F.col("created_at"),
+                         user_id=F.col("user.id"))
+    hourly = (facts.where(F.col("created_at").isNotNull())
+              .groupBy("user_id", F.hour("created_at").alias("hour")).agg(F.count(F.lit(1)).alias("n")))
+    per_user = Window.partitionBy("user_id")
+    shares = hourly.withColumn("total", F.sum("n").over(per_user)).withColumn("p", F.col("n") / F.col("total"))
+    return (shares.groupBy("user_id")
+            .agg(F.first("total").alias("n_statuses"), F.count(F.lit(1)).alias("active_hours"),
+                 F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("hour"))).alias("_peak"),
+                 F.max("p").alias("peak_share"),
+                 (-F.sum(F.col("p") * F.log2("p"))).alias("hour_entropy"))
+            .where(F.col("n_statuses") >= min_statuses)
+            .select("user_id", "n_statuses", "active_hours", F.col("_peak.hour").alias("peak_hour"),
+                    "peak_share", "hour_entropy"))

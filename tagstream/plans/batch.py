@@ -305,3 +305,8 @@ def tag_volume_forecast(spark, folder):
 def hashtag_bursts(spark, folder):
     """Bursts of each hashtag: runs of active hours split by quiet gaps."""
     return charts.hashtag_bursts(_tags(spark, folder))
+
+
+def author_activity_rhythm(spark, folder):
+    """How each busy account's statuses spread over the hours of the day."""
+    return feed_ops.author_activity_rhythm(_feed(spark, folder))
