@@ -26,3 +26,12 @@ def test_feed_scan_reads_only_needed_columns(spark, sf_small):
 def test_topic_filter_reaches_the_scan(spark, sf_small):
     plan = _plan(batch.ingest_posts(spark, sf_small))
     assert "In(topic, [social.posts,social.posts.retry])" in plan
+
+
+def test_record_decoding_stays_in_generated_code(spark, sf_small):
+    df = batch.ingest_posts(spark, sf_small)
+    df.collect()  # adaptive execution shows code generation stages in the final plan only
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    split_lines = [line for line in plan.splitlines() if "split(value" in line]
+    assert split_lines and all("*(" in line for line in split_lines)
+    assert not any(line.strip().startswith("Filter") or "+- Filter" in line for line in split_lines)
