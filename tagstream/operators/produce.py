@@ -21,7 +21,7 @@ def record_key(mode: str = "uuid"):
 def encode_statuses(statuses: DataFrame, topic: str = POST_TOPIC, key_mode: str = "uuid") -> DataFrame:
     """(key, value, topic) per status row; a status delivered twice gives two records."""
     value = encode_value(
-        hashtags=F.transform(F.col("entities.hashtags"), lambda h: h["text"]),
+        hashtags=F.col("entities.hashtags.text"),
         text=F.col("text"),
         latitude=F.col("geo.latitude"),
         longitude=F.col("geo.longitude"),
@@ -51,8 +51,7 @@ def statuses_to_posts(statuses: DataFrame, key_mode: str = "status") -> DataFram
     coordinates come from geo, the account's creation time is cut to the second,
     and an empty display name is absent.
     """
-    tags = F.coalesce(F.transform(F.col("entities.hashtags"), lambda h: h["text"]),
-                      F.array().cast("array<string>"))
+    tags = F.coalesce(F.col("entities.hashtags.text"), F.array().cast("array<string>"))
     return statuses.select(
         record_key(key_mode).alias("tweet_key"),
         F.array_remove(tags, "").alias("hashtags"),
