@@ -32,7 +32,8 @@ def geo_hotspots(feed: DataFrame, cell_degrees: float = 1.0, min_statuses: int =
                            F.pmod(F.floor(F.col("lon") / cell_degrees).cast("long"), F.lit(n_cols)).alias("col"),
                            "lat", "lon")
              .groupBy("row", "col")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("lat").alias("sum_lat"), F.sum("lon").alias("sum_lon"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("lat").alias("sum_lat"),
+                  F.sum(F.sin(F.radians("lon"))).alias("sin_lon"), F.sum(F.cos(F.radians("lon"))).alias("cos_lon"))
              .where(F.col("n") >= min_statuses)
              .withColumn("cell", F.col("row") * F.lit(n_cols) + F.col("col")))
     steps = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc"))
@@ -48,7 +49,8 @@ def geo_hotspots(feed: DataFrame, cell_degrees: float = 1.0, min_statuses: int =
     return (labelled.groupBy("component")
             .agg(F.sum("n").alias("n_statuses"), F.count(F.lit(1)).alias("n_cells"),
                  (F.sum("sum_lat") / F.sum("n")).alias("center_lat"),
-                 (F.sum("sum_lon") / F.sum("n")).alias("center_lon"))
+                 # circular mean, so a hotspot across the antimeridian is centred on it
+                 F.degrees(F.atan2(F.sum("sin_lon"), F.sum("cos_lon"))).alias("center_lon"))
             .select(F.concat_ws(":", F.floor(F.col("component") / n_cols).cast("string"),
                                 F.pmod(F.col("component"), F.lit(n_cols)).cast("string")).alias("hotspot"),
                     "center_lat", "center_lon", "n_statuses", "n_cells")

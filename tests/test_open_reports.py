@@ -59,7 +59,10 @@ def test_hotspots_equal_union_find(spark):
     for _ in range(9):
         add(0.0, 0.0)
     feed = spark.createDataFrame(rows, "id long, received_at timestamp, geo struct<latitude:double,longitude:double>")
-    got = {(r.n_statuses, r.n_cells) for r in geo_hotspots(feed, min_statuses=5).collect()}
+    result = geo_hotspots(feed, min_statuses=5).collect()
+    got = {(r.n_statuses, r.n_cells) for r in result}
+    across = [r for r in result if r.n_statuses == 24]
+    assert len(across) == 1 and abs(abs(across[0].center_lon) - 180.0) < 1e-6
 
     counts = {}
     for _, _, g in rows:
