@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tagstream.llm import decontaminate, packing, secret_scan
+from tagstream.llm import decontaminate, language_crf, licences, packing, sanitise, secret_scan
 from tagstream.session import run_dir
 from tagstream.sources.tables import read_table
 
@@ -45,3 +45,28 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s.kind.isin("assign", "access", "hex"))
     return found.select("doc_id", *[count_kind(F.col("spans"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
                         F.sha2(joined_spans(base), 256).alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of each document; a fifth of the documents is held out from fitting."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = language_crf.label_languages(docs, language_crf.fit_on_sample(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runs")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in each document and the families they name."""
+    docs = read_table(spark, folder, "documents")
+    found = licences.find_licences(docs, licences.fit_on_sample(docs))
+    families = F.transform(F.filter("notices", lambda n: n.confirmed), lambda n: n.family)
+    return found.select("doc_id", "n_lines", F.array_sort(F.array_distinct(families)).alias("families"), "notices")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document and the words that disclose it."""
+    found = sanitise.find_personal_data(read_table(spark, folder, "documents"))
+    kinds, spans = [k.name for k in sanitise.KINDS], F.col("spans")
+    return found.select("doc_id", *[count_kind(spans, k).alias(f"n_{k}") for k in kinds],
+                        F.sha2(joined_spans(F.filter(spans, lambda s: s.kind != sanitise.TERM)), 256).alias("base_sha256"),
+                        joined_spans(spans).alias("spans"))
