@@ -95,7 +95,7 @@ def find_personal_data(docs: DataFrame, least_contexts: int = 3, disclosure: flo
     """(doc_id, text, spans): personal data in each document, then the words that disclose it.
 
     A word discloses a value if it stands beside it in `least_contexts` different contexts, if at
-    least the share `disclosure` of all its uses in the corpus do, and if this tells at
+    least the share `disclosure` of all its uses in the corpus, and of those beside any value, do, and if this tells at
     least `least_bits` bits: the log of how much likelier the value is beside the word than
     anywhere. Spans are (kind, start, end, value) in code points. A null text counts as
     empty and has no spans; repeated rows come back as often as they occur.
@@ -103,7 +103,10 @@ def find_personal_data(docs: DataFrame, least_contexts: int = 3, disclosure: flo
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = text.withColumn("spans", personal_data(F.col("text")))
     pairs = written(words_beside_values(found.where(F.size("spans") > 0)), "words-beside-values")
-    candidates = written(pairs.where(F.col("contexts") >= least_contexts), "disclosing-candidates")
+    # A word that also stands beside many other values is ruled out before the corpus is read for its uses.
+    beside = pairs.groupBy("term").agg(F.sum("n").alias("beside"))
+    candidates = written(pairs.where(F.col("contexts") >= least_contexts).join(beside, "term")
+                         .where(F.col("n") >= disclosure * F.col("beside")).drop("beside"), "disclosing-candidates")
     # The written candidates have a known size, so a short list is broadcast and a long one is not.
     uses = written(text.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("term"))
                    .join(candidates.select("term").distinct(), "term")
