@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tagstream.llm import decontaminate, language_crf, licences, packing, sanitise, secret_scan
+from tagstream.llm import decontaminate, language_crf, licences, near_duplicates, packing, repeated_passages, \
+    sanitise, secret_scan
 from tagstream.session import run_dir
 from tagstream.sources.tables import read_table
 
@@ -70,3 +71,17 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count_kind(spans, k).alias(f"n_{k}") for k in kinds],
                         F.sha2(joined_spans(F.filter(spans, lambda s: s.kind != sanitise.TERM)), 256).alias("base_sha256"),
                         joined_spans(spans).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their runs of three words, and the one to keep of each."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100-byte strings from earlier in the corpus, and what remains."""
+    found = repeated_passages.repeated_passages(read_table(spark, folder, "documents"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
