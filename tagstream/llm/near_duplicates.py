@@ -22,7 +22,11 @@ from pyspark.sql import DataFrame, functions as F
 from tagstream.llm.tables import written
 from tagstream.operators.components import connected_components
 
-TREES, DEPTH, SKETCH = 16, 3, 128
+TREES, DEPTH = 16, 3
+# Minwise draws in a sketch, and how many of them a first look compares.
+SKETCH, GLANCE = 512, 128
+# Document ids that are sent to all tasks at most; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 # Documents in a node that is branched no further.
 SMALL_NODE = 64
 # Earlier members of a node with which the first round compares a document.
@@ -108,29 +112,38 @@ def leaf_members(distinct: DataFrame) -> DataFrame:
     return rows.join(company, "node").select("node", "doc_id")
 
 
-def candidate_pairs(members: DataFrame, least_share: float, exhaustive: bool) -> DataFrame:
-    """(a, b), a < b: pairs in one node whose sketches agree in at least least_share of the draws.
+def least_agreement(percent: int, draws: int) -> float:
+    """How many draws agree at least, up to four standard deviations below the similarity sought."""
+    share = percent / 100
+    return draws * share - 4 * (draws * share * (1 - share)) ** 0.5
+
+
+def candidate_pairs(members: DataFrame, percent: int, exhaustive: bool) -> DataFrame:
+    """(a, b), a < b: pairs in one node whose sketches allow for the similarity sought.
 
     The first round finds each document's most similar earlier neighbour. The exhaustive round
     compares all members of different components.
     """
+    least, least_at_a_glance = least_agreement(percent, SKETCH), least_agreement(percent, GLANCE)
+
     def of_node(node: pd.DataFrame) -> Iterator[np.ndarray]:
         ids, groups = node["doc_id"].to_numpy(), node["component"].to_numpy()
-        sketches = np.frombuffer(b"".join(node["sketch"]), "uint8").reshape(len(node), SKETCH)
+        whole = np.frombuffer(b"".join(node["sketch"]), "uint8").reshape(len(node), -1)
+        sketches = np.ascontiguousarray(whole[:, :GLANCE])
         if exhaustive:
             # Members of the largest component need no comparison among themselves.
             values, sizes = np.unique(groups, return_counts=True)
             outside = np.flatnonzero(groups != values[sizes.argmax()])
             for i in outside.tolist():
-                near = ((sketches == sketches[i]).sum(axis=1) >= least_share * SKETCH) & (groups != groups[i])
-                other = ids[near]
+                near = np.flatnonzero(((sketches == sketches[i]).sum(axis=1) >= least_at_a_glance) & (groups != groups[i]))
+                other = ids[near[(whole[near] == whole[i]).sum(axis=1) >= least]]
                 yield np.stack([np.minimum(other, ids[i]), np.maximum(other, ids[i])], axis=1)
             return
         for i in range(1, len(ids)):
             begin = max(0, i - NEIGHBOURS)
             shares = (sketches[begin:i] == sketches[i]).sum(axis=1)
             best = int(shares.argmax())
-            if shares[best] >= least_share * SKETCH:
+            if shares[best] >= least_at_a_glance:
                 yield np.array([[min(ids[begin + best], ids[i]), max(ids[begin + best], ids[i])]])
 
     def compare(batches):
@@ -155,7 +168,9 @@ def candidate_pairs(members: DataFrame, least_share: float, exhaustive: bool) ->
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+    if needed.count() <= BROADCAST_IDS:
+        needed = F.broadcast(needed)
     texts = written(docs.select("doc_id", "text").join(needed, "doc_id"), "candidate-texts")
 
     def check(batches):
@@ -180,23 +195,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     searched once. A document without words has an empty set and stays alone. Repeated rows come
     back as often as they occur.
     """
-    share = percent / 100
-    # Four standard deviations below the similarity sought.
-    least_share = share - 4 * (share * (1 - share) / SKETCH) ** 0.5
     every = written(profiles(docs, words), "shingle-profiles")
     first = written(every.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("doc_id")), "equal-sets")
     distinct = every.join(first.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     distinct = written(distinct, "distinct-sets")
     members = written(leaf_members(distinct), "tree-nodes")
     sketches = distinct.select("doc_id", "n_shingles", "sketch")
-    links = written(confirmed(written(candidate_pairs(
-        members.join(sketches, "doc_id").withColumn("component", F.col("doc_id")), least_share, False), "pairs"),
-        docs, words, percent), "links")
+    glances = sketches.withColumns({"sketch": F.substring("sketch", 1, GLANCE), "component": F.col("doc_id")})
+    links = written(confirmed(written(candidate_pairs(members.join(glances, "doc_id"), percent, False), "pairs"),
+                              docs, words, percent), "links")
     groups = written(connected_components(links.toDF("src", "dst")), "groups")
     labelled = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     mixed = labelled.groupBy("node").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    pairs = written(candidate_pairs(labelled.join(mixed.select("node"), "node").join(sketches, "doc_id"), least_share, True)
+    pairs = written(candidate_pairs(labelled.join(mixed.select("node"), "node").join(sketches, "doc_id"), percent, True)
                     .join(links, ["a", "b"], "left_anti"), "pairs-between-groups")
     more = written(confirmed(pairs, docs, words, percent), "links-between-groups")
     groups = connected_components(links.unionByName(more).toDF("src", "dst"))
