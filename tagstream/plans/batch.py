@@ -36,8 +36,9 @@ def current_tags(spark: SparkSession, folder: str, view: str = "current_tags") -
     return df
 
 
-def _posts(spark, folder):
-    return store.current_posts(read_table(spark, folder, "stored_posts"))
+def _posts(spark, folder, *columns):
+    """Current posts with only the columns a report needs."""
+    return store.current_posts(read_table(spark, folder, "stored_posts"), columns=list(columns) or None)
 
 
 def _tags(spark, folder):
@@ -53,22 +54,22 @@ def top_topics(spark, folder):
 
 def most_active_users(spark, folder):
     """The ten display names with the most current posts."""
-    return charts.most_active_users(_posts(spark, folder))
+    return charts.most_active_users(_posts(spark, folder, "user_name"))
 
 
 def latest_tweets(spark, folder):
     """The ten most recently received current posts."""
-    return charts.latest_tweets(_posts(spark, folder))
+    return charts.latest_tweets(_posts(spark, folder, "text", "user_name", "received_at"))
 
 
 def count_tweets_users(spark, folder):
     """Number of current posts and of distinct display names."""
-    return charts.count_tweets_users(_posts(spark, folder))
+    return charts.count_tweets_users(_posts(spark, folder, "user_name"))
 
 
 def tweets_by_received_date(spark, folder):
     """Current posts per UTC day of reception."""
-    return charts.tweets_by_received_date(_posts(spark, folder))
+    return charts.tweets_by_received_date(_posts(spark, folder, "received_at"))
 
 
 def top_topics_case_folded(spark, folder):
@@ -105,18 +106,18 @@ def top_tags_per_user(spark, folder):
 
 def user_activity_histogram(spark, folder):
     """How many display names have exactly k current posts, for each k."""
-    return charts.user_activity_histogram(_posts(spark, folder))
+    return charts.user_activity_histogram(_posts(spark, folder, "user_name"))
 
 
 def table_counts(spark, folder):
     """Rows of the current post and hashtag tables."""
-    posts = _posts(spark, folder)
+    posts = _posts(spark, folder, "received_at")
     return store.table_counts(posts, store.current_tags(read_table(spark, folder, "stored_tags"), versions=posts))
 
 
 def preview_rows(spark, folder):
     """The first ten current posts in row-key order."""
-    return store.preview_rows(_posts(spark, folder))
+    return store.preview_rows(_posts(spark, folder, "text", "user_name", "received_at"))
 
 
 def export_column_families(spark, folder):

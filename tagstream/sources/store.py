@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tagstream.schemas import (POST_COLUMNS, QUARANTINE_SCHEMA, SOURCE_COLUMNS, STORE_POST_SCHEMA,
-                               STORED_TAG_SCHEMA, TAG_COLUMNS)
+                               STORED_POST_SCHEMA, STORED_TAG_SCHEMA, TAG_COLUMNS)
 
 
 def version_order(posts: DataFrame) -> Column:
@@ -41,9 +41,12 @@ def current_versions(posts: DataFrame) -> DataFrame:
     return posts.groupBy("tweet_key").agg(F.max("batch_id").alias("batch_id"))
 
 
-def current_posts(posts: DataFrame, with_source: bool = False) -> DataFrame:
-    """One row per tweet_key: its current version, all post columns and batch_id."""
-    payload = [c for c in POST_COLUMNS if c != "tweet_key"] + ["batch_id"]
+def current_posts(posts: DataFrame, with_source: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """One row per tweet_key: its current version, all post columns and batch_id.
+
+    With `columns`, only those are read and returned beside tweet_key and batch_id.
+    """
+    payload = [c for c in POST_COLUMNS if c != "tweet_key" and (columns is None or c in columns)] + ["batch_id"]
     if with_source:
         payload += SOURCE_COLUMNS
     return (posts.groupBy("tweet_key")
@@ -104,19 +107,23 @@ class PostStore:
                 and self._read(self.tags_path, STORED_TAG_SCHEMA) is not None)
 
     def is_empty(self) -> bool:
-        return self.posts().isEmpty()
+        """Neither table nor the quarantine holds a row."""
+        return self.posts().isEmpty() and self.tags().isEmpty() and self.quarantine().isEmpty()
 
     def create_if_absent(self) -> None:
-        """Create both tables, empty, where absent; existing rows are never touched."""
-        for path, schema in ((self.posts_path, STORE_POST_SCHEMA), (self.tags_path, STORED_TAG_SCHEMA)):
-            (self._empty(schema).write.mode("ignore").partitionBy("batch_id").parquet(path))
+        """Create both tables, empty, where absent; existing rows are never touched.
+
+        An empty file holds the schema, so any reader can infer it; batches add
+        their partition folders beside it.
+        """
+        for path, schema in ((self.posts_path, STORED_POST_SCHEMA), (self.tags_path, STORED_TAG_SCHEMA)):
+            self._empty(schema).write.mode("ignore").parquet(path)
 
     def truncate(self, table: str) -> None:
         """Empty one table ('posts' or 'tags'), keeping its schema; the other is untouched."""
-        path, schema = {"posts": (self.posts_path, STORE_POST_SCHEMA),
+        path, schema = {"posts": (self.posts_path, STORED_POST_SCHEMA),
                         "tags": (self.tags_path, STORED_TAG_SCHEMA)}[table]
-        (self._empty(schema).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(path))
+        self._empty(schema).write.mode("overwrite").parquet(path)
 
     def truncate_tags(self) -> None:
         self.truncate("tags")

@@ -8,7 +8,7 @@ Three kinds of topic source share one interface and yield Kafka's columns
 * ``folder`` - a landed topic folder, ``<root>/topic=<name>/*.parquet``, as
   written by :func:`publish_records` or :func:`land_records`; the batch bound is
   ``maxFilesPerTrigger=1`` over files of at most N records each.
-* ``dump``   - one Parquet file of records read from the topics.
+* ``dump``   - a Parquet table (one file or a folder of part files) of records read from the topics.
 
 Parquet, not text, carries the records: post texts contain newlines.
 """
@@ -38,7 +38,7 @@ class TopicSource:
         if self.kind not in ("kafka", "folder", "dump"):
             raise ValueError(f"unknown topic source kind {self.kind!r}")
         if self.kind == "dump" and self.max_records_per_batch:
-            raise ValueError("a dump is one file and cannot be split into bounded micro-batches; "
+            raise ValueError("a dump cannot be split into bounded micro-batches; "
                              "land it with land_records(..., max_records_per_file) first")
 
     def _kafka(self, reader, topics):
@@ -53,9 +53,9 @@ class TopicSource:
 
     def _files(self, reader, topics):
         if self.kind == "dump":
+            # As a pattern, the location may be one file or a folder of part files.
             folder, name = os.path.split(self.location.rstrip("/"))
-            reader = reader.schema(MESSAGE_SCHEMA).option("pathGlobFilter", name)
-            df = reader.parquet(folder)
+            df = reader.schema(MESSAGE_SCHEMA).parquet(f"{folder}/{{{name}}}")
         else:
             df = reader.schema(FOLDER_SCHEMA).parquet(self.location)
         return df.where(F.col("topic").isin(topics)).select(*MESSAGE_SCHEMA.fieldNames())

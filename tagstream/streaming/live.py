@@ -41,7 +41,10 @@ SNAPSHOT_SCHEMAS = {
     "post_count": _schema(("n_tweets", LongType()),),
     "live_tweets_users": _schema(("n_tweets", LongType()), ("n_users", LongType())),
     "latest_candidates": _schema(("tweet_key", StringType()), ("text", StringType()),
-                                 ("user_name", StringType()), ("received_at", TimestampType())),
+                                 ("user_name", StringType()), ("received_at", TimestampType()),
+                                 ("complete_from", TimestampType())),
+    "latest_changes": _schema(("tweet_key", StringType()), ("text", StringType()),
+                              ("user_name", StringType()), ("received_at", TimestampType())),
     "live_latest_tweets": _schema(("tweet_key", StringType()), ("text", StringType()),
                                   ("user_name", StringType()), ("received_at", TimestampType())),
     "daily_author_sketches": _schema(("received_date", DateType()), ("n_tweets", LongType()),
@@ -121,13 +124,14 @@ class LiveCharts:
         """Write a snapshot in about one file per million rows of its predecessor.
 
         Adaptive execution does not run inside a micro-batch, so without this
-        every snapshot would be written as one file per shuffle partition.
+        every snapshot would be written as one file per shuffle partition. The first
+        one, whose size is not known, is: it may hold a whole topic.
         """
         previous = self._read(name, batch_id - 1) if batch_id > 0 else None
-        rows = 0 if previous is None else previous.count()
-        files = max(1, -(-rows // self.rows_per_file))
-        (df.select(*SNAPSHOT_SCHEMAS[name].fieldNames()).coalesce(files)
-         .write.mode("overwrite").parquet(self._path(name, batch_id)))
+        df = df.select(*SNAPSHOT_SCHEMAS[name].fieldNames())
+        if previous is not None:
+            df = df.coalesce(max(1, -(-previous.count() // self.rows_per_file)))
+        (df.write.mode("overwrite").parquet(self._path(name, batch_id)))
 
     def result(self, dataset: str) -> DataFrame:
         """The latest published snapshot of a dataset."""
@@ -215,12 +219,30 @@ class LiveCharts:
         return self._read("post_count", batch_id).select("n_tweets", n_users.alias("n_users"))
 
     def _next_latest_candidates(self, first, last, batch_id):
-        changed = last.select("tweet_key").distinct()
-        kept = self._previous("latest_candidates", batch_id).join(changed, "tweet_key", "left_anti")
-        added = last.where(F.col("sign") > 0).select("tweet_key", "text", "user_name", "received_at")
-        return (kept.unionByName(added)
-                .orderBy(F.col("received_at").desc(), F.col("tweet_key").asc())
-                .limit(self.latest_k + self.latest_margin))
+        """The newest posts, with the time after which none is missing (null: none at all is).
+
+        Older posts are forgotten, but every batch's new versions are kept aside. When replacements
+        leave too few candidates, they are found again among all of those.
+        """
+        columns = ["tweet_key", "text", "user_name", "received_at"]
+        added = last.where(F.col("sign") > 0).select(columns)
+        self._write(added, "latest_changes", batch_id)
+        previous = self._previous("latest_candidates", batch_id)
+        since = previous.agg(F.max("complete_from")).first()[0]
+        kept = previous.select(columns).join(last.select("tweet_key").distinct(), "tweet_key", "left_anti")
+        posts = kept.unionByName(added)
+        if since is not None:
+            posts = posts.where(F.col("received_at") > F.lit(since))
+            if posts.limit(self.latest_k).count() < self.latest_k:
+                schema = StructType(SNAPSHOT_SCHEMAS["latest_changes"].fields + [StructField("batch", LongType())])
+                every = self.spark.read.schema(schema).parquet(f"{self.root}/latest_changes")
+                posts = (every.where(F.col("batch") <= batch_id).groupBy("tweet_key")
+                         .agg(F.max_by(F.struct(columns), "batch").alias("post")).select("post.*"))
+                since = None
+        most = self.latest_k + self.latest_margin
+        newest = posts.orderBy(F.col("received_at").desc(), F.col("tweet_key").asc()).limit(most)
+        n, oldest = newest.agg(F.count(F.lit(1)), F.min("received_at")).first()
+        return newest.withColumn("complete_from", F.lit(oldest if n == most else since).cast("timestamp"))
 
     def _next_live_latest_tweets(self, first, last, batch_id):
         return (self._read("latest_candidates", batch_id)
