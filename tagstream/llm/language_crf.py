@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 # Words whose scores a task remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 
 def features(word: str) -> list[str]:
@@ -222,8 +222,8 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def label(batches):
         labeller = Labeller(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                doc_ids, texts = (batch.column(i).slice(at, 1000).to_pylist() for i in (0, 1))
+            for at in range(0, batch.num_rows, 400):
+                doc_ids, texts = (batch.column(i).slice(at, 400).to_pylist() for i in (0, 1))
                 columns = zip(*((doc_id, *found) for doc_id, found in zip(doc_ids, labeller.label(texts))))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
@@ -238,8 +238,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
     def keep(batches):
         labeller = Labeller(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 400):
+                part = batch.slice(at, 400)
                 found = labeller.label(part.column(at_text).to_pylist())
                 yield part.filter(pa.array([lang != UNDETERMINED and score >= least_score for lang, score, _ in found]))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tagstream.llm.tables import written
 
 # Chunks whose token ids a task remembers; beyond it the memory starts afresh.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 500_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, block long, nth long"
 RANK_BITS = 40
 
