@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,10 @@ def features(word: str) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Weights of a fitted field: a row per known feature and per pair of languages."""
+    """Weights of a fitted field: a row per known feature and per pair of languages.
+
+    Features are numbered from 1; row 0 stands for unknown ones and stays zero.
+    """
 
     languages: list[str]
     known: dict[str, int]
@@ -39,12 +43,16 @@ class LanguageModel:
 
     def scores(self, words: list[str]) -> np.ndarray:
         """One row of language scores per word; unknown features count nothing."""
+        return sums_of(self.weights, *self.rows_of(words))
+
+    def rows_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Weight rows of all words' features, end to end, and how many each word has."""
         get, rows, counts = self.known.get, [], []
         for word in words:
-            own = [i for f in features(word) if (i := get(f)) is not None]
-            rows += own
+            own = features(word)
+            rows += map(get, own, repeat(0))
             counts.append(len(own))
-        return sums_of(self.weights, np.array(rows, "int64"), np.array(counts, "int64"))
+        return np.array(rows, "int64"), np.array(counts, "int64")
 
 
 def sums_of(weights: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -78,8 +86,8 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
         own = ahead @ move.T
         backward[at] = own / own.sum(axis=1, keepdims=True)
         if pairs is not None:
-            joint = forward[at][:, :, None] * move * ahead[:, None, :]
-            pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+            total = (forward[at] * own).sum(axis=1, keepdims=True)
+            pairs += move * ((forward[at] / total).T @ ahead)
     both = forward * backward
     return both / both.sum(axis=1, keepdims=True)
 
@@ -110,36 +118,43 @@ def fit(texts: list[tuple[str, str]], epochs: int = 12, batch: int = 200, piece:
                     some = by_language[language]
                     parts.append((language, some[int(draw.integers(len(some)))]))
             sequences.append(parts)
-    seen = Counter(f for parts in sequences for _, words in parts for w in words for f in features(w))
-    known = {f: i for i, f in enumerate(f for f, n in seen.items() if n > 1)}
-    model = LanguageModel(languages, known, np.zeros((len(known), len(languages))),
+    words = Counter(w for parts in sequences for _, own in parts for w in own)
+    seen: Counter[str] = Counter()
+    for word, n in words.items():
+        for f in features(word):
+            seen[f] += n
+    known = {f: i for i, f in enumerate((f for f, n in seen.items() if n > 1), 1)}
+    model = LanguageModel(languages, known, np.zeros((len(known) + 1, len(languages))),
                           np.zeros((len(languages), len(languages))))
-    ready = []
-    for parts in sequences:
-        words = [w for _, own in parts for w in own]
-        rows = [[known[f] for f in features(w) if f in known] for w in words]
-        ready.append((np.array([y for y, own in parts for _ in own], "int64"),
-                      np.array([i for own in rows for i in own], "int64"),
-                      np.array([len(own) for own in rows], "int64")))
+    word_rows, word_counts = model.rows_of(list(words))
+    word_begins, word_number = np.cumsum(word_counts) - word_counts, {w: i for i, w in enumerate(words)}
+    ready = [(np.array([y for y, own in parts for _ in own], "int64"),
+              np.array([word_number[w] for _, own in parts for w in own], "int64")) for parts in sequences]
     squares, square_moves = np.full_like(model.weights, 1e-2), np.full_like(model.transitions, 1e-2)
     for _ in range(epochs):
         shuffled = draw.permutation(len(ready))
         for at in range(0, len(ready), batch):
-            labels, rows, counts = (np.concatenate(c) for c in zip(*(ready[i] for i in shuffled[at:at + batch])))
+            labels, numbers = (np.concatenate(c) for c in zip(*(ready[i] for i in shuffled[at:at + batch])))
+            # Each different word, and each of their features, is handled once.
+            distinct, place = np.unique(numbers, return_inverse=True)
+            counts = word_counts[distinct]
+            rows = word_rows[np.repeat(word_begins[distinct] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
             lengths = np.array([len(ready[i][0]) for i in shuffled[at:at + batch]])
             expected = np.zeros_like(model.transitions)
-            found = forward_backward(sums_of(model.weights, rows, counts), lengths, model.transitions, expected)
+            found = forward_backward(sums_of(model.weights, rows, counts)[place], lengths, model.transitions, expected)
             error = np.eye(len(languages))[labels] - found
-            each = np.repeat(error, counts, axis=0)
-            slope = np.stack([np.bincount(rows, c, len(known)) for c in each.T], axis=1) / batch - 1e-6 * model.weights
+            of_word = np.stack([np.bincount(place, e, len(distinct)) for e in error.T], axis=1)
+            touched, row = np.unique(rows, return_inverse=True)
+            slope = np.stack([np.bincount(row, e, len(touched)) for e in np.repeat(of_word, counts, axis=0).T], axis=1)
+            slope = (slope / batch - 1e-6 * model.weights[touched]) * (touched > 0)[:, None]
             inside = np.ones(len(labels), bool)
             inside[np.cumsum(lengths)[:-1]] = False
             inside[0] = False
             to = np.flatnonzero(inside)
             np.add.at(expected := -expected, (labels[to - 1], labels[to]), 1)
-            squares += slope**2
+            squares[touched] += slope**2
             square_moves += (expected / batch)**2
-            model.weights += rate * slope / np.sqrt(squares)
+            model.weights[touched] += rate * slope / np.sqrt(squares[touched])
             model.transitions += 0.1 * rate * (expected / batch) / np.sqrt(square_moves)
     return model
 
