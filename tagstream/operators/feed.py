@@ -61,23 +61,27 @@ def sample_statuses(feed: DataFrame, fraction: float = 0.1) -> DataFrame:
             .select("id", "received_at"))
 
 
-def filter_keywords(feed: DataFrame, phrases: DataFrame) -> DataFrame:
-    """(id, phrase_id) for every active phrase all of whose words occur in the status.
+def keyword_candidates(feed: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(id, tokens, phrase_id, words) where a status holds the rarest word of an active phrase.
 
-    Each status's distinct tokens meet the phrase words in a join on the token,
-    before anything is shuffled, so only matching tokens travel; the phrase side
-    is the small one and Spark broadcasts it when its measured size allows.
-    Repeated deliveries are folded by the distinct on (id, phrase, token).
+    A word that many phrases share would pair each of its statuses with all of them;
+    the word that fewest statuses use keeps the join small. The phrase side is the
+    small one, and Spark broadcasts it when its measured size allows.
     """
-    tokens = statuses(feed).select(
-        "id", F.explode(F.array_distinct(letter_digit_tokens(F.col("text")))).alias("token"))
-    wanted = (phrases.where(F.col("active"))
-              .select("phrase_id", phrase_words(F.col("phrase")).alias("_words"))
-              .select("phrase_id", F.size("_words").alias("n_words"), F.explode("_words").alias("token")))
-    return (tokens.join(wanted, "token").select("id", "phrase_id", "n_words", "token").distinct()
-            .groupBy("id", "phrase_id", "n_words").agg(F.count(F.lit(1)).alias("_hits"))
-            .where(F.col("_hits") == F.col("n_words"))
-            .select("id", "phrase_id"))
+    texts = statuses(feed).select("id", F.array_distinct(letter_digit_tokens(F.col("text"))).alias("tokens"))
+    by_word = (phrases.where(F.col("active")).select("phrase_id", phrase_words(F.col("phrase")).alias("words"))
+               .distinct().withColumn("token", F.explode("words")))
+    uses = (texts.select(F.explode("tokens").alias("token")).join(by_word.select("token").distinct(), "token", "left_semi")
+            .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
+    rarest = (by_word.join(uses, "token", "left").groupBy("phrase_id", "words")
+              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "token"))["token"].alias("token")))
+    return texts.withColumn("token", F.explode("tokens")).join(rarest, "token").drop("token")
+
+
+def filter_keywords(feed: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(id, phrase_id) for every active phrase all of whose words occur in one text of the status."""
+    missing = F.array_except("words", "tokens")
+    return keyword_candidates(feed, phrases).where(F.size(missing) == 0).select("id", "phrase_id").distinct()
 
 
 def first_value(column: Column, name: str, order: str = "received_at") -> Column:

@@ -1,11 +1,8 @@
-WITH tokens AS (
-  SELECT DISTINCT id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{Nd}]+')) AS token
+WITH texts AS (
+  SELECT DISTINCT id, list_distinct(regexp_extract_all(lower(text), '[\p{L}\p{Nd}]+')) AS tokens
   FROM feed WHERE id IS NOT NULL
 ), phrases AS (
-  SELECT phrase_id, list_distinct(list_filter(regexp_split_to_array(lower(phrase), '[ \t\n\x0B\f\r]+'), lambda w: w <> '')) AS words
+  SELECT phrase_id, list_filter(regexp_split_to_array(lower(phrase), '[ \t\n\x0B\f\r]+'), lambda w: w <> '') AS words
   FROM track_phrases WHERE active
-), phrase_words AS (
-  SELECT phrase_id, len(words) AS n_words, unnest(words) AS token FROM phrases
 )
-SELECT id, phrase_id FROM tokens JOIN phrase_words USING (token)
-GROUP BY id, phrase_id, n_words HAVING count(*) = n_words
+SELECT DISTINCT id, phrase_id FROM texts JOIN phrases ON len(words) > 0 AND list_has_all(tokens, words)

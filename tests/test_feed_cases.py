@@ -36,6 +36,14 @@ def test_keyword_phrases(spark):
     assert got == [(1, 1), (2, 2)]
 
 
+def test_a_word_shared_by_many_phrases_pairs_no_status_with_all_of_them(spark):
+    feed = spark.createDataFrame([_status(i, f"news about topic{i}") for i in range(200)], FEED_SCHEMA)
+    phrases = spark.createDataFrame([(i, f"news topic{i}", T, True) for i in range(100)] + [(100, "news never", T, True)],
+                                    TRACK_PHRASE_SCHEMA)
+    assert feed_ops.keyword_candidates(feed, phrases).count() == 100
+    assert sorted(tuple(r) for r in feed_ops.filter_keywords(feed, phrases).collect()) == [(i, i) for i in range(100)]
+
+
 def test_notices_are_routed_not_applied(spark):
     rows = [_status(1, "one"), _status(2, "two"),
             _notice("delete_notice", {"status_id": 1, "user_id": 7}),
