@@ -8,10 +8,11 @@ probabilities, and their mean over a text tells its main language.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,48 +20,80 @@ from pyspark.sql import DataFrame, functions as F
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
-# Words whose scores a task remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 300_000
+# Features share this many weight rows, found by hashing.
+ROW_BITS = 18
+# Characters whose words are labelled together; a longer text is labelled on its own.
+TOGETHER = 1 << 20
 
 
-def features(word: str) -> list[str]:
-    padded = f"^{word}$"
-    return [word, padded[:2], padded[:3], padded[:4], padded[-2:], padded[-3:], padded[-4:],
-            *(word[i:i + 3] for i in range(min(len(word) - 2, 40)))]
+@cache
+def is_letter() -> np.ndarray:
+    """Whether each code point is a letter."""
+    known = np.zeros(sys.maxunicode + 1, bool)
+    for found in LETTERS.finditer("".join(map(chr, range(sys.maxunicode + 1)))):
+        known[found.start():found.end()] = True
+    return known
+
+
+@cache
+def multipliers() -> np.ndarray:
+    """Odd factors: one for each kind of feature, then one for each letter's place in a word."""
+    return np.random.default_rng(3).integers(1, 2**63, 4 + 64, dtype="uint64") | np.uint64(1)
 
 
 @dataclass
-class LanguageModel:
-    """Weights of a fitted field: a row per known feature and per pair of languages.
+class Words:
+    """The words of a text. Word i has the features rows[begins[i]:begins[i + 1]]."""
+
+    rows: np.ndarray
+    begins: np.ndarray
+    starts: np.ndarray
+
+
+def read_words(text: str) -> Words:
+    """Each word's weight rows: its letter trigrams, its first and last three letters, and the word itself."""
+    points = np.frombuffer(f"  {text}  ".encode("utf-32-le", "surrogatepass"), "<u4")
+    inside = is_letter()[points]
+    letters = np.where(inside, points, 0).astype("uint64")
+    at = np.flatnonzero(inside)
+    starts, ends = at[~inside[at - 1]], at[~inside[at + 1]]
+    counts = ends - starts + 1
+    firsts = np.cumsum(counts) - counts
+
+    def code(one: np.ndarray, two: np.ndarray, three: np.ndarray) -> np.ndarray:
+        return one | two << np.uint64(21) | three << np.uint64(42)
+
+    second, last_but_one = letters[starts + 1], letters[ends - 1]
+    factors = multipliers()
+    place = np.arange(len(at)) - np.repeat(firsts, counts)
+    whole = letters[at] * factors[4 + place % 64]
+    kinds = [code(letters[starts], second, letters[starts + 2] * (second > 0)),
+             code(letters[ends], last_but_one, letters[ends - 2] * (last_but_one > 0)),
+             np.add.reduceat(whole, firsts) if len(at) else whole]
+    begins = firsts + 3 * np.arange(len(starts))
+    rows = np.empty(len(at) + 3 * len(starts), "int64")
+
+    def row(codes: np.ndarray, kind: int) -> np.ndarray:
+        mixed = (codes ^ codes >> np.uint64(32)) * factors[kind]
+        return (mixed >> np.uint64(64 - ROW_BITS)).astype("int64")
+
+    for kind, codes in enumerate(kinds):
+        rows[begins + kind] = row(codes, kind)
+    rows[np.repeat(begins + 3, counts) + place] = row(code(letters[at - 1], letters[at], letters[at + 1]), 3)
+    return Words(rows, np.append(begins, len(rows)), starts - 2)
 
-    Features are numbered from 1; row 0 stands for unknown ones and stays zero.
-    """
+
+@dataclass
+class LanguageModel:
+    """Weights of a fitted field: a row for each hash of a feature, and one per pair of languages."""
 
     languages: list[str]
-    known: dict[str, int]
     weights: np.ndarray
     transitions: np.ndarray
 
-    def scores(self, words: list[str]) -> np.ndarray:
-        """One row of language scores per word; unknown features count nothing."""
-        return sums_of(self.weights, *self.rows_of(words))
-
-    def rows_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Weight rows of all words' features, end to end, and how many each word has."""
-        get, rows, counts = self.known.get, [], []
-        for word in words:
-            own = features(word)
-            rows += map(get, own, repeat(0))
-            counts.append(len(own))
-        return np.array(rows, "int64"), np.array(counts, "int64")
-
-
-def sums_of(weights: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Sums of consecutive groups of weight rows; an empty group gives zeros."""
-    total = np.zeros((len(rows) + 1, weights.shape[1]))
-    np.cumsum(weights[rows], axis=0, out=total[1:])
-    ends = np.cumsum(counts)
-    return total[ends] - total[ends - counts]
+    def scores(self, rows: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """One row of language scores per word, the sum of its features' weights."""
+        return np.add.reduceat(self.weights[rows], begins[:-1], axis=0)
 
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray,
@@ -68,28 +101,66 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     """Language probabilities of every word of many sequences laid end to end.
 
     All sequences advance together, longest first, so one step handles the n-th word
-    of each. `pairs`, if given, gathers the expected number of each transition.
+    of each; these words lie side by side. `pairs`, if given, gathers the expected number
+    of each transition.
     """
-    emit, move = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(transitions)
     order = np.argsort(-lengths, kind="stable")
-    starts, sizes = (np.cumsum(lengths) - lengths)[order], lengths[order]
-    most = int(sizes[0]) if len(sizes) else 0
-    active = np.searchsorted(-sizes, -np.arange(most), side="left")
-    forward, backward = np.empty_like(emit), np.ones_like(emit)
-    for t in range(most):
-        at = starts[:active[t]] + t
-        own = emit[at] if t == 0 else emit[at] * (forward[at - 1] @ move)
-        forward[at] = own / own.sum(axis=1, keepdims=True)
-    for t in range(most - 2, -1, -1):
-        at = starts[:active[t + 1]] + t
-        ahead = emit[at + 1] * backward[at + 1]
+    nth = np.arange(len(scores)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    active = np.bincount(nth) if len(nth) else nth
+    cuts = np.concatenate([[0], np.cumsum(active)])
+    place = cuts[nth] + np.repeat(rank, lengths)
+    move = np.exp(transitions - transitions.max(initial=0))
+    forward = np.empty((len(scores), len(move)))
+    forward[place] = np.exp(scores - scores.max(axis=1, keepdims=True))
+    emit, backward, each = forward.copy(), np.ones_like(forward), np.ones(len(move))
+    steps = list(zip(cuts.tolist(), active.tolist()))
+    for t, (at, n) in enumerate(steps):
+        own = forward[at:at + n]
+        if t:
+            before = steps[t - 1][0]
+            own *= forward[before:before + n] @ move
+        own /= (own @ each)[:, None]
+    for (at, _), (after, n) in zip(steps[-2::-1], steps[:0:-1]):
+        ahead = emit[after:after + n] * backward[after:after + n]
         own = ahead @ move.T
-        backward[at] = own / own.sum(axis=1, keepdims=True)
+        backward[at:at + n] = own / (own @ each)[:, None]
         if pairs is not None:
-            total = (forward[at] * own).sum(axis=1, keepdims=True)
-            pairs += move * ((forward[at] / total).T @ ahead)
-    both = forward * backward
-    return both / both.sum(axis=1, keepdims=True)
+            total = (forward[at:at + n] * own) @ each
+            pairs += move * ((forward[at:at + n] / total[:, None]).T @ ahead)
+    forward *= backward
+    forward /= (forward @ each)[:, None]
+    return forward[place]
+
+
+@dataclass
+class Batch:
+    """Training sequences with everything that stays the same from epoch to epoch."""
+
+    labels: np.ndarray
+    lengths: np.ndarray
+    place: np.ndarray
+    rows: np.ndarray
+    begins: np.ndarray
+    touched: np.ndarray
+    row: np.ndarray
+    moves: np.ndarray
+
+
+def make_batch(sequences: list[tuple[np.ndarray, np.ndarray]], words: Words, size: int) -> Batch:
+    """Each different word of the sequences, and each of their features, is handled once."""
+    labels, numbers = (np.concatenate(c) for c in zip(*sequences))
+    lengths = np.array([len(own) for own, _ in sequences])
+    distinct, place = np.unique(numbers, return_inverse=True)
+    counts = np.diff(words.begins)[distinct]
+    begins = np.concatenate([[0], np.cumsum(counts)])
+    rows = words.rows[np.repeat(words.begins[distinct] - begins[:-1], counts) + np.arange(begins[-1])]
+    touched, row = np.unique(rows, return_inverse=True)
+    to = np.setdiff1d(np.arange(1, len(labels)), np.cumsum(lengths))
+    moves = np.zeros((size, size))
+    np.add.at(moves, (labels[to - 1], labels[to]), 1)
+    return Batch(labels, lengths, place, rows, begins, touched, row, moves)
 
 
 def fit(texts: list[tuple[str, str]], epochs: int = 12, batch: int = 200, piece: int = 12,
@@ -97,7 +168,8 @@ def fit(texts: list[tuple[str, str]], epochs: int = 12, batch: int = 200, piece:
     """Fit the field to (text, language) pairs.
 
     Training sequences join pieces of up to `piece` words, three in four times from the same
-    language, so that the transitions see both steady and switching text.
+    language, so that the transitions see both steady and switching text. Features of words that
+    occur only once keep no weight.
     """
     draw = np.random.default_rng(seed)
     languages = sorted({language for _, language in texts})
@@ -118,44 +190,31 @@ def fit(texts: list[tuple[str, str]], epochs: int = 12, batch: int = 200, piece:
                     some = by_language[language]
                     parts.append((language, some[int(draw.integers(len(some)))]))
             sequences.append(parts)
-    words = Counter(w for parts in sequences for _, own in parts for w in own)
-    seen: Counter[str] = Counter()
-    for word, n in words.items():
-        for f in features(word):
-            seen[f] += n
-    known = {f: i for i, f in enumerate((f for f, n in seen.items() if n > 1), 1)}
-    model = LanguageModel(languages, known, np.zeros((len(known) + 1, len(languages))),
-                          np.zeros((len(languages), len(languages))))
-    word_rows, word_counts = model.rows_of(list(words))
-    word_begins, word_number = np.cumsum(word_counts) - word_counts, {w: i for i, w in enumerate(words)}
+    uses = Counter(w for parts in sequences for _, own in parts for w in own)
+    words, word_number = read_words(" ".join(uses)), {w: i for i, w in enumerate(uses)}
+    seen = np.bincount(words.rows, np.repeat(list(uses.values()), np.diff(words.begins)), 1 << ROW_BITS)
     ready = [(np.array([y for y, own in parts for _ in own], "int64"),
               np.array([word_number[w] for _, own in parts for w in own], "int64")) for parts in sequences]
+    shuffled = draw.permutation(len(ready)).tolist()
+    batches = [make_batch([ready[i] for i in shuffled[at:at + batch]], words, len(languages))
+               for at in range(0, len(ready), batch)]
+    model = LanguageModel(languages, np.zeros((1 << ROW_BITS, len(languages))), np.zeros((len(languages),) * 2))
     squares, square_moves = np.full_like(model.weights, 1e-2), np.full_like(model.transitions, 1e-2)
     for _ in range(epochs):
-        shuffled = draw.permutation(len(ready))
-        for at in range(0, len(ready), batch):
-            labels, numbers = (np.concatenate(c) for c in zip(*(ready[i] for i in shuffled[at:at + batch])))
-            # Each different word, and each of their features, is handled once.
-            distinct, place = np.unique(numbers, return_inverse=True)
-            counts = word_counts[distinct]
-            rows = word_rows[np.repeat(word_begins[distinct] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-            lengths = np.array([len(ready[i][0]) for i in shuffled[at:at + batch]])
-            expected = np.zeros_like(model.transitions)
-            found = forward_backward(sums_of(model.weights, rows, counts)[place], lengths, model.transitions, expected)
-            error = np.eye(len(languages))[labels] - found
-            of_word = np.stack([np.bincount(place, e, len(distinct)) for e in error.T], axis=1)
-            touched, row = np.unique(rows, return_inverse=True)
-            slope = np.stack([np.bincount(row, e, len(touched)) for e in np.repeat(of_word, counts, axis=0).T], axis=1)
-            slope = (slope / batch - 1e-6 * model.weights[touched]) * (touched > 0)[:, None]
-            inside = np.ones(len(labels), bool)
-            inside[np.cumsum(lengths)[:-1]] = False
-            inside[0] = False
-            to = np.flatnonzero(inside)
-            np.add.at(expected := -expected, (labels[to - 1], labels[to]), 1)
-            squares[touched] += slope**2
-            square_moves += (expected / batch)**2
-            model.weights[touched] += rate * slope / np.sqrt(squares[touched])
-            model.transitions += 0.1 * rate * (expected / batch) / np.sqrt(square_moves)
+        for i in draw.permutation(len(batches)).tolist():
+            b, expected = batches[i], np.zeros_like(model.transitions)
+            found = forward_backward(model.scores(b.rows, b.begins)[b.place], b.lengths, model.transitions, expected)
+            error = np.eye(len(languages))[b.labels] - found
+            of_word = [np.bincount(b.place, e, len(b.begins) - 1) for e in error.T]
+            counts = np.diff(b.begins)
+            slope = np.stack([np.bincount(b.row, np.repeat(e, counts), len(b.touched)) for e in of_word], axis=1)
+            slope = (slope / batch - 1e-6 * model.weights[b.touched]) * (seen[b.touched] > 1)[:, None]
+            squares[b.touched] += slope**2
+            model.weights[b.touched] += rate * slope / np.sqrt(squares[b.touched])
+            slope_moves = (b.moves - expected) / batch
+            square_moves += slope_moves**2
+            model.transitions += 0.1 * rate * slope_moves / np.sqrt(square_moves)
+    model.weights = model.weights.astype("float32")
     return model
 
 
@@ -168,7 +227,7 @@ def fit_on_sample(docs: DataFrame, per_language: int = 600) -> LanguageModel:
     labelled = docs.where("text is not null and lang is not null")
     counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        return LanguageModel([], {}, np.zeros((0, 0)), np.zeros((0, 0)))
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
     # The first 20,000 characters of an example are plenty for fitting; predictions read whole texts.
@@ -177,42 +236,35 @@ def fit_on_sample(docs: DataFrame, per_language: int = 600) -> LanguageModel:
 
 
 class Labeller:
-    """Applies a model to batches of texts; scores of words seen before are remembered."""
+    """Applies a model to batches of texts."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.numbers = model, {}
-        self.table = np.zeros((1 << 16, max(1, len(model.languages))))
-
-    def scores(self, words: list[str]) -> np.ndarray:
-        if len(self.numbers) > REMEMBERED_WORDS:
-            self.numbers = {}
-        new = list(set(words).difference(self.numbers))
-        first, end = len(self.numbers), len(self.numbers) + len(new)
-        while end > len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        if new:
-            self.table[first:end] = self.model.scores(new)
-            self.numbers.update(zip(new, range(first, end)))
-        return self.table[np.fromiter(map(self.numbers.__getitem__, words), "int64", len(words))]
+        self.model = model
 
     def label(self, texts: list[str | None]) -> Iterator[tuple[str, float, list[dict]]]:
         """Main language, its share, and runs of words in one language, per text."""
-        words: list[str] = []
-        lengths, ends = [], []
+        together, size = [], 0
         for text in texts:
-            for line in (text or "").lower().split("\n"):
-                if own := LETTERS.findall(line):
-                    words += own
-                    lengths.append(len(own))
-            ends.append(len(words))
-        languages = self.model.languages
-        if not words or not languages:
+            if together and size + len(text or "") > TOGETHER:
+                yield from self.label_together(together)
+                together, size = [], 0
+            together.append((text or "").lower())
+            size += len(together[-1])
+        yield from self.label_together(together)
+
+    def label_together(self, texts: list[str]) -> Iterator[tuple[str, float, list[dict]]]:
+        """As `label`, for lower-case texts; each line is a sequence of its own."""
+        joined, languages = "\n".join(texts), self.model.languages
+        words = read_words(joined)
+        if not len(words.starts) or not languages:
             yield from ((UNDETERMINED, 0.0, []) for _ in texts)
             return
-        found = forward_backward(self.scores(words), np.array(lengths), self.model.transitions)
+        lines = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4") == ord("\n"))
+        lengths = np.diff(np.searchsorted(words.starts, lines), prepend=0, append=len(words.starts))
+        found = forward_backward(self.model.scores(words.rows, words.begins), lengths[lengths > 0], self.model.transitions)
         best, total = found.argmax(axis=1), np.concatenate([np.zeros((1, len(languages))), found.cumsum(axis=0)])
         begin = 0
-        for end in ends:
+        for end in np.searchsorted(words.starts, np.cumsum([len(text) + 1 for text in texts])).tolist():
             if begin == end:
                 yield UNDETERMINED, 0.0, []
                 continue
