@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tagstream.operators.feed import ranked_within, top_k
+from tagstream.operators.feed import plain_words, ranked_within, top_k
 
 
 def top_topics(tags: DataFrame, k: int = 10) -> DataFrame:
@@ -139,3 +139,24 @@ def hashtag_bursts(tags: DataFrame, gap_hours: int = 3, min_occurrences: int = 3
                  F.sum("n").alias("n"), F.count(F.lit(1)).alias("active_hours"), F.max("n").alias("peak_hour_n"))
             .where(F.col("n") >= min_occurrences)
             .select("hashtag", "burst_start", "burst_end", "n", "active_hours", "peak_hour_n"))
+
+
+def hashtag_keywords(posts: DataFrame, tags: DataFrame, k: int = 5, min_posts: int = 2) -> DataFrame:
+    """The k words that mark out each hashtag's posts from all others, ranked 1..k.
+
+    The score is the share of the tag's posts that hold the word times the share of the
+    word's posts that carry the tag. Pairs are formed within a post and counted before
+    they are shuffled.
+    """
+    used = plain_words(posts, "tweet_key").distinct()
+    tagged = tags.select("tweet_key", "hashtag").distinct()
+    of_tag = tagged.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n_tag"))
+    of_word = used.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")).where(F.col("n_word") >= min_posts)
+    both = (tagged.join(used, "tweet_key").groupBy("hashtag", "word").agg(F.count(F.lit(1)).alias("n_posts"))
+            .where(F.col("n_posts") >= min_posts).join(of_word, "word"))
+    # Within a tag the order is that of n_posts^2 / n_word; whole and broken part are compared apart to stay exact.
+    square = F.col("n_posts") * F.col("n_posts")
+    whole, rest = F.expr("n_posts * n_posts div n_word"), (square % F.col("n_word")) / F.col("n_word")
+    order = Window.partitionBy("hashtag").orderBy(whole.desc(), rest.desc(), F.col("n_posts").desc(), "word")
+    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).join(of_tag, "hashtag")
+            .select("hashtag", "rank", "word", "n_posts", (square / (F.col("n_tag") * F.col("n_word"))).alias("score")))

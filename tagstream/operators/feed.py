@@ -240,13 +240,17 @@ def top_mentions(feed: DataFrame, k: int = 10) -> DataFrame:
     return top_k(texts.select(F.explode(mentions(F.col("text"))).alias("handle")), "handle", k)
 
 
+def plain_words(texts: DataFrame, *columns: str) -> DataFrame:
+    """The given columns and each word of `text`; hashtags, mentions and links are left out."""
+    w = F.col("word")
+    return (texts.select(*columns, F.explode(words(F.col("text"))).alias("word"))
+            .where(~(w.startswith("#") | w.startswith("@") | w.startswith("http"))))
+
+
 def top_words_in_posts(feed: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent words of English statuses, hashtags, mentions and links left out."""
     texts = status_facts(filter_language(feed), text=F.col("text"))
-    w = F.col("word")
-    plain = (texts.select(F.explode(words(F.col("text"))).alias("word"))
-             .where(~(w.startswith("#") | w.startswith("@") | w.startswith("http"))))
-    return top_k(plain, "word", k)
+    return top_k(plain_words(texts), "word", k)
 
 
 def per_language_top_topics(feed: DataFrame, k: int = 3) -> DataFrame:
@@ -290,3 +294,19 @@ def author_activity_rhythm(feed: DataFrame, min_statuses: int = 20) -> DataFrame
             .where(F.col("n_statuses") >= min_statuses)
             .select("user_id", "n_statuses", "active_hours", F.col("_peak.hour").alias("peak_hour"),
                     "peak_share", "hour_entropy"))
+
+
+def author_retention(feed: DataFrame) -> DataFrame:
+    """Per week of authors' first statuses, how many of them posted in each later week.
+
+    Weeks start on Monday, UTC, and go by posting time. An author is first reduced to
+    the weeks with a status, so a busy account is one row per week.
+    """
+    active = (dedupe_feed_statuses(feed).where(F.col("created_at").isNotNull() & F.col("user_id").isNotNull())
+              .select("user_id", F.to_date(F.date_trunc("week", "created_at")).alias("week")).distinct())
+    cohorts = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    counts = (cohorts.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+              .agg(F.count(F.lit(1)).alias("n_authors")))
+    # In the first week all authors of the cohort posted.
+    everyone = F.max("n_authors").over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("share", F.col("n_authors") / everyone)

@@ -19,7 +19,8 @@ PREFIXES = {
         "top_topics", "top_topics_case_folded", "most_active_users", "latest_tweets", "count_tweets_users",
         "tweets_by_received_date", "user_activity_histogram", "top_topics_per_day", "trending_hashtags_sliding",
         "emerging_hashtags", "hashtag_first_seen", "top_tags_per_user", "table_counts", "preview_rows",
-        "current_posts", "current_tags", "hashtag_cooccurrence", "tag_association_rules", "hashtag_bursts")},
+        "current_posts", "current_tags", "hashtag_cooccurrence", "tag_association_rules", "hashtag_bursts",
+        "hashtag_keywords")},
     **{name: DECODED for name in (
         "ingest_posts", "ingest_hashtags", "quarantine_records", "late_arrivals", "live_latest_tweets")},
     **{name: EARLIEST for name in (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagstream.operators import charts, feed as feed_ops, forecast, geo, ingest as ingest_ops, tag_graph, topic_ops
+from tagstream.operators import audit, charts, feed as feed_ops, forecast, geo, ingest as ingest_ops, tag_graph, topic_ops
 from tagstream.sources import store
 from tagstream.sources.tables import read_table
 
@@ -311,3 +311,18 @@ def hashtag_bursts(spark, folder):
 def author_activity_rhythm(spark, folder):
     """How each busy account's statuses spread over the hours of the day."""
     return feed_ops.author_activity_rhythm(_feed(spark, folder))
+
+
+def author_retention(spark, folder):
+    """Weekly cohorts of authors and how many of each post again in later weeks."""
+    return feed_ops.author_retention(_feed(spark, folder))
+
+
+def hashtag_keywords(spark, folder):
+    """The words that tell what each hashtag is about."""
+    return charts.hashtag_keywords(_posts(spark, folder, "text"), _tags(spark, folder))
+
+
+def audit_tag_store(spark, folder):
+    """Where the hashtag table disagrees with the post table, as after an interrupted batch."""
+    return audit.audit_tag_store(read_table(spark, folder, "stored_posts"), read_table(spark, folder, "stored_tags"))
