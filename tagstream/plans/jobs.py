@@ -6,17 +6,19 @@ folder named by ``spark.checkpoint.dir``, and returns what it wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tagstream.functions.wire import DELIMITER, parse_time
 from tagstream.operators import ingest as ingest_ops
 from tagstream.operators.merge import merge_posts
-from tagstream.operators.produce import produce_topic_records as encode_feed
+from tagstream.operators.produce import POST_TOPIC, produce_topic_records as encode_feed
 from tagstream.schemas import POST_COLUMNS, STORED_POST_SCHEMA, STORED_TAG_SCHEMA, TAG_COLUMNS
 from tagstream.session import run_dir
 from tagstream.sources.store import PostStore
-from tagstream.sources.tables import read_table, table_path
+from tagstream.sources.tables import read_statuses, read_table, table_path
 from tagstream.sources.topics import TopicSource, land_records, publish_records
 from tagstream.streaming.ingest import start_ingest
+from tagstream.streaming.produce import start_producer
 from tagstream.streaming.progress import run_to_end
 
 RATE_LIMIT = 1000  # records per micro-batch of the rate-limited ingest
@@ -72,6 +74,18 @@ def produce_topic_records(spark, folder) -> DataFrame:
     return source.read(spark, ["social.posts"]).select("key", "value", "topic")
 
 
+def stream_feed_to_topic(spark, folder) -> DataFrame:
+    """The feed sent to the post topic as a stream, read back with the time at which each status was taken."""
+    root = run_dir(spark, "producer")
+    feed = read_statuses(spark, table_path(folder, "feed"), streaming=True)
+    run_to_end(start_producer(feed, root, f"{root}/checkpoint", trigger={"availableNow": True}))
+    records = TopicSource("folder", f"{root}/topics").read(spark, [POST_TOPIC])
+    # The receive time is the last field and always set.
+    content = F.regexp_replace("value", f"{DELIMITER}[-0-9: ]{{19}}$", "")
+    return records.select("key", content.alias("content"), parse_time(F.substring("value", -19, 19)).alias("received_at"),
+                          "topic")
+
+
 def feed_to_post_table(spark, folder) -> DataFrame:
     """Feed -> producer -> topic folder -> streaming ingest -> post table."""
     root = run_dir(spark, "end-to-end")

@@ -6,6 +6,8 @@ fails at the scan instead of deep inside a job.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagstream.schemas import (BATCH_COMMIT_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA,
@@ -27,6 +29,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_pattern(path: str) -> str:
+    """A pattern under which a file stream finds a table, be it one file or a folder of part files."""
+    folder, name = os.path.split(path.rstrip("/"))
+    return f"{folder}/{{{name}}}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One landed table; the session is switched to UTC first."""
     use_utc(spark)
@@ -46,7 +54,7 @@ def read_statuses(spark: SparkSession, path: str, fmt: str = "parquet", streamin
                   max_files_per_batch: int | None = None) -> DataFrame:
     """Landed statuses and notices (JSON lines or Parquet) with the declared feed schema.
 
-    With ``streaming=True`` the folder is read as a file stream, optionally bounded
+    With ``streaming=True`` the file or folder is read as a file stream, optionally bounded
     to ``max_files_per_batch`` files per micro-batch.
     """
     use_utc(spark)
@@ -56,4 +64,4 @@ def read_statuses(spark: SparkSession, path: str, fmt: str = "parquet", streamin
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if fmt == "json":
         reader = reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]")
-    return reader.format(fmt).load(path)
+    return reader.format(fmt).load(stream_pattern(path) if streaming else path)

@@ -15,7 +15,6 @@ Parquet, not text, carries the records: post texts contain newlines.
 
 from __future__ import annotations
 
-import os
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagstream.operators.ingest import unique_topics
 from tagstream.schemas import MESSAGE_SCHEMA
+from tagstream.sources.tables import stream_pattern
 
 FOLDER_SCHEMA = MESSAGE_SCHEMA  # topic comes back from the folder name
 
@@ -53,9 +53,7 @@ class TopicSource:
 
     def _files(self, reader, topics):
         if self.kind == "dump":
-            # As a pattern, the location may be one file or a folder of part files.
-            folder, name = os.path.split(self.location.rstrip("/"))
-            df = reader.schema(MESSAGE_SCHEMA).parquet(f"{folder}/{{{name}}}")
+            df = reader.schema(MESSAGE_SCHEMA).parquet(stream_pattern(self.location))
         else:
             df = reader.schema(FOLDER_SCHEMA).parquet(self.location)
         return df.where(F.col("topic").isin(topics)).select(*MESSAGE_SCHEMA.fieldNames())
