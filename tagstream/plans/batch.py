@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagstream.operators import audit, charts, feed as feed_ops, forecast, geo, ingest as ingest_ops, tag_graph, topic_ops
+from tagstream.operators import audit, charts, feed as feed_ops, forecast, geo, influence, ingest as ingest_ops, tag_graph, topic_ops
 from tagstream.sources import store
 from tagstream.sources.tables import read_table
 
@@ -326,3 +326,8 @@ def hashtag_keywords(spark, folder):
 def audit_tag_store(spark, folder):
     """Where the hashtag table disagrees with the post table, as after an interrupted batch."""
     return audit.audit_tag_store(read_table(spark, folder, "stored_posts"), read_table(spark, folder, "stored_tags"))
+
+
+def mention_influence(spark, folder):
+    """How influential each account is among those who mention each other."""
+    return influence.mention_influence(_feed(spark, folder))
