@@ -77,17 +77,41 @@ def personal_data(text: Column) -> Column:
 
 
 def words_beside_values(found: DataFrame) -> DataFrame:
-    """(term, value, n, contexts): how often a word stands beside a value, and in how many different contexts."""
-    beside = (found.select("text", F.explode("spans").alias("s")).select(
-        F.col("s.value").alias("value"),
-        # A word cut at the far end is no word; the value's own characters are left out.
-        F.regexp_replace(F.substring("text", F.greatest(F.lit(1), F.col("s.start") - BESIDE + 1),
-                                     F.least(F.lit(BESIDE), F.col("s.start"))), r"^\S*\s", " ").alias("left"),
-        F.regexp_replace(F.substring("text", F.col("s.end") + 1, F.lit(BESIDE)), r"\s\S*$", " ").alias("right")))
-    words = F.array_distinct(F.regexp_extract_all(F.concat_ws(" | ", "left", "right"), F.lit(WORD), F.lit(0)))
-    return (beside.select("value", F.xxhash64("left", "right").alias("context"), F.explode(words).alias("term"))
-            .groupBy("term", "value", "context").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("term", "value").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("contexts")))
+    """(term, value, n, beside, contexts): how often a word stands beside a value, and in how many different contexts.
+
+    `n` counts each use of a word once for a value, and `beside` once for all values near it:
+    its sum over the values is how many uses of the word stand beside any value.
+    """
+    def near(side: Column, cut: str) -> Column:
+        # One character more than counts shows whether the word at the far end is cut; a cut word is no word.
+        return F.when(F.length(side) > BESIDE, F.regexp_replace(side, cut, "")).otherwise(side)
+
+    def words_near(s: Column) -> Column:
+        def words(side: Column, at: Column) -> Column:
+            return F.transform(located(side, F.lit(WORD), TERM), lambda w: F.struct(
+                (at + w.start).alias("place"), s.value.alias("value"), F.xxhash64(s.left, s.right).alias("context"),
+                w.value.alias("term")))
+
+        return F.concat(words(s.left, s.start - F.length(s.left)), words(s.right, s.end))
+
+    sides = found.select(F.transform("spans", lambda s: F.struct(
+        s.value.alias("value"), s.start.alias("start"), s.end.alias("end"),
+        near(F.substring("text", F.greatest(F.lit(1), s.start - BESIDE), F.least(F.lit(BESIDE + 1), s.start)),
+             r"^\p{L}+").alias("left"),
+        near(F.substring("text", s.end + 1, F.lit(BESIDE + 1)), r"\p{L}+$").alias("right"))).alias("sides"))
+    uses = sides.select(F.sort_array(F.flatten(F.transform("sides", words_near))).alias("uses"))
+
+    def counted(use: Column, i: Column) -> Column:
+        before = F.get("uses", i - 1)
+        other_place = (i == 0) | (use.place != before.place)
+        return F.struct(use.term.alias("term"), use.value.alias("value"), use.context.alias("context"),
+                        (other_place | (use.value != before.value)).cast("long").alias("n"),
+                        other_place.cast("long").alias("beside"))
+
+    return (uses.select(F.inline(F.transform("uses", counted)))
+            .groupBy("term", "value", "context").agg(F.sum("n").alias("n"), F.sum("beside").alias("beside"))
+            .groupBy("term", "value").agg(F.sum("n").alias("n"), F.sum("beside").alias("beside"),
+                                          F.count(F.lit(1)).alias("contexts")))
 
 
 def find_personal_data(docs: DataFrame, least_contexts: int = 3, disclosure: float = 0.5,
@@ -95,7 +119,7 @@ def find_personal_data(docs: DataFrame, least_contexts: int = 3, disclosure: flo
     """(doc_id, text, spans): personal data in each document, then the words that disclose it.
 
     A word discloses a value if it stands beside it in `least_contexts` different contexts, if at
-    least the share `disclosure` of all its uses in the corpus, and of those beside any value, do, and if this tells at
+    least the share `disclosure` of all its uses in the corpus do, and if this tells at
     least `least_bits` bits: the log of how much likelier the value is beside the word than
     anywhere. Spans are (kind, start, end, value) in code points. A null text counts as
     empty and has no spans; repeated rows come back as often as they occur.
@@ -103,9 +127,9 @@ def find_personal_data(docs: DataFrame, least_contexts: int = 3, disclosure: flo
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = text.withColumn("spans", personal_data(F.col("text")))
     pairs = written(words_beside_values(found.where(F.size("spans") > 0)), "words-beside-values")
-    # A word that also stands beside many other values is ruled out before the corpus is read for its uses.
-    beside = pairs.groupBy("term").agg(F.sum("n").alias("beside"))
-    candidates = written(pairs.where(F.col("contexts") >= least_contexts).join(beside, "term")
+    # A word with too many uses beside other values is ruled out before the corpus is read for all its uses.
+    beside = pairs.groupBy("term").agg(F.sum("beside").alias("beside"))
+    candidates = written(pairs.drop("beside").where(F.col("contexts") >= least_contexts).join(beside, "term")
                          .where(F.col("n") >= disclosure * F.col("beside")).drop("beside"), "disclosing-candidates")
     # The written candidates have a known size, so a short list is broadcast and a long one is not.
     uses = written(text.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("term"))

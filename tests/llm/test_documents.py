@@ -180,6 +180,19 @@ def test_words_that_disclose_an_address_are_found(spark, none):
     assert sanitise.find_personal_data(none).count() == 0
 
 
+def test_a_name_in_a_contact_block_discloses_each_value(spark):
+    # Invented people, addresses and numbers; the card number is a well-known test number.
+    rows = [(i, f"{prose(20)} Zebedee zed@example.org +44 20 7946 0958, 4111 1111 1111 1111 {prose(20)}") for i in range(6)] \
+        + [(10 + i, f"{prose(9)} person{i}@example.com {prose(9)}") for i in range(600)] + [(900, "Zebedee left")]
+    people = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in sanitise.find_personal_data(people, least_bits=5).collect()}
+    assert [(s.kind, s.start, s.end) for s in found[900].spans] == [("term", 0, 7)]
+    # A use between two equal values counts once, also at the very start or end of a text.
+    twice = spark.createDataFrame([("Zoe a@b.org Zebedee a@b.org Max",)], "text string")
+    pairs = sanitise.words_beside_values(twice.withColumn("spans", sanitise.personal_data(twice.text))).collect()
+    assert {(r.term, r.n, r.beside) for r in pairs if r.term == "Zebedee"} == {("Zebedee", 1, 1)}
+
+
 def test_licence_notices(spark, none):
     model = licences.fit([prose(12) for _ in range(200)])
     rows = [(0, f"{prose(20)}\nLicensed under the Apache License, Version 2.0.\n{prose(9)}"), (1, prose(50)), (2, None),
