@@ -115,13 +115,14 @@ def words_beside_values(found: DataFrame) -> DataFrame:
 
 
 def find_personal_data(docs: DataFrame, least_contexts: int = 3, disclosure: float = 0.5,
-                       least_bits: float = 8.0) -> DataFrame:
+                       revealed: float = 0.5) -> DataFrame:
     """(doc_id, text, spans): personal data in each document, then the words that disclose it.
 
     A word discloses a value if it stands beside it in `least_contexts` different contexts, if at
-    least the share `disclosure` of all its uses in the corpus do, and if this tells at
-    least `least_bits` bits: the log of how much likelier the value is beside the word than
-    anywhere. Spans are (kind, start, end, value) in code points. A null text counts as
+    least the share `disclosure` of all its uses in the corpus do, and if it tells at least the share
+    `revealed` of the value's own information. That information is the log of how seldom any word of the
+    corpus stands beside the value; the word tells how much likelier the value is beside it.
+    Spans are (kind, start, end, value) in code points. A null text counts as
     empty and has no spans; repeated rows come back as often as they occur.
     """
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -137,10 +138,11 @@ def find_personal_data(docs: DataFrame, least_contexts: int = 3, disclosure: flo
                    .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("uses")), "candidate-uses")
     totals = uses.groupBy("term").agg(F.sum("uses").alias("uses"))
     values = pairs.groupBy("value").agg(F.sum("n").alias("value_n"))
-    everything = pairs.agg(F.sum("n").alias("all_n"))
+    everything = text.agg(F.sum(F.size(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("all_n"))
+    own_bits = F.log2(F.col("all_n") / F.col("value_n"))
     disclosing = (candidates.join(totals, "term").join(values, "value").crossJoin(F.broadcast(everything))
-                  .where((F.col("n") >= disclosure * F.col("uses")) & (
-                      F.log2(F.col("n") / F.col("uses") * F.col("all_n") / F.col("value_n")) >= least_bits))
+                  .where((F.col("n") >= disclosure * F.col("uses"))
+                         & (own_bits + F.log2(F.col("n") / F.col("uses")) >= revealed * own_bits))
                   .select("term").distinct())
     own = written(uses.join(disclosing, "term").groupBy("doc_id").agg(F.concat(
         F.lit(r"(?<!\p{L})(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})"))

@@ -170,8 +170,7 @@ def test_words_that_disclose_an_address_are_found(spark, none):
     rows = [(i, f"{prose(5)} Zebedee wrote {prose(3)} zed@example.org {prose(6)}") for i in range(6)] \
         + [(10 + i, f"{prose(9)} person{i}@example.com {prose(9)}") for i in range(600)] + [(900, "Zebedee left"), (901, None)]
     people = spark.createDataFrame(rows, "doc_id long, text string")
-    # Among only 600 addresses, one cannot be told apart by the default number of bits.
-    found = {r.doc_id: r for r in sanitise.find_personal_data(people, least_bits=5).collect()}
+    found = {r.doc_id: r for r in sanitise.find_personal_data(people).collect()}
     assert [(s.kind, s.start, s.end) for s in found[900].spans] == [("term", 0, 7)] and found[901].spans == []
     clean = spark.createDataFrame([found[0]], "doc_id long, text string, spans array<struct<kind:string,start:int,end:int,value:string>>")
     text = clean.select(sanitise.sanitised(clean.text, clean.spans)).first()[0]
@@ -185,7 +184,7 @@ def test_a_name_in_a_contact_block_discloses_each_value(spark):
     rows = [(i, f"{prose(20)} Zebedee zed@example.org +44 20 7946 0958, 4111 1111 1111 1111 {prose(20)}") for i in range(6)] \
         + [(10 + i, f"{prose(9)} person{i}@example.com {prose(9)}") for i in range(600)] + [(900, "Zebedee left")]
     people = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: r for r in sanitise.find_personal_data(people, least_bits=5).collect()}
+    found = {r.doc_id: r for r in sanitise.find_personal_data(people).collect()}
     assert [(s.kind, s.start, s.end) for s in found[900].spans] == [("term", 0, 7)]
     # A use between two equal values counts once, also at the very start or end of a text.
     twice = spark.createDataFrame([("Zoe a@b.org Zebedee a@b.org Max",)], "text string")
@@ -193,6 +192,15 @@ def test_a_name_in_a_contact_block_discloses_each_value(spark):
     assert {(r.term, r.n, r.beside) for r in pairs if r.term == "Zebedee"} == {("Zebedee", 1, 1)}
 
 
+def test_words_disclose_frequent_values_and_those_of_small_tables(spark):
+    # Invented people and addresses; one address has a third of all mentions, then there is only one.
+    hot = [(i, f"{prose(20)} Zebedee zed@example.org {prose(20)}") for i in range(20)] + [(900, "Zebedee left")]
+    rest = [(100 + i, f"{prose(20)} person{i}@example.com {prose(20)}") for i in range(40)]
+    for rows in (hot + rest, hot):
+        found = {r.doc_id: r for r in sanitise.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert [(s.kind, s.start, s.end) for s in found[900].spans] == [("term", 0, 7)]
+
+
 def test_licence_notices(spark, none):
     model = licences.fit([prose(12) for _ in range(200)])
     rows = [(0, f"{prose(20)}\nLicensed under the Apache License, Version 2.0.\n{prose(9)}"), (1, prose(50)), (2, None),
