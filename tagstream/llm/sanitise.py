@@ -35,7 +35,7 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
 )
 TERM = "term"
-WORD = r"\p{L}{4,}"
+WORD = r"\p{L}+"
 # Characters on either side of a value in which words count as standing beside it.
 BESIDE = 80
 
@@ -153,12 +153,15 @@ def find_personal_data(docs: DataFrame, least_contexts: int = 3, disclosure: flo
 
 
 def sanitised(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first counts."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
+    """The text with each span replaced by its kind in brackets; overlapping spans are replaced as one, named by the first."""
+    # Of spans with the same start the longest comes first: an address before a name within it.
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+        s.start.alias("start"), (-s.end).alias("before"), s.end.alias("end"), s.kind.alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(done: Column, s: Column) -> Column:
         kept = F.concat(done.out, F.substring(text, done.at + 1, s.start - done.at), F.lit("["), s.kind, F.lit("]"))
-        return F.when(s.start >= done.at, F.struct(s.end.alias("at"), kept.alias("out"))).otherwise(done)
+        return F.when(s.start >= done.at, F.struct(s.end.alias("at"), kept.alias("out"))).otherwise(
+            F.struct(F.greatest(done.at, s.end).alias("at"), done.out.alias("out")))
 
     return F.aggregate(ordered, start, step, lambda done: F.concat(done.out, F.substring(text, done.at + 1, F.length(text))))

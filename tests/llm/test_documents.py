@@ -201,6 +201,18 @@ def test_words_disclose_frequent_values_and_those_of_small_tables(spark):
         assert [(s.kind, s.start, s.end) for s in found[900].spans] == [("term", 0, 7)]
 
 
+def test_short_names_disclose_an_address(spark):
+    # Invented people and addresses.
+    names = [("Kim", "kim@example.org"), ("王伟", "wang@example.org"), ("X", "x@example.org")]
+    rows = [(10 * k + i, f"{prose(20)} {name} {address} {prose(20)}") for k, (name, address) in enumerate(names) for i in range(6)] \
+        + [(100 + i, f"{prose(20)} person{i}@example.com {prose(20)}") for i in range(60)] + [(900, "Kim, 王伟, X"), (901, "Kim@example.org")]
+    found = sanitise.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.doc_id: r for r in found.select("doc_id", "spans", sanitise.sanitised(found.text, found.spans).alias("clean")).collect()}
+    assert [(s.kind, s.value) for s in texts[900].spans] == [("term", "Kim"), ("term", "王伟"), ("term", "X")]
+    # The name is also the start of the address, which goes as a whole.
+    assert "[term] [email]" in texts[0].clean and texts[901].clean == "[email]"
+
+
 def test_licence_notices(spark, none):
     model = licences.fit([prose(12) for _ in range(200)])
     rows = [(0, f"{prose(20)}\nLicensed under the Apache License, Version 2.0.\n{prose(9)}"), (1, prose(50)), (2, None),
