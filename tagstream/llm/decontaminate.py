@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tagstream.llm.tables import written
+
 # Words are runs of digits, letters a-z (after lower-casing A-Z) and everything beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -101,11 +103,15 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def n_blocks(benchmark: DataFrame) -> int:
+    total = benchmark.where("item_id is not null").agg(F.sum(F.length("text"))).first()[0] or 0
+    return total // BLOCK_CHARS + 1
+
+
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str | None]]]:
     """The items in blocks of bounded text size, read one block at a time."""
     rows = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
-    total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = total // BLOCK_CHARS + 1
+    n = n_blocks(benchmark)
     for block in range(n):
         own = rows if n == 1 else rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == block)
         yield [(r.item_id, r.text) for r in own.collect()]
@@ -161,28 +167,47 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, sh
     """docs without contaminated documents; shorter benchmark passages are cut from the others.
 
     All columns stay; a null text stays null. Only `text` changes, and only in documents
-    with a benchmark passage. For a benchmark of several blocks, each block is removed
-    in turn.
+    with a benchmark passage. For a benchmark of several blocks, the passages of all
+    blocks are found first; then each document is judged and cut once.
     """
     schema, at_text = docs.schema, docs.columns.index("text")
-    for items in benchmark_blocks(benchmark):
-        def clean(batches, items=items):
+
+    def cleaned(part: pa.RecordBatch, found: Iterable[tuple[int, list[tuple[int, int]]]]) -> pa.RecordBatch:
+        texts, keep = part.column(at_text).to_pylist(), []
+        for i, (n, spans) in enumerate(found):
+            n_hit = sum(b - a for a, b in spans)
+            keep.append(not is_contaminated(n_hit, n, share) if n_hit else True)
+            if n_hit and keep[-1]:
+                texts[i] = without_words(texts[i], spans)
+        columns = part.columns[:len(schema)]
+        columns[at_text] = pa.array(texts, part.column(at_text).type)
+        return pa.RecordBatch.from_arrays(columns, part.schema.names[:len(schema)]).filter(pa.array(keep, pa.bool_()))
+
+    if n_blocks(benchmark) == 1:
+        items = next(benchmark_blocks(benchmark))
+
+        def clean(batches):
             windows = WindowSet(items, window)
             for batch in batches:
                 for at in range(0, batch.num_rows, 500):
                     part = batch.slice(at, 500)
-                    texts, keep = part.column(at_text).to_pylist(), []
-                    for i, (n, spans, _) in enumerate(windows.scan(texts)):
-                        n_hit = sum(b - a for a, b in spans)
-                        keep.append(not is_contaminated(n_hit, n, share) if n_hit else True)
-                        if n_hit and keep[-1]:
-                            texts[i] = without_words(texts[i], spans)
-                    columns = part.columns
-                    columns[at_text] = pa.array(texts, part.column(at_text).type)
-                    yield pa.RecordBatch.from_arrays(columns, part.schema.names).filter(pa.array(keep))
-
-        docs = docs.mapInArrow(clean, schema)
-    return docs
+                    yield cleaned(part, ((n, spans) for n, spans, _ in windows.scan(part.column(at_text).to_pylist())))
+
+        return docs.mapInArrow(clean, schema)
+
+    # Repeated ids may have different texts, so a row is found again by both.
+    row = F.xxhash64("doc_id", "text")
+    overlap = benchmark_overlap(docs.select(row.alias("doc_id"), "text"), benchmark, window).where(F.size("spans") > 0)
+    passages = written(overlap.select(F.col("doc_id").alias("_row"), F.struct("n_words", "spans").alias("_found")),
+                       "benchmark-passages")
+
+    def cut(batches):
+        for batch in batches:
+            found = batch.column(len(schema)).to_pylist()
+            yield cleaned(batch, ((f["n_words"], [(s["start"], s["end"]) for s in f["spans"]]) if f else (0, []) for f in found))
+
+    return (docs.withColumn("_row", row).join(passages, "_row", "left").select(*docs.columns, "_found")
+            .mapInArrow(cut, schema))
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -67,6 +67,21 @@ def test_benchmark_words_equal_brute_force(spark, docs, none):
     assert decontaminate.benchmark_overlap(docs, benchmark.limit(0)).where("size(spans) > 0").count() == 0
 
 
+def test_benchmark_blocks_are_judged_and_cut_together(spark, docs, monkeypatch):
+    passages = [prose(15) for _ in range(4)]
+    long = prose(30)
+    items = spark.createDataFrame([(i, p) for i, p in enumerate([*passages, " ".join(long.split()[:20]), " ".join(long.split()[8:])])],
+                                  "item_id long, text string")
+    # Each passage has 2 % of the first text; those of the second overlap. Ids repeat with other texts.
+    texts = [" ".join(f"{prose(170)} {p}" for p in passages), f"{prose(900)} {long} {prose(900)}"]
+    every = docs.unionByName(spark.createDataFrame([(i, t, None, "s", 1) for i, t in enumerate(texts * 2)], docs.schema))
+    whole = sorted(map(str, decontaminate.remove_benchmark(every, items).collect()))
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 150)
+    assert decontaminate.n_blocks(items) > 2
+    assert sorted(map(str, decontaminate.remove_benchmark(every, items).collect())) == whole
+    assert len(whole) == docs.count() + 2 and not any(long.split(" ", 1)[1][-60:] in t for t in whole)
+
+
 def test_packing_is_gapless_and_tight(docs, none):
     rows = packing.pack_documents(docs, tokenizer(), 256, keep_ids=True).toPandas()
     assert set(rows.doc_id) == set(range(len(TEXTS)))
