@@ -1,8 +1,8 @@
-"""Fingerprints of documents by consistent weighted sampling, in built-in functions only.
+"""Fingerprints of documents by weighted minwise sampling, in built-in functions only.
 
-Each distinct word weighs as often as it occurs. Gamma-distributed draws that depend on
-the word alone pick one word, at one level of its weight, in each of many bins; two
-documents pick the same in a bin with the probability of their generalised Jaccard
+Each distinct word weighs as often as it occurs: its n occurrences are n numbered pieces.
+Every piece falls into one of many bins by its hash, and the least piece of each bin is
+picked. Two documents pick the same in a bin with the probability of their generalised Jaccard
 similarity, the sum of the smaller weights over the sum of the larger.
 """
 
@@ -13,30 +13,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 BINS = 128
 
 
-def uniform(code: Column, part: int) -> Column:
-    """One of three independent numbers between 0 and 1 held by a 64-bit code."""
-    return (F.shiftrightunsigned(code, 21 * part).bitwiseAND((1 << 21) - 1) + 0.5) / float(1 << 21)
-
-
-def draw(word: Column, weight: Column) -> Column:
-    """The bin of a word, its rank there and the picked level, as one sortable number.
-
-    Consistent sampling: r and c follow Gamma(2, 1), b is uniform; the level is
-    t = floor(ln(weight) / r + b) and the least ln(c) - r (t - b + 1) wins.
-    """
-    first, second = F.xxhash64(word, F.lit(1)), F.xxhash64(word, F.lit(2))
-    r = -F.log(uniform(first, 0) * uniform(first, 1))
-    c = -F.log(uniform(second, 0) * uniform(second, 1))
-    b = uniform(first, 2)
-    # r, c and b are used several times; a one-element array holds them.
-    rank_and_level = F.transform(F.array(F.struct(r.alias("r"), c.alias("c"), b.alias("b"))), lambda d: F.transform(
-        F.array(F.floor(F.log(weight) / d.r + d.b)),
-        lambda t: F.struct((F.log(d.c) - d.r * (t - d.b + 1)).alias("rank"), t.alias("t"))))[0][0]
-    # Ranks above -1000 and below 4 fit 31 bits in steps of a two-millionth.
-    packed = F.transform(F.array(rank_and_level), lambda x: F.shiftleft(F.pmod(word, F.lit(BINS)), 55)
-                         + F.shiftleft(F.greatest(F.lit(0), ((x.rank + 1000) * 2_000_000).cast("long")), 24)
-                         + F.xxhash64(word, x.t).bitwiseAND((1 << 24) - 1))
-    return packed[0]
+def pieces(word: Column, weight: Column) -> Column:
+    """The pieces of a word, numbered from 1 to its weight: the bin in 7 bits, then the rank there in 55."""
+    return F.transform(F.sequence(F.lit(1), weight), lambda i: F.shiftrightunsigned(F.xxhash64(word, i), 2))
 
 
 def with_fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
@@ -50,8 +29,8 @@ def with_fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
     return (df.withColumn(codes, F.sort_array(F.transform(words, lambda w: F.xxhash64(w))))
             .withColumn(starts, F.filter(F.transform(codes, lambda w, i: F.when(
                 (i == 0) | (w != F.get(codes, i - 1)), i)), lambda i: i.isNotNull()))
-            .withColumn(picks, F.sort_array(F.transform(starts, lambda at, i: draw(
-                F.get(codes, at), F.coalesce(F.get(starts, i + 1), F.size(codes)) - at))))
+            .withColumn(picks, F.sort_array(F.flatten(F.transform(starts, lambda at, i: pieces(
+                F.get(codes, at), F.coalesce(F.get(starts, i + 1), F.size(codes)) - at)))))
             .withColumn(into, F.transform(F.filter(picks, lambda p, i: (i == 0) | (
                 F.shiftright(p, 55) != F.shiftright(F.get(picks, i - 1), 55))),
                 lambda p: F.shiftleft(F.shiftright(p, 55), 24) + p.bitwiseAND((1 << 24) - 1)))

@@ -180,6 +180,15 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     assert abs(np.mean(got[:30]) - np.mean(true)) < 0.05 and got[30:] == [1.0, 1.0, 0.0]
 
 
+def test_fingerprints_weigh_a_dominant_word(spark):
+    # One word shared 1,000 or 100 times; the others differ.
+    for times, true in ((1000, 1000 / 1400), (100, 100 / 500)):
+        pairs = [(*(" ".join([f"hot{i}"] * times + [f"{side}{i}x{k}" for k in range(200)]) for side in "ab"),) for i in range(30)]
+        df = spark.createDataFrame(pairs, "a string, b string")
+        df = fingerprints.with_fingerprint(fingerprints.with_fingerprint(df, "a", "fa"), "b", "fb")
+        assert abs(np.mean([r[0] for r in df.select(fingerprints.likeness(df.fa, df.fb)).collect()]) - true) < 0.04
+
+
 def test_words_that_disclose_an_address_are_found(spark, none):
     # Invented people and addresses.
     rows = [(i, f"{prose(5)} Zebedee wrote {prose(3)} zed@example.org {prose(6)}") for i in range(6)] \
