@@ -1,8 +1,9 @@
 """Find licence notices in documents and name their licence family.
 
-A sparse logistic regression over words and word pairs reads every line. It has a class for text that
-is no known licence, its probabilities are calibrated on held-out lines, and a
-prediction counts only when the line also resembles a template of that family.
+A sparse logistic regression over words and word pairs reads every line, alone and with the lines of
+its paragraph into which a notice can run on. It has a class for text that is no known licence, its
+probabilities are calibrated on held-out lines, and a prediction counts only when the
+lines also hold most of a template of that family.
 """
 
 from __future__ import annotations
@@ -141,11 +142,21 @@ class Likeness:
 
     def __init__(self):
         self.pairs = {f: [pairs_of(tokens(t)) for t in own] for f, own in templates().items()}
+        self.longest = max(len(t) for own in self.pairs.values() for t in own)
 
     def of(self, words: list[str], family: str) -> float:
-        """Largest share of shared word pairs, of both together, over the family's templates."""
+        """Largest share of a template's word pairs that the words hold, over the family's templates."""
         own = pairs_of(words)
-        return max(len(own & t) / len(own | t) for t in self.pairs[family])
+        return max(len(own & t) / len(t) for t in self.pairs[family])
+
+
+def run_end(lines: list[tuple[int, list[str]]], first: int, longest: int) -> int:
+    """Where a notice that begins in line `first` ends at the latest: after `longest` more words or at a blank line."""
+    end, more = first + 1, 0
+    while end < len(lines) and more < longest and lines[end][0] == lines[end - 1][0] + 1:
+        more += len(lines[end][1])
+        end += 1
+    return end
 
 
 def fit_on_sample(docs: DataFrame, n_docs: int = 400) -> LicenceModel:
@@ -158,10 +169,10 @@ def fit_on_sample(docs: DataFrame, n_docs: int = 400) -> LicenceModel:
 
 def find_licences(docs: DataFrame, model: LicenceModel, least_probability: float = 0.5,
                   least_likeness: float = 0.5) -> DataFrame:
-    """(doc_id, n_lines, notices): the lines of each document that are licence notices.
+    """(doc_id, n_lines, notices): the licence notices of each document by their first lines.
 
     A notice is (line, family, probability, likeness, confirmed); lines count from 0. A notice is
-    confirmed if it resembles a template of its family. A null or empty text has no
+    confirmed if it holds enough of a template of its family; it can run over several lines of a paragraph. A null or empty text has no
     lines with words and no notices; repeated rows come back as often as they occur.
     """
     notice = [("line", "int", pa.int32()), ("family", "string", pa.string()), ("probability", "double", pa.float64()),
@@ -170,23 +181,39 @@ def find_licences(docs: DataFrame, model: LicenceModel, least_probability: float
     unknown = model.families.index(UNKNOWN)
 
     def notices(texts: list[str | None], likeness: Likeness) -> Iterator[tuple[int, list[dict]]]:
-        lines, where, sizes = [], [], []
-        for doc, text in enumerate(texts):
-            own = [(i, w) for i, line in enumerate((text or "").split("\n")) if (w := tokens(line))]
-            sizes.append(len(own))
-            lines += [w for _, w in own]
-            where += [(doc, i) for i, _ in own]
-        found: dict[int, list[dict]] = {}
-        if lines:
-            odds = model.probabilities(lines)
+        split = [[(i, w) for i, line in enumerate((text or "").split("\n")) if (w := tokens(line))] for text in texts]
+        places = [(doc, i, end) for doc, own in enumerate(split) for i in range(len(own))
+                  for end in sorted({i + 1, run_end(own, i, likeness.longest)})]
+
+        def words(doc: int, first: int, end: int) -> list[str]:
+            return split[doc][first][1] if end == first + 1 else [w for _, own in split[doc][first:end] for w in own]
+
+        found: dict[int, list[tuple]] = {}
+        if places:
+            odds = model.probabilities([words(*place) for place in places])
             best = odds.argmax(axis=1)
             for at in np.flatnonzero((best != unknown) & (odds.max(axis=1) >= least_probability)).tolist():
-                (doc, line), family = where[at], model.families[best[at]]
-                like = likeness.of(lines[at], family)
-                found.setdefault(doc, []).append({
-                    "line": line, "family": family, "probability": float(odds[at, best[at]]), "likeness": like,
-                    "confirmed": like >= least_likeness})
-        return ((n, found.get(doc, [])) for doc, n in enumerate(sizes))
+                (doc, first, end), family = places[at], model.families[best[at]]
+                like = likeness.of(words(doc, first, end), family)
+                if end > first + 1:
+                    if like < least_likeness:
+                        continue
+                    # Lines at either end that add nothing are not part of the notice.
+                    while end > first + 1 and likeness.of(words(doc, first, end - 1), family) >= like:
+                        end -= 1
+                    while end > first + 1 and likeness.of(words(doc, first + 1, end), family) >= like:
+                        first += 1
+                found.setdefault(doc, []).append((-like, end - first, first, end, family, float(odds[at, best[at]])))
+        for doc, own in enumerate(split):
+            kept: list[tuple] = []
+            # The closest match counts; others within its lines, or of its family and overlapping, are parts of it.
+            for notice in sorted(found.get(doc, [])):
+                _, _, first, end, family, _ = notice
+                if not any(a <= first and end <= b or f == family and a < end and first < b for _, _, a, b, f, _ in kept):
+                    kept.append(notice)
+            yield len(own), [{"line": own[first][0], "family": family, "probability": p, "likeness": -like,
+                              "confirmed": -like >= least_likeness}
+                             for like, _, first, _, family, p in sorted(kept, key=lambda k: k[2])]
 
     def scan(batches):
         likeness = Likeness()

@@ -6,6 +6,7 @@ import gzip
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -247,6 +248,22 @@ def test_licence_notices(spark, none):
     assert licences.find_licences(none, model).count() == 0
 
 
+def test_licence_paragraphs_and_wrapped_notices(spark):
+    model = licences.fit([prose(12) for _ in range(200)])
+    apache = ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+              "with the License. You may obtain a copy of the License at")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+           "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software")
+    wrapped = f"{prose(20)}\nThis work is licensed under the GNU Lesser\nGeneral Public License, version 3.\n{prose(20)}"
+    texts = [apache, textwrap.fill(apache, 60), mit, textwrap.fill(mit, 60), wrapped,
+             f"{prose(9)}\n\nMIT License\nApache License 2.0\n{prose(9)}", "\n".join(prose(12) for _ in range(300))]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert {r.doc_id: [(n.line, n.family) for n in r.notices if n.confirmed] for r in found} == {
+        0: [(0, "apache")], 1: [(0, "apache")], 2: [(0, "mit")], 3: [(0, "mit")], 4: [(1, "lgpl")],
+        5: [(2, "mit"), (3, "apache")], 6: []}
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = "<title>A &amp; B</title><script>no</script><p>One<b>two</b></p><a href='/x'>link</a><!-- gone -->"
     schema = "record_id string, target_uri string, date string, http_headers string, body string"
