@@ -31,8 +31,7 @@ def most_active_users(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def latest_tweets(posts: DataFrame, k: int = 10) -> DataFrame:
     """The k posts with the greatest receive time, ties by key; a partial top-k, no global sort."""
-    return (posts.select("tweet_key", "text", "user_name", "received_at")
-            .orderBy(F.col("received_at").desc(), F.col("tweet_key").asc()).limit(k))
+    return posts.orderBy(F.col("received_at").desc(), F.col("tweet_key").asc()).limit(k)
 
 
 def count_tweets_users(posts: DataFrame) -> DataFrame:

@@ -61,27 +61,33 @@ def sample_statuses(feed: DataFrame, fraction: float = 0.1) -> DataFrame:
             .select("id", "received_at"))
 
 
-def keyword_candidates(feed: DataFrame, phrases: DataFrame) -> DataFrame:
-    """(id, tokens, phrase_id, words) where a status holds the rarest word of an active phrase.
+def phrase_words_in_texts(feed: DataFrame, words: DataFrame) -> DataFrame:
+    """(id, found): the given words (column token) that each status text holds, for texts that hold any.
 
-    A word that many phrases share would pair each of its statuses with all of them;
-    the word that fewest statuses use keeps the join small. The phrase side is the
-    small one, and Spark broadcasts it when its measured size allows.
+    Words of no phrase end here, so later steps see narrow rows whatever the texts' lengths.
     """
-    texts = statuses(feed).select("id", F.array_distinct(letter_digit_tokens(F.col("text"))).alias("tokens"))
-    by_word = (phrases.where(F.col("active")).select("phrase_id", phrase_words(F.col("phrase")).alias("words"))
-               .distinct().withColumn("token", F.explode("words")))
-    uses = (texts.select(F.explode("tokens").alias("token")).join(by_word.select("token").distinct(), "token", "left_semi")
-            .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
-    rarest = (by_word.join(uses, "token", "left").groupBy("phrase_id", "words")
-              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "token"))["token"].alias("token")))
-    return texts.withColumn("token", F.explode("tokens")).join(rarest, "token").drop("token")
+    rows = statuses(feed).select("id", F.monotonically_increasing_id().alias("row"), "text")
+    # The outer form keeps Catalyst from splitting every text a second time to drop those without words.
+    tokens = rows.select("id", "row", F.explode_outer(F.array_distinct(letter_digit_tokens(F.col("text")))).alias("token"))
+    return (tokens.join(words, "token", "left_semi").groupBy("row", "id")
+            .agg(F.collect_list("token").alias("found")).select("id", "found"))
 
 
 def filter_keywords(feed: DataFrame, phrases: DataFrame) -> DataFrame:
-    """(id, phrase_id) for every active phrase all of whose words occur in one text of the status."""
-    missing = F.array_except("words", "tokens")
-    return keyword_candidates(feed, phrases).where(F.size(missing) == 0).select("id", "phrase_id").distinct()
+    """(id, phrase_id) for every active phrase all of whose words occur in one text of the status.
+
+    A text is paired with a phrase through the phrase's rarest word alone, so a word common to
+    many phrases pairs few. The phrase side is the small one, and Spark broadcasts it when its
+    measured size allows.
+    """
+    wanted = (phrases.where(F.col("active")).select("phrase_id", phrase_words(F.col("phrase")).alias("words"))
+              .withColumn("token", F.explode("words")))
+    texts = phrase_words_in_texts(feed, wanted.select("token"))
+    uses = texts.select(F.explode("found").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    rarest = (wanted.join(uses, "token", "left").groupBy("phrase_id", "words")
+              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "token"))["token"].alias("token")))
+    pairs = texts.withColumn("token", F.explode("found")).join(rarest, "token")
+    return pairs.where(F.size(F.array_except("words", "found")) == 0).select("id", "phrase_id").distinct()
 
 
 def first_value(column: Column, name: str, order: str = "received_at") -> Column:

@@ -22,7 +22,8 @@ PREFIXES = {
         "current_posts", "current_tags", "hashtag_cooccurrence", "tag_association_rules", "hashtag_bursts",
         "hashtag_keywords")},
     **{name: DECODED for name in (
-        "ingest_posts", "ingest_hashtags", "quarantine_records", "late_arrivals", "live_latest_tweets")},
+        "ingest_posts", "ingest_hashtags", "quarantine_records", "late_arrivals", "live_latest_tweets",
+        "live_top_topics_windowed")},
     **{name: EARLIEST for name in (
         "running_tag_counts", "live_top_topics", "live_hourly_tag_counts", "live_tweets_by_date",
         "live_tweets_users")},

@@ -13,6 +13,8 @@ from tagstream.operators import audit, charts, feed as feed_ops, forecast, geo,
 from tagstream.sources import store
 from tagstream.sources.tables import read_table
 
+SHOWN = ["tweet_key", "text", "user_name", "received_at"]
+
 
 def _feed(spark, folder):
     return read_table(spark, folder, "feed")
@@ -59,7 +61,9 @@ def most_active_users(spark, folder):
 
 def latest_tweets(spark, folder):
     """The ten most recently received current posts."""
-    return charts.latest_tweets(_posts(spark, folder, "text", "user_name", "received_at"))
+    newest = charts.latest_tweets(_posts(spark, folder, "received_at"))
+    stored = read_table(spark, folder, "stored_posts")
+    return charts.latest_tweets(store.with_payload(newest, stored, ["text", "user_name"])).select(*SHOWN)
 
 
 def count_tweets_users(spark, folder):
@@ -117,7 +121,9 @@ def table_counts(spark, folder):
 
 def preview_rows(spark, folder):
     """The first ten current posts in row-key order."""
-    return store.preview_rows(_posts(spark, folder, "text", "user_name", "received_at"))
+    first = store.preview_rows(_posts(spark, folder, "received_at"))
+    stored = read_table(spark, folder, "stored_posts")
+    return store.preview_rows(store.with_payload(first, stored, ["text", "user_name"])).select(*SHOWN)
 
 
 def export_column_families(spark, folder):

@@ -54,6 +54,16 @@ def current_posts(posts: DataFrame, with_source: bool = False, columns: list[str
             .select("tweet_key", *[F.col(f"_cur.{c}").alias(c) for c in payload]))
 
 
+def with_payload(chosen: DataFrame, posts: DataFrame, columns: list[str]) -> DataFrame:
+    """A few chosen versions, (tweet_key, batch_id, ...), with further columns of theirs.
+
+    Rankings choose among narrow rows and fetch wide columns afterwards: the few
+    chosen keys go to the table, not the table's texts through a shuffle.
+    """
+    wide = posts.join(chosen.select("tweet_key", "batch_id"), ["tweet_key", "batch_id"], "left_semi")
+    return chosen.join(wide.select("tweet_key", *columns).dropDuplicates(["tweet_key"]), "tweet_key")
+
+
 def current_tags(tags: DataFrame, posts: DataFrame | None = None, versions: DataFrame | None = None) -> DataFrame:
     """Tag rows of current versions only, one per (tweet_key, pos).
 
@@ -193,13 +203,12 @@ def table_counts(current_posts_df: DataFrame, current_tags_df: DataFrame) -> Dat
     return posts.unionByName(tags)
 
 
-def preview_rows(table: DataFrame, n: int = 10, key_columns=("tweet_key",),
-                 columns=("tweet_key", "text", "user_name", "received_at")) -> DataFrame:
+def preview_rows(table: DataFrame, n: int = 10, key_columns=("tweet_key",)) -> DataFrame:
     """The first n rows in row-key order (UTF-8 byte order, as Spark compares strings).
 
-    For the hashtag table pass key_columns=("tweet_key", "pos") and its columns.
+    For the hashtag table pass key_columns=("tweet_key", "pos").
     """
-    return table.select(*columns).orderBy(*key_columns).limit(n)
+    return table.orderBy(*key_columns).limit(n)
 
 
 # Wide-column layout of a post: family, qualifier and the column that fills it.

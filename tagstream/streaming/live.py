@@ -1,150 +1,168 @@
 """The live chart datasets, kept current by one streaming query over the post topics.
 
-The query decodes valid post records, tracks each key's earliest and latest
-version in the state store (:mod:`tagstream.streaming.changelog`) and, in
-``foreachBatch``, folds the signed changes into small result tables. Every
-result is published as a new snapshot per micro-batch under
-``<root>/<dataset>/batch=<id>``, computed from the snapshot of the previous
-batch, so a replayed batch rewrites its own snapshot with the same content.
-The snapshots are as large as the results (tags, days, names), never as the
-stream.
+The query decodes valid post records and keeps each key's earliest and latest version
+(:mod:`tagstream.streaming.versions`). In ``foreachBatch``, what changed is counted once for all charts
+and added to their running totals (:mod:`tagstream.streaming.totals`); posts are appended to the
+folder of their hour. Last, one table per micro-batch publishes all small charts
+together, so a dashboard never mixes two batches. The large ones are read from the totals of the
+same batch. No step rewrites what a batch did not change, apart from the merging of totals.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import (BinaryType, DateType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tagstream.operators.ingest import POST_TOPICS, valid_posts
 from tagstream.sources.topics import TopicSource
-from tagstream.streaming.changelog import track_versions
 from tagstream.streaming.progress import shuffle_partitions
-
-
-def _schema(*fields) -> StructType:
-    return StructType([StructField(n, t) for n, t in fields])
-
-
-SNAPSHOT_SCHEMAS = {
-    "running_tag_counts": _schema(("hashtag", StringType()), ("total", LongType())),
-    "live_top_topics": _schema(("hashtag", StringType()), ("total", LongType())),
-    "live_tweets_by_date": _schema(("window_start", TimestampType()), ("window_end", TimestampType()),
-                                   ("n_tweets", LongType())),
-    "live_hourly_tag_counts": _schema(("window_start", TimestampType()), ("hashtag", StringType()),
-                                      ("n", LongType())),
-    "author_counts": _schema(("user_name", StringType()), ("n_posts", LongType())),
-    "post_count": _schema(("n_tweets", LongType()),),
-    "live_tweets_users": _schema(("n_tweets", LongType()), ("n_users", LongType())),
-    "latest_candidates": _schema(("tweet_key", StringType()), ("text", StringType()),
-                                 ("user_name", StringType()), ("received_at", TimestampType()),
-                                 ("complete_from", TimestampType())),
-    "latest_changes": _schema(("tweet_key", StringType()), ("text", StringType()),
-                              ("user_name", StringType()), ("received_at", TimestampType())),
-    "live_latest_tweets": _schema(("tweet_key", StringType()), ("text", StringType()),
-                                  ("user_name", StringType()), ("received_at", TimestampType())),
-    "daily_author_sketches": _schema(("received_date", DateType()), ("n_tweets", LongType()),
-                                     ("sketch", BinaryType())),
-    "live_users_approx": _schema(("received_date", DateType()), ("n_tweets", LongType()),
-                                 ("est_users", LongType())),
-}
-
-# Which snapshots each published dataset needs.
-NEEDS = {
-    "running_tag_counts": ("running_tag_counts",),
-    "live_top_topics": ("running_tag_counts", "live_top_topics"),
-    "live_tweets_by_date": ("live_tweets_by_date",),
-    "live_hourly_tag_counts": ("live_hourly_tag_counts",),
-    "live_tweets_users": ("author_counts", "post_count", "live_tweets_users"),
-    "live_latest_tweets": ("latest_candidates", "live_latest_tweets"),
-    "live_users_approx": ("daily_author_sketches", "live_users_approx"),
+from tagstream.streaming.totals import SCHEMA as TOTALS_SCHEMA, Totals, last_true, written
+from tagstream.streaming.versions import FirstRecords, LatestRecords, hour_number, track_versions
+
+# Running totals that each dataset is made of.
+CHARTS = {
+    "running_tag_counts": {"tag"},
+    "live_top_topics": {"tag"},
+    "live_tweets_by_date": {"day"},
+    "live_hourly_tag_counts": {"hour_tag"},
+    "live_tweets_users": {"posts", "author", "authors"},
+    "live_latest_tweets": {"hour"},
+    "live_users_approx": {"day", "day_register"},
+    "live_top_topics_windowed": {"hour"},
 }
-# Snapshots computed from another snapshot of the same batch.
-DERIVED = ("live_top_topics", "live_tweets_users", "live_latest_tweets", "live_users_approx")
-# Snapshots in the order they are built; later ones read earlier ones of the same batch.
-ORDER = ("running_tag_counts", "live_top_topics", "live_tweets_by_date", "live_hourly_tag_counts",
-         "author_counts", "post_count", "live_tweets_users", "latest_candidates", "live_latest_tweets",
-         "daily_author_sketches", "live_users_approx")
+# Datasets too large to be published whole with every batch.
+LARGE = ("running_tag_counts", "live_hourly_tag_counts", "live_top_topics_windowed")
 DASHBOARD = ("live_top_topics", "live_tweets_by_date", "live_tweets_users", "live_latest_tweets")
-SKETCH_LG_K = 14  # HyperLogLog sketches of 2^14 buckets: about 0.8% standard error
+BOARD_SCHEMA = ("dataset string, at timestamp, name string, n long, n_users long, tweet_key string, text string")
+WINDOW_SCHEMA = "start int, batch long, rank int, hashtag string, n long"
+WINDOW_HOURS = 6
+POSTED = "tweet_key string, text string, user_name string, received_at timestamp"
+# Registers of the distinct counts: 2^14 give a standard error of 0.8 %.
+REGISTER_BITS = 14
+
+
+def register(name: Column) -> Column:
+    """register:rank of a name for a distinct count: the first bits of its hash choose the register, the number
+    of leading zeros in the others is its rank."""
+    code, rest = F.xxhash64(name), 64 - REGISTER_BITS
+    rank = rest + 1 - F.length(F.bin(F.shiftrightunsigned(code, REGISTER_BITS)))
+    return F.concat_ws(":", code.bitwiseAND(2**REGISTER_BITS - 1), rank)
+
+
+def estimated_names(registers: DataFrame) -> DataFrame:
+    """(at, n_users): distinct names by the LogLog-Beta estimator, from totals of register:rank.
+
+    As every rank keeps its count, a name that is taken back leaves its register as if it had never been there.
+    """
+    place, size = F.split("name", ":"), 2**REGISTER_BITS
+    ranks = registers.groupBy("at", place[0].alias("register")).agg(F.max(place[1].cast("int")).alias("rank"))
+    sums = ranks.groupBy("at").agg((size - F.count(F.lit(1))).alias("empty"), F.sum(F.pow(F.lit(2.0), -F.col("rank"))).alias("s"))
+    # Coefficients of the estimator for 2^14 registers.
+    beta = [0.070471823, 0.17393686, 0.16339839, -0.09237745, 0.03738027, -0.005384159, 0.00042419]
+    log = F.log(F.col("empty") + 1.0)
+    correction = reduce(lambda a, b: a + b, [F.lit(b) * F.pow(log, F.lit(i + 1)) for i, b in enumerate(beta)],
+                        F.lit(-0.370393911) * F.col("empty"))
+    alpha = 0.7213 / (1 + 1.079 / size)
+    estimate = alpha * size * (size - F.col("empty")) / (correction + F.col("empty") + F.col("s"))
+    return sums.select("at", F.round(estimate).cast("long").alias("n_users"))
+
+
+def counts(signed: DataFrame, charts: set[str]) -> DataFrame:
+    """(chart, at, name, n): what signed post records change in the charts."""
+    def entry(chart: str, at: Column = F.lit(None), name: Column = F.lit(None)) -> Column:
+        return F.struct(F.lit(chart).alias("chart"), at.cast("timestamp").alias("at"), name.cast("string").alias("name"))
+
+    tags = F.filter("hashtags", lambda t: ~t.isin("", "null"))
+    day, hour = F.date_trunc("day", "received_at"), F.date_trunc("hour", "received_at")
+    author = F.col("user_name")
+    entries = {
+        "tag": F.transform(tags, lambda t: entry("tag", name=t)),
+        "hour_tag": F.transform(tags, lambda t: entry("hour_tag", hour, t)),
+        "day": F.array(entry("day", day)),
+        "posts": F.array(entry("posts")),
+        "author": F.when(author.isNotNull(), F.array(entry("author", name=author))),
+        "day_register": F.when(author.isNotNull(), F.array(entry("day_register", day, register(author)))),
+    }
+    rows = F.concat(*[F.coalesce(e, F.array().cast("array<struct<chart:string,at:timestamp,name:string>>"))
+                      for chart, e in entries.items() if chart in charts])
+    return (signed.select("sign", F.inline(rows)).groupBy("chart", "at", "name")
+            .agg(F.sum("sign").alias("n")).where("n != 0"))
 
 
 class LiveCharts:
-    """Runs the live pipeline and reads its published snapshots."""
+    """Runs the live pipeline and reads what it has published."""
 
     def __init__(self, spark: SparkSession, source: TopicSource, root: str, checkpoint: str,
-                 datasets=tuple(NEEDS), topics=POST_TOPICS, latest_k: int = 10, latest_margin: int = 990,
-                 rows_per_file: int = 1_000_000, key_retention: str | None = None):
+                 datasets=tuple(CHARTS), topics=POST_TOPICS, k: int = 10):
         self.spark, self.source, self.root, self.checkpoint = spark, source, root.rstrip("/"), checkpoint
-        self.topics = topics
-        needed = {s for d in datasets for s in NEEDS[d]}
-        self.snapshots = [s for s in ORDER if s in needed]
-        self.latest_k, self.latest_margin = latest_k, latest_margin
-        self.rows_per_file = rows_per_file
-        self.key_retention = key_retention
-
-    # snapshot storage
-
-    def _path(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/{name}/batch={batch_id}"
-
-    def _empty(self, name: str) -> DataFrame:
-        return self.spark.createDataFrame([], SNAPSHOT_SCHEMAS[name])
-
-    def _read(self, name: str, batch_id: int) -> DataFrame:
-        try:
-            return self.spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet(self._path(name, batch_id))
-        except AnalysisException:
-            return None
-
-    def _previous(self, name: str, batch_id: int) -> DataFrame:
-        """The snapshot of the latest batch before batch_id, or an empty table."""
-        df = self._read(name, batch_id - 1) if batch_id > 0 else None
-        if df is not None:
-            return df
-        last = self._last_batch(name, below=batch_id)
-        return self._empty(name) if last is None else self._read(name, last)
-
-    def _last_batch(self, name: str, below: int | None = None) -> int | None:
+        self.datasets, self.topics, self.k = tuple(datasets), topics, k
+        self.charts = set().union(*[CHARTS[d] for d in self.datasets])
+        self.totals = Totals(f"{self.root}/totals")
+        self.first, self.latest = FirstRecords(f"{self.root}/first"), LatestRecords(f"{self.root}/posts")
+        self._known = -1
+
+    # reading
+
+    def newest_batch(self) -> int:
+        """The last batch that has been published, -1 before the first."""
+        self._known = last_true(lambda i: written(self.spark, self._board(i), BOARD_SCHEMA), self._known)
+        return self._known
+
+    def _board(self, batch_id: int) -> str:
+        return f"{self.root}/published/batch={batch_id}"
+
+    def board(self, batch_id: int | None = None) -> DataFrame:
+        """All small charts as one batch has left them, one row per place of a chart."""
+        batch_id = self.newest_batch() if batch_id is None else batch_id
+        if batch_id < 0:
+            return self.spark.createDataFrame([], BOARD_SCHEMA)
+        return self.spark.read.schema(BOARD_SCHEMA).parquet(self._board(batch_id))
+
+    def result(self, dataset: str, batch_id: int | None = None) -> DataFrame:
+        """A dataset as the newest batch, or a given one, has left it."""
+        batch_id = self.newest_batch() if batch_id is None else batch_id
+        if dataset == "running_tag_counts":
+            return self.totals.after(self.spark, batch_id + 1, "tag").select(
+                F.col("name").alias("hashtag"), F.col("n").alias("total"))
+        if dataset == "live_hourly_tag_counts":
+            return self.totals.after(self.spark, batch_id + 1, "hour_tag").select(
+                F.col("at").alias("window_start"), F.col("name").alias("hashtag"), "n")
+        if dataset == "live_top_topics_windowed":
+            return self._windows(batch_id)
+        columns = {
+            "live_top_topics": [F.col("name").alias("hashtag"), F.col("n").alias("total")],
+            "live_tweets_by_date": [F.col("at").alias("window_start"), (F.col("at") + F.expr("INTERVAL 1 DAY"))
+                                    .alias("window_end"), F.col("n").alias("n_tweets")],
+            "live_tweets_users": [F.col("n").alias("n_tweets"), "n_users"],
+            "live_latest_tweets": ["tweet_key", "text", F.col("name").alias("user_name"), F.col("at").alias("received_at")],
+            "live_users_approx": [F.to_date("at").alias("received_date"), F.col("n").alias("n_tweets"),
+                                  F.col("n_users").alias("est_users")],
+        }
+        return self.board(batch_id).where(F.col("dataset") == dataset).select(columns[dataset])
+
+    def _windows(self, batch_id: int) -> DataFrame:
+        """The newest list of each window; one that has lost all its tags is absent."""
         try:
-            listed = StructType(SNAPSHOT_SCHEMAS[name].fields + [StructField("batch", LongType())])
-            ids = self.spark.read.schema(listed).parquet(
-                f"{self.root}/{name}").select("batch").distinct()
+            lists = self.spark.read.schema(WINDOW_SCHEMA + ", day int").parquet(f"{self.root}/windows")
         except AnalysisException:
-            return None
-        if below is not None:
-            ids = ids.where(F.col("batch") < below)
-        return ids.agg(F.max("batch")).first()[0]
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        """Write a snapshot in about one file per million rows of its predecessor.
-
-        Adaptive execution does not run inside a micro-batch, so without this
-        every snapshot would be written as one file per shuffle partition. The first
-        one, whose size is not known, is: it may hold a whole topic.
-        """
-        previous = self._read(name, batch_id - 1) if batch_id > 0 else None
-        df = df.select(*SNAPSHOT_SCHEMAS[name].fieldNames())
-        if previous is not None:
-            df = df.coalesce(max(1, -(-previous.count() // self.rows_per_file)))
-        (df.write.mode("overwrite").parquet(self._path(name, batch_id)))
-
-    def result(self, dataset: str) -> DataFrame:
-        """The latest published snapshot of a dataset."""
-        last = self._last_batch(dataset)
-        return self._empty(dataset) if last is None else self._read(dataset, last)
+            lists = self.spark.createDataFrame([], WINDOW_SCHEMA)
+        place = F.struct("rank", "hashtag", "n")
+        newest = lists.where(F.col("batch") <= batch_id).groupBy("start", "batch").agg(F.collect_set(place).alias("places"))
+        newest = newest.groupBy("start").agg(F.max_by("places", "batch").alias("places"))
+        start = F.timestamp_seconds(F.col("start").cast("long") * 3600)
+        return newest.select(start.alias("window_start"), F.timestamp_seconds((F.col("start").cast("long") + WINDOW_HOURS) * 3600)
+                             .alias("window_end"), F.inline("places")).where("rank IS NOT NULL")
 
     # the query
 
     def start(self, trigger: dict | None = None, query_name: str | None = None, partitions: int | None = None):
         """Start the pipeline. `partitions` sets the state store partitions on a new
         checkpoint and the shuffle partitions of each micro-batch."""
-        changes = track_versions(valid_posts(self.source.read_stream(self.spark, self.topics)), self.key_retention)
-        writer = (changes.writeStream.foreachBatch(self._publish)
+        versions = track_versions(valid_posts(self.source.read_stream(self.spark, self.topics)))
+        writer = (versions.writeStream.outputMode("update").foreachBatch(self._publish)
                   .option("checkpointLocation", self.checkpoint)
                   .trigger(**(trigger or {"processingTime": "10 seconds"})))
         if query_name:
@@ -152,115 +170,110 @@ class LiveCharts:
         with shuffle_partitions(self.spark, partitions):
             return writer.start()
 
-    def _publish(self, changes: DataFrame, batch_id: int) -> None:
-        # Read snapshots through the micro-batch's session, so its settings apply.
-        self.spark = changes.sparkSession
-        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+    def _publish(self, versions: DataFrame, batch_id: int) -> None:
+        versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = None
         try:
-            first = changes.where(F.col("kind") == "first")
-            last = changes.where(F.col("kind") == "last")
-
-            def build(name: str) -> None:
-                self._write(getattr(self, f"_next_{name}")(first, last, batch_id), name, batch_id)
-
-            # Snapshots built from the changes run as concurrent jobs; those built
-            # from another snapshot of the same batch follow once it is written.
-            for level in ([n for n in self.snapshots if n not in DERIVED],
-                          [n for n in self.snapshots if n in DERIVED]):
-                if level:
-                    with ThreadPoolExecutor(max_workers=len(level)) as pool:
-                        for done in [pool.submit(build, name) for name in level]:
-                            done.result()
+            replaced = F.when((F.col("first.arrived") == F.col("now")) & (F.col("since") < F.col("now")), F.col("since"))
+            n_keys, since, now = versions.agg(F.count(F.lit(1)), F.unix_micros(F.min(replaced)),
+                                              F.unix_micros(F.max("now"))).first()
+            changed = self._changes(versions, n_keys, since, now, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+            self.totals.add(changed, batch_id)
+            if n_keys and "live_top_topics_windowed" in self.datasets:
+                self._publish_windows(versions, batch_id)
+            # Published last: a batch that can be seen is complete.
+            (self._charts(versions.sparkSession, batch_id).coalesce(1)
+             .write.mode("overwrite").parquet(self._board(batch_id)))
         finally:
-            changes.unpersist()
-
-    # one method per snapshot: previous snapshot + signed changes -> new snapshot
-
-    @staticmethod
-    def _signed_tags(first: DataFrame) -> DataFrame:
-        return (first.select("sign", "received_at", F.explode("hashtags").alias("hashtag"))
-                .where(~F.col("hashtag").isin("", "null")))
-
-    def _fold(self, name, batch_id, delta: DataFrame, keys: list[str], value: str) -> DataFrame:
-        merged = self._previous(name, batch_id).select(*keys, value).unionByName(delta.select(*keys, value))
-        return merged.groupBy(*keys).agg(F.sum(value).cast("long").alias(value)).where(F.col(value) != 0)
-
-    def _next_running_tag_counts(self, first, last, batch_id):
-        delta = self._signed_tags(first).groupBy("hashtag").agg(F.sum("sign").alias("total"))
-        return self._fold("running_tag_counts", batch_id, delta, ["hashtag"], "total")
-
-    def _next_live_top_topics(self, first, last, batch_id):
-        totals = self._read("running_tag_counts", batch_id)
-        return totals.orderBy(F.col("total").desc(), F.col("hashtag").asc()).limit(10)
-
-    def _next_live_tweets_by_date(self, first, last, batch_id):
-        day = F.date_trunc("day", "received_at")
-        delta = first.groupBy(day.alias("window_start")).agg(F.sum("sign").alias("n_tweets"))
-        out = self._fold("live_tweets_by_date", batch_id, delta, ["window_start"], "n_tweets")
-        return out.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 DAY"))
-
-    def _next_live_hourly_tag_counts(self, first, last, batch_id):
-        delta = (self._signed_tags(first).groupBy(F.date_trunc("hour", "received_at").alias("window_start"),
-                                                  "hashtag").agg(F.sum("sign").alias("n")))
-        return self._fold("live_hourly_tag_counts", batch_id, delta, ["window_start", "hashtag"], "n")
-
-    def _next_author_counts(self, first, last, batch_id):
-        delta = (first.where(F.col("user_name").isNotNull()).groupBy("user_name")
-                 .agg(F.sum("sign").alias("n_posts")))
-        return self._fold("author_counts", batch_id, delta, ["user_name"], "n_posts")
-
-    def _next_post_count(self, first, last, batch_id):
-        previous = self._previous("post_count", batch_id)
-        delta = first.agg(F.coalesce(F.sum("sign"), F.lit(0)).cast("long").alias("n_tweets"))
-        return previous.unionByName(delta).agg(F.coalesce(F.sum("n_tweets"), F.lit(0)).cast("long").alias("n_tweets"))
-
-    def _next_live_tweets_users(self, first, last, batch_id):
-        n_users = self._read("author_counts", batch_id).select(F.count(F.lit(1))).scalar()
-        return self._read("post_count", batch_id).select("n_tweets", n_users.alias("n_users"))
-
-    def _next_latest_candidates(self, first, last, batch_id):
-        """The newest posts, with the time after which none is missing (null: none at all is).
-
-        Older posts are forgotten, but every batch's new versions are kept aside. When replacements
-        leave too few candidates, they are found again among all of those.
-        """
-        columns = ["tweet_key", "text", "user_name", "received_at"]
-        added = last.where(F.col("sign") > 0).select(columns)
-        self._write(added, "latest_changes", batch_id)
-        previous = self._previous("latest_candidates", batch_id)
-        since = previous.agg(F.max("complete_from")).first()[0]
-        kept = previous.select(columns).join(last.select("tweet_key").distinct(), "tweet_key", "left_anti")
-        posts = kept.unionByName(added)
-        if since is not None:
-            posts = posts.where(F.col("received_at") > F.lit(since))
-            if posts.limit(self.latest_k).count() < self.latest_k:
-                schema = StructType(SNAPSHOT_SCHEMAS["latest_changes"].fields + [StructField("batch", LongType())])
-                every = self.spark.read.schema(schema).parquet(f"{self.root}/latest_changes")
-                posts = (every.where(F.col("batch") <= batch_id).groupBy("tweet_key")
-                         .agg(F.max_by(F.struct(columns), "batch").alias("post")).select("post.*"))
-                since = None
-        most = self.latest_k + self.latest_margin
-        newest = posts.orderBy(F.col("received_at").desc(), F.col("tweet_key").asc()).limit(most)
-        n, oldest = newest.agg(F.count(F.lit(1)), F.min("received_at")).first()
-        return newest.withColumn("complete_from", F.lit(oldest if n == most else since).cast("timestamp"))
-
-    def _next_live_latest_tweets(self, first, last, batch_id):
-        return (self._read("latest_candidates", batch_id)
-                .orderBy(F.col("received_at").desc(), F.col("tweet_key").asc()).limit(self.latest_k))
-
-    def _next_daily_author_sketches(self, first, last, batch_id):
-        day = F.to_date("received_at").alias("received_date")
-        counts = first.groupBy(day).agg(F.sum("sign").cast("long").alias("n_tweets"))
-        sketches = (first.where((F.col("sign") > 0) & F.col("user_name").isNotNull()).groupBy(day)
-                    .agg(F.hll_sketch_agg("user_name", SKETCH_LG_K).alias("sketch")))
-        delta = counts.join(sketches, "received_date", "full")
-        merged = self._previous("daily_author_sketches", batch_id).unionByName(
-            delta.select("received_date", F.coalesce("n_tweets", F.lit(0)).alias("n_tweets"), "sketch"))
-        return (merged.groupBy("received_date")
-                .agg(F.sum("n_tweets").cast("long").alias("n_tweets"), F.hll_union_agg("sketch").alias("sketch"))
-                .where(F.col("n_tweets") != 0))
-
-    def _next_live_users_approx(self, first, last, batch_id):
-        return self._read("daily_author_sketches", batch_id).select(
-            "received_date", "n_tweets",
-            F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("long").alias("est_users"))
+            versions.unpersist()
+            if changed is not None:
+                changed.unpersist()
+
+    def _changes(self, versions: DataFrame, n_keys: int, since: int | None, now: int | None, batch_id: int) -> DataFrame:
+        """What a batch changes in the totals; appends its records to the first and latest ones."""
+        spark = versions.sparkSession
+        changes = spark.createDataFrame([], TOTALS_SCHEMA)
+        if n_keys and self.charts != {"hour"}:
+            changes = counts(self.first.changes(versions, n_keys, since, now), self.charts)
+        if "authors" in self.charts:
+            changes = changes.unionByName(self._author_change(changes, batch_id))
+        if n_keys and "hour" in self.charts:
+            rows = self.latest.rows(versions)
+            self.latest.add(rows, n_keys, batch_id)
+            at = F.timestamp_seconds(F.col("hour").cast("long") * 3600)
+            changes = changes.unionByName(rows.where("received_at IS NOT NULL").groupBy(at.alias("at")).agg(
+                F.count(F.lit(1)).alias("n")).select(F.lit("hour").alias("chart"), "at",
+                                                     F.lit(None).cast("string").alias("name"), "n"))
+        return changes
+
+    def _author_change(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """By how much the number of names with posts changes: only names of this batch are looked at."""
+        now = changes.where("chart = 'author'").select("name", F.col("n").alias("more"))
+        before = self.totals.changed(changes.sparkSession, batch_id, "author", now.select("name"))
+        old, more = F.coalesce("n", F.lit(0)), F.col("more")
+        return (now.join(before.select("name", "n"), "name", "left")
+                .agg(F.sum((old + more > 0).cast("long") - (old > 0).cast("long")).alias("n")).where("n != 0")
+                .select(F.lit("authors").alias("chart"), F.lit(None).cast("timestamp").alias("at"),
+                        F.lit(None).cast("string").alias("name"), "n"))
+
+    def _publish_windows(self, versions: DataFrame, batch_id: int) -> None:
+        """Append new lists of the windows whose posts have changed, counted from the posts of their hours."""
+        spark = versions.sparkSession
+        touched = versions.where("last.arrived = now").select(F.explode("hours").alias("hour")).distinct()
+        before = F.sequence(F.col("hour") - (WINDOW_HOURS - 1), F.col("hour"))
+        starts = touched.select(F.explode(before).alias("start")).distinct().persist()
+        within = F.explode(F.sequence("start", F.col("start") + (WINDOW_HOURS - 1))).alias("hour")
+        filled = self.totals.after(spark, batch_id + 1, "hour").select(hour_number(F.col("at")).alias("hour"))
+        hours = [r.hour for r in starts.select(within).distinct().join(filled, "hour").collect()]
+        posts = self.latest.current(spark, hours, batch_id, ["hashtags", "received_at"])
+        tags = (posts.select(hour_number(F.col("received_at")).alias("hour"), F.explode("hashtags").alias("hashtag"))
+                .where(~F.col("hashtag").isin("", "null")).groupBy("hour", "hashtag").agg(F.count(F.lit(1)).alias("n")))
+        counted = (tags.select(F.explode(before).alias("start"), "hashtag", "n").join(starts, "start")
+                   .groupBy("start", "hashtag").agg(F.sum("n").alias("n")))
+        order = Window.partitionBy("start").orderBy(F.desc("n"), "hashtag")
+        ranked = counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= self.k)
+        # A window without tags gets a row without rank, which withdraws its former list.
+        (starts.join(ranked, "start", "left")
+         .select("start", F.lit(batch_id).cast("long").alias("batch"), "rank", "hashtag", "n",
+                 F.floor(F.col("start") / 24).cast("int").alias("day"))
+         .repartition("day").write.mode("append").partitionBy("day").parquet(f"{self.root}/windows"))
+        starts.unpersist()
+
+    # the small charts of a batch
+
+    def _charts(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        made = [getattr(self, f"_{d}")(spark, batch_id).withColumn("dataset", F.lit(d))
+                for d in self.datasets if d not in LARGE]
+        empty = spark.createDataFrame([], BOARD_SCHEMA)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), made, empty)
+
+    def _live_top_topics(self, spark, batch_id):
+        return self.totals.after(spark, batch_id + 1, "tag").orderBy(F.desc("n"), "name").limit(self.k)
+
+    def _live_tweets_by_date(self, spark, batch_id):
+        return self.totals.after(spark, batch_id + 1, "day")
+
+    def _live_tweets_users(self, spark, batch_id):
+        posts, authors = (self.totals.after(spark, batch_id + 1, c) for c in ("posts", "authors"))
+        both = posts.select("n", F.lit(0).cast("long").alias("n_users")).unionByName(
+            authors.select(F.lit(0).cast("long").alias("n"), F.col("n").alias("n_users")))
+        return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "n_users")])
+
+    def _live_users_approx(self, spark, batch_id):
+        names = estimated_names(self.totals.after(spark, batch_id + 1, "day_register"))
+        return (self.totals.after(spark, batch_id + 1, "day").join(names, "at", "left")
+                .select("at", "n", F.coalesce("n_users", F.lit(0)).alias("n_users")))
+
+    def _live_latest_tweets(self, spark, batch_id):
+        """Reads hours from the newest back until they hold enough posts."""
+        hours = self.totals.after(spark, batch_id + 1, "hour").select(hour_number(F.col("at")).alias("hour"))
+        read, step, newest = [], 1, spark.createDataFrame([], POSTED)
+        while newest.count() < self.k:
+            older = hours.where(F.col("hour") < read[-1]) if read else hours
+            more = [r.hour for r in older.orderBy(F.desc("hour")).limit(step).collect()]
+            if not more:
+                break
+            read, step = read + more, 2 * step
+            newest = (self.latest.current(spark, read, batch_id).orderBy(F.desc("received_at"), "tweet_key")
+                      .limit(self.k).select("tweet_key", "text", "user_name", "received_at"))
+        return newest.withColumnsRenamed({"user_name": "name", "received_at": "at"})

@@ -6,16 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagstream.operators.ingest import ingest_hashtags, ingest_posts, post_records, unique_topics
-from tagstream.operators.reference_sql import reference_sql
+from tagstream.operators.reference_sql import _body, _text, reference_sql
+from tagstream.operators.topic_ops import word_counts
 from tagstream.session import run_dir
 from tagstream.sources.store import PostStore
 from tagstream.sources.tables import read_table
 from tagstream.sources.topics import TopicSource, land_records
 from tagstream.streaming.ingest import StoreNotEmpty, start_ingest, write_ingest_batch
-from tagstream.streaming.live import LiveCharts
+from tagstream.streaming.live import DASHBOARD, LiveCharts
 from tagstream.streaming.progress import run_to_end
+from tagstream.streaming.windowed import running_word_counts, start_word_count
 
-from compare import assert_same, normalise
+from compare import assert_same, duckdb_rows, normalise
 
 CAUGHT_UP = {"availableNow": True}
 
@@ -100,18 +102,59 @@ def test_topic_list_reads_each_topic_once(spark, sf_small):
 
 
 LIVE = ["running_tag_counts", "live_top_topics", "live_tweets_by_date", "live_hourly_tag_counts",
-        "live_tweets_users", "live_latest_tweets"]
+        "live_tweets_users", "live_latest_tweets", "live_top_topics_windowed"]
+EXACT_USERS = """
+SELECT CAST(received_at AS DATE) AS received_date, count(*) AS n_tweets, count(DISTINCT user_name) AS n_users
+FROM (SELECT * FROM valid_posts QUALIFY row_number() OVER (
+        PARTITION BY tweet_key ORDER BY source_ts, source_offset, source_topic, source_partition) = 1)
+GROUP BY 1"""
 
 
 def test_live_charts_equal_batch_over_reordered_batches(spark, sf_small):
-    source = _landed_reversed(spark, sf_small, per_file=80)
+    source = _landed_reversed(spark, sf_small, per_file=40)
     root = run_dir(spark, "live-test")
     charts = LiveCharts(spark, source, f"{root}/charts", f"{root}/ck", LIVE + ["live_users_approx"])
     run_to_end(charts.start(CAUGHT_UP))
+    assert charts.newest_batch() > 8  # runs of totals have been merged
     for name in LIVE:
         assert_same(charts.result(name), sf_small, reference_sql(name))
-    approx = charts.result("live_users_approx").collect()
-    assert approx and all(r.est_users > 0 for r in approx if r.n_tweets > 0)
+    _, exact = duckdb_rows(sf_small, _body(_text("_decoded")) + EXACT_USERS)
+    found = {r.received_date: r for r in charts.result("live_users_approx").collect()}
+    assert found.keys() == {day for day, _, _ in exact}
+    for day, n_tweets, n_users in exact:
+        assert found[day].n_tweets == n_tweets and abs(found[day].est_users - n_users) <= 0.05 * n_users
+
+
+def test_dashboard_shows_one_batch_at_a_time(spark, sf_small):
+    """The small charts of a batch are published together and stay readable while the stream goes on."""
+    records = post_records(read_table(spark, sf_small, "messages"))
+    root = run_dir(spark, "dashboard-test")
+    source = land_records(records.where("offset % 2 = 0"), f"{root}/topics")
+    charts = LiveCharts(spark, source, f"{root}/charts", f"{root}/ck", DASHBOARD)
+    assert charts.board().count() == 0
+    run_to_end(charts.start(CAUGHT_UP))
+    first, before = charts.newest_batch(), {name: normalise(charts.result(name).collect()) for name in DASHBOARD}
+    land_records(records.where("offset % 2 = 1"), f"{root}/topics")
+    run_to_end(charts.start(CAUGHT_UP))
+    for name in DASHBOARD:
+        assert normalise(charts.result(name, first).collect()) == before[name]
+        assert_same(charts.result(name), sf_small, reference_sql(name))
+    assert {r.dataset for r in charts.board().collect()} == set(DASHBOARD)
+
+
+def test_word_counts_write_only_their_batch_and_survive_a_restart(spark, sf_small):
+    lines = read_table(spark, sf_small, "messages").where("topic = 'demo.lines'")
+    root = run_dir(spark, "words-test")
+    source = land_records(lines.where("offset % 2 = 0"), f"{root}/topics", 20)
+    run_to_end(start_word_count(spark, source, f"{root}/out", f"{root}/ck", trigger=CAUGHT_UP))
+    files = spark.read.parquet(f"{root}/out/*").select(F.input_file_name()).distinct().collect()
+    one_more = spark.createDataFrame([(None, "just two", "demo.lines", 0, 10**9, None)], lines.schema)
+    for rest in (lines.where("offset % 2 = 1"), one_more):
+        land_records(rest, f"{root}/topics")
+        run_to_end(start_word_count(spark, source, f"{root}/out", f"{root}/ck", trigger=CAUGHT_UP))
+    after = spark.read.parquet(f"{root}/out/*").groupBy(F.input_file_name()).count().collect()
+    assert {f[0] for f in files} <= {f[0] for f in after} and min(f[1] for f in after) == 2
+    _same_rows(running_word_counts(spark, f"{root}/out"), word_counts(lines.unionByName(one_more)))
 
 
 def test_live_restart_resumes_state(spark, sf_small):
@@ -128,18 +171,6 @@ def test_live_restart_resumes_state(spark, sf_small):
     assert_same(charts.result("running_tag_counts"), sf_small, reference_sql("running_tag_counts"))
 
 
-def test_key_retention_bounds_state_and_keeps_totals(spark, sf_small):
-    """With a retention longer than any repeat, bounded state gives the exact totals."""
-    source = TopicSource("dump", f"{sf_small}/messages.parquet")
-    root = run_dir(spark, "live-retention")
-    charts = LiveCharts(spark, source, f"{root}/charts", f"{root}/ck", ["running_tag_counts"],
-                        key_retention="40 days")
-    query = charts.start(CAUGHT_UP)
-    run_to_end(query)
-    assert_same(charts.result("running_tag_counts"), sf_small, reference_sql("running_tag_counts"))
-    assert "eventTime" in query.lastProgress and query.lastProgress["eventTime"].get("watermark")
-
-
 def test_trending_windows_drop_records_behind_the_watermark(spark):
     import datetime as dt
     import time
