@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tagstream.llm import decontaminate, language_crf, licences, near_duplicates, packing, repeated_passages, \
-    sanitise, secret_scan
+    sanitise, secret_scan, whitening
 from tagstream.session import run_dir
 from tagstream.sources.tables import read_table
 
@@ -85,3 +86,22 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def in_steps(vectors: np.ndarray) -> np.ndarray:
+    """Embedding entries as whole numbers of 1/1024, moved to be positive."""
+    return np.floor(1024 * vectors) + 100_000
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the eight strongest axes of all, one row per axis."""
+    vectors = read_table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(vectors, "embedding", k=8, prepare=in_steps)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]) if len(model.values) else F.array().cast("array<double>")
+    found = whitening.whiten(vectors, "vec_id", "embedding", model, in_steps)
+    return (found.select("vec_id", F.col("spread").alias("deviation"), F.posexplode("whitened").alias("i", "whitened"))
+            .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("i")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
