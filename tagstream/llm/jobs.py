@@ -7,7 +7,7 @@ import os
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tagstream.llm import decontaminate, language_crf, licences, near_duplicates, packing, repeated_passages, \
+from tagstream.llm import decontaminate, language_crf, licences, near_duplicates, packing, quality, repeated_passages, \
     sanitise, secret_scan, whitening
 from tagstream.session import run_dir
 from tagstream.sources.tables import read_table
@@ -105,3 +105,12 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return (found.select("vec_id", F.col("spread").alias("deviation"), F.posexplode("whitened").alias("i", "whitened"))
             .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
                     F.get(explained, F.col("i")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document's writing, and whether to keep it: not if it is too short, repeats itself or is
+    unlike others of its language and source."""
+    found = quality.find_unusual(read_table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & ~F.col("unusual")).alias("kept"), "distance")
