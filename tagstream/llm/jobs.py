@@ -8,11 +8,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tagstream.llm import decontaminate, language_crf, licences, near_duplicates, packing, quality, repeated_passages, \
-    sanitise, secret_scan, whitening
+    sanitise, secret_scan, token_alignment, whitening
 from tagstream.session import run_dir
 from tagstream.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def joined_spans(spans: Column) -> Column:
@@ -114,3 +115,11 @@ def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & ~F.col("unusual")).alias("kept"), "distance")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, judged by all documents."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED]
+    found = token_alignment.align_tokens(read_table(spark, folder, "documents"), *paths)
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
