@@ -10,7 +10,8 @@ Links are confirmed on whole shingle sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -22,7 +23,8 @@ from pyspark.sql import DataFrame, functions as F
 from tagstream.llm.tables import written
 from tagstream.operators.components import connected_components
 
-TREES, DEPTH = 16, 3
+# Levels at which a node may branch; only large nodes go beyond the first ones.
+TREES, DEPTH = 16, 6
 # Minwise draws in a sketch, and how many of them a first look compares.
 SKETCH, GLANCE = 512, 128
 # Document ids that are sent to all tasks at most; more are joined by a shuffle.
@@ -31,6 +33,8 @@ BROADCAST_IDS = 2_000_000
 SMALL_NODE = 64
 # Earlier members of a node with which the first round compares a document.
 NEIGHBOURS = 256
+# Cells of the tables in which the members of a node are compared.
+CELLS = 8_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,17 +103,22 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
 
 
 def leaf_members(distinct: DataFrame) -> DataFrame:
-    """(node, doc_id) of every node with company, each document at the first small node of each tree's path."""
+    """(node, doc_id) of every node with company, each document at the first small node of each tree's path.
+
+    Only members of large nodes go on to the next level, so deep levels are short.
+    """
     levels = [f"n{i}" for i in range(DEPTH)]
     rows = distinct.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "paths").select(
         "doc_id", *[F.get("paths", F.col("tree") * DEPTH + i).alias(n) for i, n in enumerate(levels)])
-    rows = written(rows.withColumn("node", F.col("n0")), "tree-paths")
-    for level in levels[1:]:
-        large = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > SMALL_NODE)
-        rows = rows.join(large, "node", "left").withColumn(
-            "node", F.when(F.col("size").isNull(), F.col("node")).otherwise(F.col(level))).drop("size")
-    company = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    return rows.join(company, "node").select("node", "doc_id")
+    rows, done = rows.withColumn("node", F.col("n0")), []
+    for i, after in enumerate([*levels[1:], None]):
+        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        sized = rows.join(sizes, "node")
+        large = F.col("size") > SMALL_NODE if after else F.lit(False)
+        done.append(sized.where(~large).select("node", "doc_id"))
+        if after:
+            rows = written(sized.where(large).select("doc_id", F.col(after).alias("node"), *levels[i + 2:]), "large-nodes")
+    return reduce(DataFrame.unionByName, done)
 
 
 def least_agreement(percent: int, draws: int) -> float:
@@ -118,35 +127,9 @@ def least_agreement(percent: int, draws: int) -> float:
     return draws * share - 4 * (draws * share * (1 - share)) ** 0.5
 
 
-def candidate_pairs(members: DataFrame, percent: int, exhaustive: bool) -> DataFrame:
-    """(a, b), a < b: pairs in one node whose sketches allow for the similarity sought.
-
-    The first round finds each document's most similar earlier neighbour. The exhaustive round
-    compares all members of different components.
-    """
-    least, least_at_a_glance = least_agreement(percent, SKETCH), least_agreement(percent, GLANCE)
-
-    def of_node(node: pd.DataFrame) -> Iterator[np.ndarray]:
-        ids, groups = node["doc_id"].to_numpy(), node["component"].to_numpy()
-        whole = np.frombuffer(b"".join(node["sketch"]), "uint8").reshape(len(node), -1)
-        sketches = np.ascontiguousarray(whole[:, :GLANCE])
-        if exhaustive:
-            # Members of the largest component need no comparison among themselves.
-            values, sizes = np.unique(groups, return_counts=True)
-            outside = np.flatnonzero(groups != values[sizes.argmax()])
-            for i in outside.tolist():
-                near = np.flatnonzero(((sketches == sketches[i]).sum(axis=1) >= least_at_a_glance) & (groups != groups[i]))
-                other = ids[near[(whole[near] == whole[i]).sum(axis=1) >= least]]
-                yield np.stack([np.minimum(other, ids[i]), np.maximum(other, ids[i])], axis=1)
-            return
-        for i in range(1, len(ids)):
-            begin = max(0, i - NEIGHBOURS)
-            shares = (sketches[begin:i] == sketches[i]).sum(axis=1)
-            best = int(shares.argmax())
-            if shares[best] >= least_at_a_glance:
-                yield np.array([[min(ids[begin + best], ids[i]), max(ids[begin + best], ids[i])]])
-
-    def compare(batches):
+def by_node(members: DataFrame, look: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """What `look` finds in each node. A task holds one node and one batch at a time."""
+    def each(batches):
         rest = None
         for batch in chain(batches, [None]):
             if batch is not None:
@@ -158,20 +141,115 @@ def candidate_pairs(members: DataFrame, percent: int, exhaustive: bool) -> DataF
                 ready, rest = rest, None
             if ready is not None and len(ready):
                 cuts = np.flatnonzero(np.diff(ready["node"].to_numpy())) + 1
-                found = [p for a, b in zip([0, *cuts], [*cuts, len(ready)]) for p in of_node(ready.iloc[a:b])]
-                if found:
-                    yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+                found = [look(ready.iloc[a:b]) for a, b in zip([0, *cuts], [*cuts, len(ready)])]
+                yield pd.concat(found, ignore_index=True)
 
-    return (members.repartition("node").sortWithinPartitions("node", "n_shingles", "doc_id")
-            .mapInPandas(compare, "a long, b long").distinct())
+    return members.repartition("node").sortWithinPartitions("node", "n_shingles", "doc_id").mapInPandas(each, schema)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
-    needed = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+def sketches_of(node: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(node["sketch"]), "uint8").reshape(len(node), -1)
+
+
+def neighbour_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b), a < b: each document and its most similar earlier neighbour in a node, if their sketches
+    allow for the similarity sought."""
+    least = least_agreement(percent, GLANCE)
+
+    def look(node: pd.DataFrame) -> pd.DataFrame:
+        ids, sketches, found = node["doc_id"].to_numpy(), sketches_of(node), []
+        for i in range(1, len(ids)):
+            begin = max(0, i - NEIGHBOURS)
+            shares = (sketches[begin:i] == sketches[i]).sum(axis=1)
+            best = int(shares.argmax())
+            if shares[best] >= least:
+                found.append(sorted((ids[begin + best], ids[i])))
+        return pd.DataFrame(np.array(found, "int64").reshape(-1, 2), columns=["a", "b"])
+
+    return by_node(members, look, "a long, b long").distinct()
+
+
+def members_with_partners(members: DataFrame, percent: int) -> DataFrame:
+    """The members (node, doc_id, component, n_shingles) of which some other component in their node has one similar enough by sketch."""
+    least, least_at_a_glance = least_agreement(percent, SKETCH), least_agreement(percent, GLANCE)
+
+    def look(node: pd.DataFrame) -> pd.DataFrame:
+        groups, whole = node["component"].to_numpy(), sketches_of(node)
+        sketches, paired = np.ascontiguousarray(whole[:, :GLANCE]), np.zeros(len(node), bool)
+        # Members of the largest component need no comparison among themselves.
+        values, sizes = np.unique(groups, return_counts=True)
+        for i in np.flatnonzero(groups != values[sizes.argmax()]).tolist():
+            near = np.flatnonzero(((sketches == sketches[i]).sum(axis=1) >= least_at_a_glance) & (groups != groups[i]))
+            near = near[(whole[near] == whole[i]).sum(axis=1) >= least]
+            paired[near] = True
+            paired[i] |= len(near) > 0
+        return node.loc[paired, ["node", "doc_id", "component", "n_shingles"]]
+
+    return by_node(members, look, "node long, doc_id long, component long, n_shingles long")
+
+
+def joining_links(sets: list[np.ndarray], groups: list[int], percent: int) -> Iterator[tuple[int, int]]:
+    """Places (i, j) of similar sets of different groups, as many as it takes to join the groups that are linked.
+
+    Products of tables of sets by shingles count what all pairs have in common, some rows and columns at a time.
+    """
+    sizes, labels, leader = np.array(list(map(len, sets))), np.array(groups), {g: g for g in groups}
+
+    def lead(g: int) -> int:
+        while leader[g] != g:
+            leader[g] = g = leader[leader[g]]
+        return g
+
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # What only one set has is in no intersection.
+    shared = uses > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column, n_columns = owner[order], column[order], int(shared.sum())
+    width, height = max(1, CELLS // len(sets)), max(1, CELLS // len(sets))
+    for top in range(0, len(sets), height):
+        rows = min(height, len(sets) - top)
+        both = np.zeros((rows, len(sets)), "float32")
+        for left in range(0, n_columns, width):
+            a, b = np.searchsorted(column, (left, left + width))
+            table = np.zeros((len(sets), min(width, n_columns - left)), "float32")
+            table[owner[a:b], column[a:b] - left] = 1
+            both += table[top:top + rows] @ table.T
+        similar = 100 * both >= percent * (sizes[top:top + rows, None] + sizes - both)
+        similar &= labels[top:top + rows, None] != labels
+        for i in np.flatnonzero(similar.any(axis=1)).tolist():
+            others = np.flatnonzero(similar[i])
+            for j in others[np.unique(labels[others], return_index=True)[1]].tolist():
+                one, other = lead(groups[top + i]), lead(groups[j])
+                if one != other:
+                    leader[one] = other
+                    yield top + i, j
+
+
+def links_between_groups(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b): links on whole shingle sets that join different components within a node; at most one less than components."""
+    texts = needed_texts(members.select("doc_id"), docs)
+
+    def look(node: pd.DataFrame) -> pd.DataFrame:
+        ids, sets = node["doc_id"].tolist(), [shingles(t, words) for t in node["text"]]
+        found = [sorted((ids[i], ids[j])) for i, j in joining_links(sets, node["component"].tolist(), percent)]
+        return pd.DataFrame(np.array(found, "int64").reshape(-1, 2), columns=["a", "b"])
+
+    return by_node(members.join(texts, "doc_id"), look, "a long, b long").distinct()
+
+
+def needed_texts(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of some documents."""
+    needed = written(ids.distinct(), "candidate-ids")
     if needed.count() <= BROADCAST_IDS:
         needed = F.broadcast(needed)
-    texts = written(docs.select("doc_id", "text").join(needed, "doc_id"), "candidate-texts")
+    return written(docs.select("doc_id", "text").join(needed, "doc_id"), "candidate-texts")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough."""
+    texts = needed_texts(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
 
     def check(batches):
         for batch in batches:
@@ -202,15 +280,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     members = written(leaf_members(distinct), "tree-nodes")
     sketches = distinct.select("doc_id", "n_shingles", "sketch")
     glances = sketches.withColumns({"sketch": F.substring("sketch", 1, GLANCE), "component": F.col("doc_id")})
-    links = written(confirmed(written(candidate_pairs(members.join(glances, "doc_id"), percent, False), "pairs"),
+    links = written(confirmed(written(neighbour_pairs(members.join(glances, "doc_id"), percent), "pairs"),
                               docs, words, percent), "links")
     groups = written(connected_components(links.toDF("src", "dst")), "groups")
     labelled = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     mixed = labelled.groupBy("node").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    pairs = written(candidate_pairs(labelled.join(mixed.select("node"), "node").join(sketches, "doc_id"), percent, True)
-                    .join(links, ["a", "b"], "left_anti"), "pairs-between-groups")
-    more = written(confirmed(pairs, docs, words, percent), "links-between-groups")
+    paired = members_with_partners(labelled.join(mixed.select("node"), "node").join(sketches, "doc_id"), percent)
+    more = written(links_between_groups(written(paired, "members-with-partners"), docs, words, percent), "links-between-groups")
     groups = connected_components(links.unionByName(more).toDF("src", "dst"))
     component = first.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "same", F.coalesce("component", "doc_id").alias("component_id"))

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tagstream.session import run_dir
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """The rows of df, written once as Parquet in the shared folder and read back.
 
     Later steps read the written rows, so an executor that is lost costs no
     recomputation of what came before.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

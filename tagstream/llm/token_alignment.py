@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from tagstream.llm.tables import written
 # Neither tokenizer joins a space to what stands before it, so text is cut there and each piece of text is tokenized once.
 CUT = re.compile(r"(?<=\S) (?!\Z)")
 KEPT_SPACE = re.compile(r"\s | \Z")
-MOST_KEPT = 400_000
+MOST_KEPT = 200_000
+# How byte-level tokenizers split text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pairs of one group above which they are counted by distinct ids instead of one by one.
 MANY_PAIRS = 1_000_000
 PAIR_ROWS = 100_000
@@ -40,6 +43,13 @@ def split_text(text: str | None) -> list[str]:
     return CUT.split(text) if KEPT_SPACE.search(" " + text) else text.split(" ")
 
 
+def byte_of_character() -> dict[str, int]:
+    """Byte-level vocabularies write printable bytes as themselves and the others as characters from U+0100 on."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+
+
 class Tokenizers:
     """A byte-level tokenizer (a `tokenizers` file) and a piece tokenizer (a `sentencepiece` file), each task loads its own."""
 
@@ -58,6 +68,15 @@ class Tokenizers:
         found.encode_special_tokens = True
         return found
 
+    @cached_property
+    def fast(self):
+        """The same encoder from the same vocabulary, in which ids follow the order of merges."""
+        from tiktoken import Encoding
+
+        of = byte_of_character()
+        ranks = {bytes(map(of.__getitem__, entry)): i for entry, i in self.first.get_vocab(with_added_tokens=False).items()}
+        return Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
     @cached_property
     def second(self):
         from sentencepiece import SentencePieceProcessor
@@ -82,24 +101,56 @@ class Tokenizers:
     def piece_lengths(self) -> np.ndarray:
         return np.array(list(map(len, self.pieces)), "int64")
 
+    @cached_property
+    def kinds(self) -> tuple[str, str]:
+        """The smallest types that hold the ids of either tokenizer."""
+        return tuple("<u2" if n <= 65536 else "<u4" for n in (len(self.lengths), len(self.pieces)))
+
+    @cached_property
+    def written_ids(self) -> list[str]:
+        """Every id as text, followed by what comes after it: first ids by ',' or '|', then second ids by ',' or ';'."""
+        return [f"{i}{mark}" for n, marks in ((len(self.lengths), ",|"), (len(self.pieces), ",;")) for mark in marks for i in range(n)]
+
+    def encode_first(self, part: str) -> list[int]:
+        # The fast encoder takes time by the square of a word's length.
+        return self.fast.encode_ordinary(part) if len(part) < 1000 else self.first.encode(part, add_special_tokens=False).ids
+
     def learn(self, parts: list[str]) -> None:
-        """Tokenize parts of texts; those whose bytes the piece tokenizer does not give back are kept as None."""
+        """Tokenize and align parts of texts; those whose bytes the piece tokenizer does not give back are kept as None."""
         self.kept.update(dict.fromkeys(parts))
         # The piece tokenizer puts the space before the text itself.
-        for part, one, two in zip(parts, self.first.encode_batch([" " + p for p in parts], add_special_tokens=False),
-                                  self.second.encode(parts, num_threads=1)):
-            if b"".join(map(self.pieces.__getitem__, two)) == b" " + part.encode("utf-8"):
-                self.kept[part] = np.array(one.ids, "<u4").tobytes(), np.array(two, "<u4").tobytes()
-
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
-        """Both token lists of a space and each text, as 32-bit ids; empty ones if the pieces don't give back its bytes."""
+        found = [(part, two) for part, two in zip(parts, self.second.encode(parts, num_threads=1))
+                 if b"".join(map(self.pieces.__getitem__, two)) == b" " + part.encode("utf-8")]
+        if not found:
+            return
+        parts, two = zip(*found)
+        # No group reaches beyond a part, so all are aligned as one text and cut where the parts end.
+        both = [self.encode_first(" " + part) for part in parts], two
+        ids = [np.fromiter(chain.from_iterable(x), kind) for x, kind in zip(both, self.kinds)]
+        ends = common_ends(np.cumsum(self.lengths[ids[0]]).tolist(), np.cumsum(self.piece_lengths[ids[1]]).tolist())
+        columns = []
+        for own, x, common in zip(both, ids, ends):
+            closes, cuts = np.zeros(len(x), "uint8"), [0, *accumulate(map(len, own))]
+            closes[np.array(common) - 1] = 1
+            for values in (x, closes):
+                data, size = values.tobytes(), values.itemsize
+                columns.append([data[size * i:size * j] for i, j in zip(cuts, cuts[1:])])
+        self.kept.update(zip(parts, zip(*columns)))
+
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes, bytes]]:
+        """(a, b, closes) of each text: both token lists of a space and the text, and one bit for each token of a, then of b, that
+        is set where it closes a group. All are empty if the pieces don't give back the text's bytes."""
         parts = [split_text(t) for t in texts]
         if len(self.kept) > MOST_KEPT:
             self.kept.clear()
         self.learn(list(set().union(*parts).difference(self.kept)))
         for own in parts:
             found = list(map(self.kept.__getitem__, own))
-            yield (b"", b"") if None in found else (b"".join([f[0] for f in found]), b"".join([f[1] for f in found]))
+            if not found or None in found:
+                yield b"", b"", b""
+                continue
+            a, closes_a, b, closes_b = map(b"".join, zip(*found))
+            yield a, b, np.packbits(np.frombuffer(closes_a + closes_b, "uint8")).tobytes()
 
 
 def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
@@ -153,37 +204,42 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarra
 
 
 class Alignment:
-    """The aligned tokens of one text, from their 32-bit ids."""
+    """The aligned tokens of one text, as :meth:`Tokenizers.encode` gives them."""
 
-    def __init__(self, tokenizers: Tokenizers, a: bytes, b: bytes):
-        self.a, self.b = np.frombuffer(a, "<u4").astype("int64"), np.frombuffer(b, "<u4").astype("int64")
-        self.in_a, self.in_b = common_ends(np.cumsum(tokenizers.lengths[self.a]).tolist(),
-                                           np.cumsum(tokenizers.piece_lengths[self.b]).tolist())
-        self.codes, self.times = linked_pairs(self.a, self.b, np.array(self.in_a, "int64"), np.array(self.in_b, "int64"),
-                                              len(tokenizers.pieces))
+    def __init__(self, tokenizers: Tokenizers, a: bytes, b: bytes, closes: bytes):
+        self.tokenizers = tokenizers
+        self.a, self.b = (np.frombuffer(x, kind).astype("int64") for x, kind in zip((a, b), tokenizers.kinds))
+        bits = np.unpackbits(np.frombuffer(closes, "uint8"), count=len(self.a) + len(self.b))
+        self.in_a, self.in_b = np.flatnonzero(bits[:len(self.a)]) + 1, np.flatnonzero(bits[len(self.a):]) + 1
+        self.codes, self.times = linked_pairs(self.a, self.b, self.in_a, self.in_b, len(tokenizers.pieces))
 
     def text(self) -> str:
         """a1,a2|b1;a3|b2,b3: the ids of each group."""
-        a, b, out, i, j = list(map(str, self.a.tolist())), list(map(str, self.b.tolist())), [], 0, 0
-        for x, y in zip(self.in_a, self.in_b):
-            out.append(a[i] + "|" + b[j] if x - i == 1 == y - j else ",".join(a[i:x]) + "|" + ",".join(b[j:y]))
-            i, j = x, y
-        return ";".join(out)
+        n_a, n_b = np.diff(self.in_a, prepend=0), np.diff(self.in_b, prepend=0)
+        out = np.zeros(len(self.a) + len(self.b), "int64")
+        # A group's tokens of a follow all tokens of b before it, its tokens of b all tokens of a up to it.
+        place_a = np.arange(len(self.a)) + np.repeat(self.in_b - n_b, n_a)
+        place_b = np.arange(len(self.b)) + np.repeat(self.in_a, n_b)
+        size = len(self.tokenizers.lengths)
+        out[place_a], out[place_b] = self.a, self.b + 2 * size
+        out[place_a[self.in_a - 1]] += size
+        out[place_b[self.in_b - 1]] += len(self.tokenizers.pieces)
+        return "".join(map(self.tokenizers.written_ids.__getitem__, out.tolist()))[:-1]
 
 
 def tokenized(docs: DataFrame, tokenizers: Tokenizers, key: str) -> DataFrame:
-    """(block, key, a, b): both token lists of every text. A block is what one task has read."""
+    """(block, key, a, b, closes): the aligned tokens of every text. A block is what one task has read."""
     def encode(batches):
         block = TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 some = batch.slice(at, ROWS)
-                a, b = zip(*tokenizers.encode(some.column(1).to_pylist()))
-                yield pa.RecordBatch.from_arrays([pa.array([block] * len(a), pa.int32()), some.column(0), pa.array(a, pa.binary()),
-                                                  pa.array(b, pa.binary())], ["block", "key", "a", "b"])
+                found = [pa.array(c, pa.binary()) for c in zip(*tokenizers.encode(some.column(1).to_pylist()))]
+                yield pa.RecordBatch.from_arrays([pa.array([block] * some.num_rows, pa.int32()), some.column(0), *found],
+                                                 ["block", "key", "a", "b", "closes"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), "text").mapInArrow(encode, f"block int, key {kind}, a binary, b binary")
+    return docs.select(F.col(key).alias("key"), "text").mapInArrow(encode, f"block int, key {kind}, a binary, b binary, closes binary")
 
 
 def pair_counts(tokens: DataFrame, tokenizers: Tokenizers) -> DataFrame:
@@ -196,11 +252,11 @@ def pair_counts(tokens: DataFrame, tokenizers: Tokenizers) -> DataFrame:
         blocks: dict[int, list] = {}
         waiting = 0
         for batch in batches:
-            for block, a, b in zip(*(c.to_pylist() for c in batch.columns)):
-                codes = Alignment(tokenizers, a, b).codes
+            for block, *own in zip(*(c.to_pylist() for c in batch.columns)):
+                codes = Alignment(tokenizers, *own).codes
                 blocks.setdefault(block, []).append((codes, np.ones(len(codes), "int64")))
                 waiting += len(codes)
-                if waiting > 3_000_000:
+                if waiting > 1_000_000:
                     blocks, waiting = {k: [merged(v)] for k, v in blocks.items()}, 0
         width = len(tokenizers.pieces)
         for block, parts in blocks.items():
@@ -211,7 +267,7 @@ def pair_counts(tokens: DataFrame, tokenizers: Tokenizers) -> DataFrame:
                                                   pa.array((some % width).astype("int32")), pa.array(n[at:at + PAIR_ROWS])],
                                                  ["block", "a", "b", "n"])
 
-    return tokens.select("block", "a", "b").mapInArrow(count, "block int, a int, b int, n long")
+    return tokens.select("block", "a", "b", "closes").mapInArrow(count, "block int, a int, b int, n long")
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_id") -> DataFrame:
@@ -226,16 +282,16 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_
     pairs, and documents move once, without their links.
     """
     tokenizers = Tokenizers(byte_level, pieces)
-    tokens = written(tokenized(docs, tokenizers, key), "tokens")
+    tokens = written(tokenized(docs, tokenizers, key), "tokens", codec="zstd")
     found = written(pair_counts(tokens, tokenizers), "linked-pairs")
     totals = written(found.groupBy("a", "b").agg(F.sum("n").alias("total")), "pair-totals")
     most = totals.groupBy("a").agg(F.max("total").alias("most"))
     known = (found.select("block", "a", "b").distinct().join(totals, ["a", "b"]).join(most, "a")
              .select("block", F.lit(False).alias("is_text"), F.struct("a", "b", "total", (F.col("total") == F.col("most")).alias("best"))
                      .alias("pair"), F.lit(None).cast(tokens.schema["key"].dataType).alias("key"),
-                     F.lit(None).cast("binary").alias("a"), F.lit(None).cast("binary").alias("b")))
+                     *[F.lit(None).cast("binary").alias(c) for c in ("a", "b", "closes")]))
     # The counts of a block come before its texts.
-    texts = tokens.select("block", F.lit(True).alias("is_text"), F.lit(None).cast(known.schema["pair"].dataType).alias("pair"), "key", "a", "b")
+    texts = tokens.select("block", F.lit(True).alias("is_text"), F.lit(None).cast(known.schema["pair"].dataType).alias("pair"), "key", "a", "b", "closes")
     rows = known.unionByName(texts).repartition("block").sortWithinPartitions("block", "is_text")
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
@@ -260,8 +316,8 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_
                     counts, parts = (codes[order], totals[order], best[order].astype(bool)), []
                 for at in range(0, part.num_rows, ROWS):
                     some, out = part.slice(at, ROWS), []
-                    for a, b in zip(some.column(4).to_pylist(), some.column(5).to_pylist()):
-                        one = Alignment(tokenizers, a, b)
+                    for own in zip(*(some.column(i).to_pylist() for i in (4, 5, 6))):
+                        one = Alignment(tokenizers, *own)
                         place = np.searchsorted(counts[0], one.codes)
                         out.append((len(one.a), len(one.b), len(one.in_a), int(one.times.sum()), int(one.times[counts[2][place]].sum()),
                                     int((one.times * counts[1][place]).sum()), one.text()))

@@ -69,10 +69,10 @@ def test_texts_tokenized_in_parts_equal_whole_texts(paths):
     tokenizers = Tokenizers(*paths)
     one, two = Tokenizer.from_file(paths[0]), SentencePieceProcessor(model_file=paths[1])
     one.encode_special_tokens = True
-    for text, (a, b), groups in zip(TEXTS, tokenizers.encode(TEXTS), plain_groups(paths, TEXTS)):
+    for text, (a, b, _), groups in zip(TEXTS, tokenizers.encode(TEXTS), plain_groups(paths, TEXTS)):
         if groups:
-            assert np.frombuffer(a, "<u4").tolist() == one.encode(" " + text, add_special_tokens=False).ids, repr(text)
-            assert np.frombuffer(b, "<u4").tolist() == two.encode(text), repr(text)
+            assert np.frombuffer(a, "<u2").tolist() == one.encode(" " + text, add_special_tokens=False).ids, repr(text)
+            assert np.frombuffer(b, "<u2").tolist() == two.encode(text), repr(text)
         else:
             assert a == b == b"", repr(text)
 
