@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, functions as F
 from tagstream.llm.tables import written
 from tagstream.operators.components import connected_components
 
-# Levels at which a node may branch; only large nodes go beyond the first ones.
-TREES, DEPTH = 16, 6
+TREES, DEPTH = 16, 3
+# Further levels for nodes that are still very large; they branch by minwise draws of the sketch.
+DEEPER, LARGE_NODE = 3, 4096
 # Minwise draws in a sketch, and how many of them a first look compares.
 SKETCH, GLANCE = 512, 128
 # Document ids that are sent to all tasks at most; more are joined by a shuffle.
@@ -105,19 +106,23 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
 def leaf_members(distinct: DataFrame) -> DataFrame:
     """(node, doc_id) of every node with company, each document at the first small node of each tree's path.
 
-    Only members of large nodes go on to the next level, so deep levels are short.
+    Only members of large nodes go on to the next level, so deep levels are short. A pair at a similarity of 0.85 meets in some
+    tree with a probability above 0.9999, and above 0.999 if both are in the midst of thousands of similar documents.
     """
     levels = [f"n{i}" for i in range(DEPTH)]
-    rows = distinct.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "paths").select(
-        "doc_id", *[F.get("paths", F.col("tree") * DEPTH + i).alias(n) for i, n in enumerate(levels)])
+    # Each tree has draws of its own, from the end of the sketch.
+    draws = F.substring("sketch", SKETCH + 1 - DEEPER * (F.col("tree") + 1), F.lit(DEEPER))
+    rows = distinct.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "paths", "sketch").select(
+        "doc_id", *[F.get("paths", F.col("tree") * DEPTH + i).alias(n) for i, n in enumerate(levels)], draws.alias("draws"))
     rows, done = rows.withColumn("node", F.col("n0")), []
-    for i, after in enumerate([*levels[1:], None]):
+    after = [F.col(n) for n in levels[1:]] + [F.xxhash64("node", F.substring("draws", i + 1, 1)) for i in range(DEEPER)]
+    for i, branch in enumerate([*after, None]):
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         sized = rows.join(sizes, "node")
-        large = F.col("size") > SMALL_NODE if after else F.lit(False)
+        large = F.lit(False) if branch is None else F.col("size") > (SMALL_NODE if i < DEPTH - 1 else LARGE_NODE)
         done.append(sized.where(~large).select("node", "doc_id"))
-        if after:
-            rows = written(sized.where(large).select("doc_id", F.col(after).alias("node"), *levels[i + 2:]), "large-nodes")
+        if branch is not None:
+            rows = written(sized.where(large).select("doc_id", branch.alias("node"), *levels[i + 2:], "draws"), "large-nodes")
     return reduce(DataFrame.unionByName, done)
 
 
@@ -127,8 +132,8 @@ def least_agreement(percent: int, draws: int) -> float:
     return draws * share - 4 * (draws * share * (1 - share)) ** 0.5
 
 
-def by_node(members: DataFrame, look: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """What `look` finds in each node. A task holds one node and one batch at a time."""
+def by_node(members: DataFrame, look: Callable[[pd.DataFrame], np.ndarray], names: list[str]) -> DataFrame:
+    """The rows of whole numbers that `look` finds in each node. A task holds one node and one batch at a time."""
     def each(batches):
         rest = None
         for batch in chain(batches, [None]):
@@ -142,9 +147,10 @@ def by_node(members: DataFrame, look: Callable[[pd.DataFrame], pd.DataFrame], sc
             if ready is not None and len(ready):
                 cuts = np.flatnonzero(np.diff(ready["node"].to_numpy())) + 1
                 found = [look(ready.iloc[a:b]) for a, b in zip([0, *cuts], [*cuts, len(ready)])]
-                yield pd.concat(found, ignore_index=True)
+                yield pd.DataFrame(np.concatenate(found), columns=names)
 
-    return members.repartition("node").sortWithinPartitions("node", "n_shingles", "doc_id").mapInPandas(each, schema)
+    return members.repartition("node").sortWithinPartitions("node", "n_shingles", "doc_id").mapInPandas(
+        each, ", ".join(f"{n} long" for n in names))
 
 
 def sketches_of(node: pd.DataFrame) -> np.ndarray:
@@ -156,7 +162,7 @@ def neighbour_pairs(members: DataFrame, percent: int) -> DataFrame:
     allow for the similarity sought."""
     least = least_agreement(percent, GLANCE)
 
-    def look(node: pd.DataFrame) -> pd.DataFrame:
+    def look(node: pd.DataFrame) -> np.ndarray:
         ids, sketches, found = node["doc_id"].to_numpy(), sketches_of(node), []
         for i in range(1, len(ids)):
             begin = max(0, i - NEIGHBOURS)
@@ -164,16 +170,17 @@ def neighbour_pairs(members: DataFrame, percent: int) -> DataFrame:
             best = int(shares.argmax())
             if shares[best] >= least:
                 found.append(sorted((ids[begin + best], ids[i])))
-        return pd.DataFrame(np.array(found, "int64").reshape(-1, 2), columns=["a", "b"])
+        return np.array(found, "int64").reshape(-1, 2)
 
-    return by_node(members, look, "a long, b long").distinct()
+    return by_node(members, look, ["a", "b"]).distinct()
 
 
 def members_with_partners(members: DataFrame, percent: int) -> DataFrame:
     """The members (node, doc_id, component, n_shingles) of which some other component in their node has one similar enough by sketch."""
+    names = ["node", "doc_id", "component", "n_shingles"]
     least, least_at_a_glance = least_agreement(percent, SKETCH), least_agreement(percent, GLANCE)
 
-    def look(node: pd.DataFrame) -> pd.DataFrame:
+    def look(node: pd.DataFrame) -> np.ndarray:
         groups, whole = node["component"].to_numpy(), sketches_of(node)
         sketches, paired = np.ascontiguousarray(whole[:, :GLANCE]), np.zeros(len(node), bool)
         # Members of the largest component need no comparison among themselves.
@@ -183,9 +190,9 @@ def members_with_partners(members: DataFrame, percent: int) -> DataFrame:
             near = near[(whole[near] == whole[i]).sum(axis=1) >= least]
             paired[near] = True
             paired[i] |= len(near) > 0
-        return node.loc[paired, ["node", "doc_id", "component", "n_shingles"]]
+        return np.stack([node[n].to_numpy()[paired] for n in names], axis=1)
 
-    return by_node(members, look, "node long, doc_id long, component long, n_shingles long")
+    return by_node(members, look, names)
 
 
 def joining_links(sets: list[np.ndarray], groups: list[int], percent: int) -> Iterator[tuple[int, int]]:
@@ -231,12 +238,12 @@ def links_between_groups(members: DataFrame, docs: DataFrame, words: int, percen
     """(a, b): links on whole shingle sets that join different components within a node; at most one less than components."""
     texts = needed_texts(members.select("doc_id"), docs)
 
-    def look(node: pd.DataFrame) -> pd.DataFrame:
+    def look(node: pd.DataFrame) -> np.ndarray:
         ids, sets = node["doc_id"].tolist(), [shingles(t, words) for t in node["text"]]
         found = [sorted((ids[i], ids[j])) for i, j in joining_links(sets, node["component"].tolist(), percent)]
-        return pd.DataFrame(np.array(found, "int64").reshape(-1, 2), columns=["a", "b"])
+        return np.array(found, "int64").reshape(-1, 2)
 
-    return by_node(members.join(texts, "doc_id"), look, "a long, b long").distinct()
+    return by_node(members.join(texts, "doc_id"), look, ["a", "b"]).distinct()
 
 
 def needed_texts(ids: DataFrame, docs: DataFrame) -> DataFrame:

@@ -47,6 +47,14 @@ def test_joining_links_connect_what_all_pairs_connect(monkeypatch, cells):
     assert len(links) < len(set(groups)) and _same_partition(joined, _components(sets, groups, 80))
 
 
+def test_very_large_nodes_branch_on(spark, monkeypatch):
+    """With a low limit, 300 made-up copies of which all are linked still come out as one group."""
+    monkeypatch.setattr(near_duplicates, "LARGE_NODE", 20)
+    texts = list(_copies(300, [1, 2], 5))
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_a_large_group_of_copies_just_below_the_threshold(spark):
     """400 made-up copies, most pairs of which share a little less than 80 % of their shingles."""
     texts = list(_copies(400, [5, 6, 6, 6, 7, 7], 3))
