@@ -7,18 +7,15 @@ probabilities, and their mean over a text tells its main language.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 # Features share this many weight rows, found by hashing.
 ROW_BITS = 18
@@ -26,19 +23,22 @@ ROW_BITS = 18
 TOGETHER = 1 << 20
 
 
-@cache
+# Tables made once. A plain dictionary travels with the tasks, which a cached function does not.
+MADE: dict[str, np.ndarray] = {}
+
+
 def is_letter() -> np.ndarray:
-    """Whether each code point is a letter."""
-    known = np.zeros(sys.maxunicode + 1, bool)
-    for found in LETTERS.finditer("".join(map(chr, range(sys.maxunicode + 1)))):
-        known[found.start():found.end()] = True
-    return known
+    """Whether each code point is a letter by its Unicode category; numbers such as one half are none."""
+    if "letters" not in MADE:
+        MADE["letters"] = np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), bool)
+    return MADE["letters"]
 
 
-@cache
 def multipliers() -> np.ndarray:
     """Odd factors: one for each kind of feature, then one for each letter's place in a word."""
-    return np.random.default_rng(3).integers(1, 2**63, 4 + 64, dtype="uint64") | np.uint64(1)
+    if "factors" not in MADE:
+        MADE["factors"] = np.random.default_rng(3).integers(1, 2**63, 4 + 64, dtype="uint64") | np.uint64(1)
+    return MADE["factors"]
 
 
 @dataclass
@@ -177,7 +177,7 @@ def fit(texts: list[tuple[str, str]], epochs: int = 12, batch: int = 200, piece:
     by_language: list[list[list[str]]] = [[] for _ in languages]
     for text, language in texts:
         for line in text.lower().split("\n"):
-            words = LETTERS.findall(line)[:4 * piece]
+            words = "".join(c if c.isalpha() else " " for c in line).split()[:4 * piece]
             by_language[number[language]] += [words[i:i + piece] for i in range(0, len(words), piece)]
     sequences = []
     for first, own in enumerate(by_language):
