@@ -35,3 +35,9 @@ def test_record_decoding_stays_in_generated_code(spark, sf_small):
     split_lines = [line for line in plan.splitlines() if "split(value" in line]
     assert split_lines and all("*(" in line for line in split_lines)
     assert not any(line.strip().startswith("Filter") or "+- Filter" in line for line in split_lines)
+
+
+def test_rankings_fetch_texts_after_choosing(spark, sf_small):
+    for name in ("latest_tweets", "preview_rows"):
+        versions = [line for line in _plan(getattr(batch, name)(spark, sf_small)).splitlines() if "max_by" in line]
+        assert versions and not any("text#" in line for line in versions), name
