@@ -1,6 +1,6 @@
 """Find and remove passages of benchmark items in training documents.
 
-The benchmark's word windows form a hash set that every task holds; documents are
+The benchmark's word windows form a hash set that is built once and sent to every task; documents are
 scanned once, and every hash hit is verified on the words themselves.
 """
 
@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from tagstream.llm.tables import written
@@ -27,69 +29,113 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
 
 
+class Windows(NamedTuple):
+    """The distinct windows of a block of benchmark items, as arrays that every task can share.
+
+    `hashes` has, for each window length, the sorted hashes of the windows of that length; `firsts` says where
+    in `ids` each of them begins. The items of a window are `owners` from its entry in `bounds` to the next.
+    """
+
+    vocabulary: dict[bytes, int]
+    codes: np.ndarray
+    ids: np.ndarray
+    hashes: dict[int, np.ndarray]
+    firsts: dict[int, np.ndarray]
+    bounds: dict[int, np.ndarray]
+    owners: dict[int, np.ndarray]
+    item_ids: list[str]
+
+
+FACTOR = np.uint64(6364136223846793005)
+
+
+def run_hashes(codes: np.ndarray, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """(length, hash of each run of that many codes), one for every place where such a run can begin."""
+    # Hashes of runs of 1, 2, 4, ... words combine into those of any length.
+    lengths, powers, size = list(lengths), {1: codes}, 1
+    while 2 * size <= max(lengths, default=0):
+        h = powers[size]
+        powers[2 * size] = h[:-size] * FACTOR**np.uint64(size) + h[size:] if len(h) > size else h[:0]
+        size *= 2
+    for length in lengths:
+        n, at = max(0, len(codes) - length + 1), 0
+        found = np.zeros(n, "uint64")
+        for size in sorted(powers, reverse=True):
+            if n and length & size:
+                found = found * FACTOR**np.uint64(size) + powers[size][at:at + n]
+                at += size
+        yield length, found
+
+
+def benchmark_windows(items: list[tuple[str, str | None]], window: int, seed: int = 7) -> Windows:
+    """All windows of the items. No two different windows have the same hash."""
+    vocabulary: dict[bytes, int] = {}
+    split = [[vocabulary.setdefault(w, len(vocabulary) + 1) for w in words(text)] for _, text in items]
+    n_words = np.array([len(own) for own in split], "int64")
+    begins = np.cumsum(n_words) - n_words
+    ids = np.fromiter((i for own in split for i in own), "int32", int(n_words.sum()))
+    codes = np.random.default_rng(seed).integers(1, 2**63, len(vocabulary) + 1, dtype="uint64")
+    item_ids = sorted({item_id for item_id, _ in items})
+    number = {item_id: i for i, item_id in enumerate(item_ids)}
+    item = np.array([number[item_id] for item_id, _ in items], "int32")
+    of_length = np.minimum(n_words, window)
+    hashes, firsts, bounds, owners = {}, {}, {}, {}
+    for length, every in run_hashes(codes[ids], sorted(set(of_length.tolist()) - {0})):
+        own = np.flatnonzero(of_length == length)
+        n = n_words[own] - length + 1
+        first = np.repeat(begins[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        owner, found = np.repeat(item[own], n), every[first]
+        order = np.lexsort((owner, found))
+        first, owner, found = first[order], owner[order], found[order]
+        new = np.append(True, found[1:] != found[:-1])
+        same = np.flatnonzero(~new)
+        if any((ids[first[same] + i] != ids[first[same - 1] + i]).any() for i in range(length)):
+            return benchmark_windows(items, window, seed + 1)
+        once = new | np.append(True, owner[1:] != owner[:-1])
+        hashes[length], firsts[length], owners[length] = found[new], first[new], owner[once]
+        bounds[length] = np.append(np.flatnonzero(new[once]), once.sum())
+    return Windows(vocabulary, codes, ids, hashes, firsts, bounds, owners, item_ids)
+
+
 class WindowSet:
-    """The distinct windows of benchmark items, looked up by a rolling hash over word numbers."""
-
-    def __init__(self, items: list[tuple[str, str | None]], window: int):
-        self.vocabulary: dict[bytes, int] = {}
-        self.items: dict[tuple[int, ...], set[str]] = {}
-        for item_id, text in items:
-            ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)]
-            for at in range(max(1, len(ids) - window + 1) if ids else 0):
-                self.items.setdefault(tuple(ids[at:at + window]), set()).add(item_id)
-        draw = np.random.default_rng(7)
-        self.codes = draw.integers(1, 2**63, len(self.vocabulary) + 1, dtype="uint64")
-        self.factor = np.uint64(6364136223846793005)
-        self.hashes = {}
+    """Looks up benchmark windows in texts by a rolling hash over word numbers."""
+
+    def __init__(self, windows: Windows):
+        self.windows = windows
         self.maybe = np.zeros(1 << 22, bool)
-        for length in sorted({len(w) for w in self.items}):
-            own = np.array([w for w in self.items if len(w) == length])
-            found = np.zeros(len(own), "uint64")
-            for column in own.T:
-                found = found * self.factor + self.codes[column]
-            self.hashes[length] = np.sort(found)
-            self.maybe[found >> np.uint64(42)] = True
-
-    def hits(self, ids: np.ndarray) -> Iterator[tuple[int, int, set[str]]]:
+        for hashes in windows.hashes.values():
+            self.maybe[hashes >> np.uint64(42)] = True
+
+    def hits(self, ids: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """(first word, length, items) of each benchmark window that occurs in a row of word numbers."""
-        # Hashes of runs of 1, 2, 4, ... words combine into those of any length.
-        powers = {1: self.codes[ids]}
-        size, most = 1, max(self.hashes, default=0)
-        while 2 * size <= most:
-            h = powers[size]
-            powers[2 * size] = h[:-size] * self.factor**np.uint64(size) + h[size:] if len(h) > size else h[:0]
-            size *= 2
-        known = ids > 0
-        for length, hashes in self.hashes.items():
-            n = len(ids) - length + 1
-            if n <= 0:
-                continue
-            found, at = np.zeros(n, "uint64"), 0
-            for size in sorted(powers, reverse=True):
-                if length & size:
-                    found = found * self.factor**np.uint64(size) + powers[size][at:at + n]
-                    at += size
-            near = np.flatnonzero(self.maybe[found >> np.uint64(42)] & known[:n] & known[length - 1:])
-            near = near[hashes[np.searchsorted(hashes, found[near]).clip(max=len(hashes) - 1)] == found[near]]
-            for first in near.tolist():
-                if own := self.items.get(tuple(ids[first:first + length].tolist())):
-                    yield first, length, own
+        own, known = self.windows, ids > 0
+        for length, found in run_hashes(own.codes[ids], own.hashes):
+            n, hashes = len(found), own.hashes[length]
+            near = np.flatnonzero(self.maybe[found >> np.uint64(42)] & known[:n] & known[len(ids) - n:])
+            at = np.searchsorted(hashes, found[near]).clip(max=len(hashes) - 1)
+            same = hashes[at] == found[near]
+            near, at = near[same], at[same]
+            for i in range(length):
+                same = ids[near + i] == own.ids[own.firsts[length][at] + i]
+                near, at = near[same], at[same]
+            for first, w in zip(near.tolist(), at.tolist()):
+                yield first, length, own.owners[length][own.bounds[length][w]:own.bounds[length][w + 1]]
 
     def scan(self, texts: list[str | None]) -> Iterator[tuple[int, list[tuple[int, int]], set[str]]]:
         """Per text: its number of words, the maximal runs of words inside any window, the items."""
         split = [words(t) for t in texts]
-        get, ends = self.vocabulary.get, np.cumsum([0] + [len(w) + 1 for w in split])
+        get, ends = self.windows.vocabulary.get, np.cumsum([0] + [len(w) + 1 for w in split])
         # One row for all texts; an unknown word stands between them.
         ids = np.fromiter((get(w, 0) for own in split for w in (*own, b" ")), "int64", int(ends[-1]))
         spans: dict[int, list[tuple[int, int]]] = {}
-        items: dict[int, set[str]] = {}
-        if self.items:
+        items: dict[int, set[int]] = {}
+        if self.windows.hashes:
             for first, length, own in self.hits(ids):
                 doc = int(np.searchsorted(ends, first, side="right")) - 1
                 spans.setdefault(doc, []).append((first - int(ends[doc]), first - int(ends[doc]) + length))
-                items.setdefault(doc, set()).update(own)
+                items.setdefault(doc, set()).update(own.tolist())
         for doc, own in enumerate(split):
-            yield len(own), merged(spans.get(doc, [])), items.get(doc, set())
+            yield len(own), merged(spans.get(doc, [])), {self.windows.item_ids[i] for i in items.get(doc, ())}
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -108,13 +154,15 @@ def n_blocks(benchmark: DataFrame) -> int:
     return total // BLOCK_CHARS + 1
 
 
-def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str | None]]]:
-    """The items in blocks of bounded text size, read one block at a time."""
+def benchmark_blocks(benchmark: DataFrame, window: int) -> Iterator[Broadcast[tuple]]:
+    """The windows of the items in blocks of bounded text size, each built once and sent to all tasks."""
     rows = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     n = n_blocks(benchmark)
     for block in range(n):
         own = rows if n == 1 else rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == block)
-        yield [(r.item_id, r.text) for r in own.collect()]
+        windows = benchmark_windows([(r.item_id, r.text) for r in own.collect()], window)
+        # A plain tuple, so that tasks can read it without this module.
+        yield benchmark.sparkSession.sparkContext.broadcast(tuple(windows))
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
@@ -124,27 +172,26 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13) -
     window. `spans` are maximal runs of hit words as (start, end) word numbers, `items`
     the ids of items with a window in the document, sorted as strings. A null or
     wordless text has 0 words and no spans; items without words or id match nothing.
-    Repeated document rows come back as often as they occur for a benchmark of one
-    block; several blocks are joined by doc_id, which must then be unique.
+    Repeated document rows come back as often as they occur.
     """
-    schema = "doc_id long, n_words long, spans array<struct<start: int, end: int>>, items array<string>"
-    types = [pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])),
+    schema = "doc_id long, version long, n_words long, spans array<struct<start: int, end: int>>, items array<string>"
+    types = [pa.int64()] * 3 + [pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])),
              pa.list_(pa.string())]
-    names = ["doc_id", "n_words", "spans", "items"]
+    names = ["doc_id", "version", "n_words", "spans", "items"]
     parts = []
-    for items in benchmark_blocks(benchmark):
-        def scan(batches, items=items):
-            windows = WindowSet(items, window)
+    for block in benchmark_blocks(benchmark, window):
+        def scan(batches, block=block):
+            windows = WindowSet(Windows(*block.value))
             for batch in batches:
                 for at in range(0, batch.num_rows, 500):
-                    doc_ids, texts = (batch.column(i).slice(at, 500).to_pylist() for i in (0, 1))
-                    rows = [(doc_id, n, [{"start": a, "end": b} for a, b in spans], sorted(own))
-                            for doc_id, (n, spans, own) in zip(doc_ids, windows.scan(texts))]
+                    doc_ids, versions, texts = (c.slice(at, 500).to_pylist() for c in batch.columns)
+                    rows = [(doc_id, version, n, [{"start": a, "end": b} for a, b in spans], sorted(own))
+                            for doc_id, version, (n, spans, own) in zip(doc_ids, versions, windows.scan(texts))]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-        parts.append(docs.select("doc_id", "text").mapInArrow(scan, schema))
+        parts.append(docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(scan, schema))
     if len(parts) == 1:
-        return parts[0]
+        return parts[0].drop("version")
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part)
@@ -153,8 +200,11 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13) -
     def joined(spans):
         return merged((s.start, s.end) for s in spans)
 
-    return (every.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("s"),
-                                        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    # Every block returns each row once, so a row that occurs twice comes back twice from each.
+    return (every.groupBy("doc_id", "version").agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("s"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.explode(F.array_repeat(F.lit(0), (F.count(F.lit(1)) / len(parts)).cast("int"))).alias("copy"))
             .select("doc_id", "n_words", joined("s").alias("spans"), "items"))
 
 
@@ -184,10 +234,10 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, sh
         return pa.RecordBatch.from_arrays(columns, part.schema.names[:len(schema)]).filter(pa.array(keep, pa.bool_()))
 
     if n_blocks(benchmark) == 1:
-        items = next(benchmark_blocks(benchmark))
+        block = next(benchmark_blocks(benchmark, window))
 
         def clean(batches):
-            windows = WindowSet(items, window)
+            windows = WindowSet(Windows(*block.value))
             for batch in batches:
                 for at in range(0, batch.num_rows, 500):
                     part = batch.slice(at, 500)
