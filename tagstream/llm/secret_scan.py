@@ -37,7 +37,7 @@ ASSIGNMENT = Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']
 ACCESS_KEY = Rule("access", r"AKIA[A-Z0-9]+", 16, 0, ("akia",))
 HEX_RUN = Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 32)
 PRIVATE_KEY = Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 40, 0, ("private key",))
-WEB_TOKEN = Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40, 0, ("eyj",))
+WEB_TOKEN = Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++", 40, 0, ("eyj",))
 RULES = (ASSIGNMENT, ACCESS_KEY, HEX_RUN, PRIVATE_KEY, WEB_TOKEN)
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -66,7 +66,8 @@ def content_address(text: Column) -> Column:
 def scan_new_texts(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Scan the texts that the ledger folder lacks for these rules; return its (blob, spans).
 
-    The ledger keeps one folder for each version of the rules, which runs add to.
+    The ledger keeps one folder for each version of the rules, which runs add to. Runs at the same
+    time may both add a text; it is read once.
     """
     spark, path = docs.sparkSession, f"{ledger}/rules={rules_version(rules)}"
     texts = docs.select(content_address(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
@@ -87,7 +88,7 @@ def scan_new_texts(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
 
     (texts.groupBy("blob").agg(F.first("text").alias("text")).mapInArrow(scan, schema)
      .write.mode("append").parquet(path))
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).dropDuplicates(["blob"])
 
 
 def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
