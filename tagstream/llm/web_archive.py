@@ -16,14 +16,17 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-SKIPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# A tag that is never closed runs to the end of the page. So every pattern reads each part of a page once.
+SKIPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b[^>]*(?:>|\Z).*?(?:</\1\s*>|\Z)", re.S | re.I)
 BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|title|blockquote|pre)\b"
-                    r"[^>]*>", re.I)
-TAGS = re.compile(r"</?[A-Za-z!][^>]*>")
+                    r"[^>]*(?:>|\Z)", re.I)
+TAGS = re.compile(r"</?[A-Za-z!][^>]*(?:>|\Z)")
 BLANKS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)""", re.I)
+TITLE = re.compile(r"<title\b[^>]*(?:>|\Z)", re.I)
+TITLE_END = re.compile(r"</title", re.I)
+ANCHOR = re.compile(r"<a\s([^>]*)", re.I)
+TARGET = re.compile(r"""href\s*=\s*["']?([^"'\s>]+)""", re.I)
 
 COLUMNS = ["record_id", "record_type", "refers_to", "target_uri", "date", "content_type", "block_digest",
            "payload_digest", "content_length", "block"]
@@ -44,13 +47,20 @@ def on_one_line(value: str) -> str:
     return " ".join(value.split())
 
 
+def title_of(page: str) -> str | None:
+    begin = TITLE.search(page)
+    end = begin and TITLE_END.search(page, begin.end())
+    return on_one_line(html.unescape(page[begin.end():end.start()])) if end else None
+
+
 def metadata_fields(page: str, http_headers: str, max_links: int | None) -> str:
     """The title, the response's own headers and the outgoing links, as header fields."""
-    title = TITLE.search(page)
-    fields = [("title", on_one_line(html.unescape(title[1])))] if title else []
+    title = title_of(page)
+    fields = [("title", title)] if title is not None else []
     fields += [("http-" + name.strip().lower(), on_one_line(value)) for line in http_headers.splitlines()
                for name, colon, value in [line.partition(":")] if colon]
-    fields += [("outlink", on_one_line(html.unescape(link))) for link in LINK.findall(page)[:max_links]]
+    links = [link[1] for anchor in ANCHOR.finditer(page) if (link := TARGET.search(anchor[1]))]
+    fields += [("outlink", on_one_line(html.unescape(link))) for link in links[:max_links]]
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
 
