@@ -19,7 +19,8 @@ class Kind:
     """A kind of personal data: its pattern and a cheap sign that a text may hold it.
 
     Repetitions are possessive: they match the same text as greedy ones here and need no
-    stack for long runs.
+    stack for long runs. A match begins only where a run of its characters does, or where the last match
+    ended, so that a long run is read once and not again from each of its characters.
     """
 
     name: str
@@ -28,8 +29,8 @@ class Kind:
 
 
 KINDS = (
-    Kind("email", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
-    Kind("ip", r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "."),
+    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
+    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "."),
     # Only runs of at least 13 digits can be card numbers.
     Kind("card", r"(?=(?:[0-9][\x20-]?){12}[0-9])[0-9]++(?:[\x20-][0-9]++)*+", ""),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
