@@ -1,8 +1,9 @@
-"""Fingerprints of documents by weighted minwise sampling, in built-in functions only.
+"""Fingerprints of documents by consistent weighted sampling, in built-in functions only.
 
-Each distinct word weighs as often as it occurs: its n occurrences are n numbered pieces.
-Every piece falls into one of many bins by its hash, and the least piece of each bin is
-picked. Two documents pick the same in a bin with the probability of their generalised Jaccard
+Each distinct word weighs as often as it occurs. Its weight is dealt to many bins in numbered
+units. In each bin every word draws a sample from gamma-distributed numbers that depend on the word and bin
+alone: a level at or below its weight there, and a rank. The word with the least rank is picked with its level.
+Two documents pick the same in a bin with the probability of their generalised Jaccard
 similarity, the sum of the smaller weights over the sum of the larger.
 """
 
@@ -10,12 +11,33 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-BINS = 128
+def units(word: Column, weight: Column) -> Column:
+    """The units of a word's weight, numbered from 1: the bin in 7 bits, then the word in 56."""
+    return F.transform(F.sequence(F.lit(1), weight), lambda i: F.shiftleft(
+        F.shiftrightunsigned(F.xxhash64(word, i), 57), 56) + F.shiftrightunsigned(word, 8))
 
 
-def pieces(word: Column, weight: Column) -> Column:
-    """The pieces of a word, numbered from 1 to its weight: the bin in 7 bits, then the rank there in 55."""
-    return F.transform(F.sequence(F.lit(1), weight), lambda i: F.shiftrightunsigned(F.xxhash64(word, i), 2))
+def run_starts(array: str) -> Column:
+    """Where each run of equal entries begins in a sorted array column."""
+    return F.filter(F.transform(array, lambda x, i: F.when((i == 0) | (x != F.get(array, i - 1)), i)), lambda i: i.isNotNull())
+
+
+def drawn(unit: Column, weight: Column) -> Column:
+    """What a word draws in a bin: r and c of the gamma distribution with shape 2 and b, uniform from 0 to 1."""
+    def uniform(seed: int, shift: int, bits: int) -> Column:
+        return (F.shiftrightunsigned(F.xxhash64(unit, F.lit(seed)), shift).bitwiseAND((1 << bits) - 1) + 0.5) / float(1 << bits)
+
+    return F.struct(unit.alias("unit"), weight.alias("weight"), (-F.ln(uniform(1, 43, 21) * uniform(1, 22, 21))).alias("r"),
+                    F.ln(-F.ln(uniform(2, 32, 32) * uniform(2, 0, 32))).alias("log_c"), uniform(1, 0, 22).alias("b"))
+
+
+def sampled(d: Column) -> Column:
+    """The sample of a word in a bin: the bin in 7 bits, the rank in 32, and the word with its level in 24."""
+    level = F.when(d.weight == 1, F.lit(0).cast("long")).otherwise(F.floor(F.ln(d.weight) / d.r + d.b))
+    # The logarithm of the rank always lies between -128 and 128.
+    rank = F.floor((d.log_c - d.r * (level - d.b + 1) + 128) * float(1 << 24))
+    return (F.shiftleft(F.shiftright(d.unit, 56), 56) + F.shiftleft(rank, 24)
+            + F.xxhash64(d.unit, level).bitwiseAND((1 << 24) - 1))
 
 
 def with_fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
@@ -24,17 +46,23 @@ def with_fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
     Words are separated by blanks. A null or empty text has no picks; equal texts have equal picks.
     """
     words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"\s+"), lambda w: w != "")
-    codes, starts, picks = "_codes", "_starts", "_picks"
     # Each step is a column of its own, so that the next can refer to it many times.
+    codes, starts, dealt, runs, draws, picks = (f"_{into}_{c}" for c in ("codes", "starts", "units", "runs", "draws", "picks"))
+
+    def until_next(places: str, array: str, at: Column, i: Column) -> Column:
+        return F.coalesce(F.get(places, i + 1), F.size(array)) - at
+
     return (df.withColumn(codes, F.sort_array(F.transform(words, lambda w: F.xxhash64(w))))
-            .withColumn(starts, F.filter(F.transform(codes, lambda w, i: F.when(
-                (i == 0) | (w != F.get(codes, i - 1)), i)), lambda i: i.isNotNull()))
-            .withColumn(picks, F.sort_array(F.flatten(F.transform(starts, lambda at, i: pieces(
-                F.get(codes, at), F.coalesce(F.get(starts, i + 1), F.size(codes)) - at)))))
+            .withColumn(starts, run_starts(codes))
+            .withColumn(dealt, F.sort_array(F.flatten(F.transform(starts, lambda at, i: units(
+                F.get(codes, at), until_next(starts, codes, at, i))))))
+            .withColumn(runs, run_starts(dealt))
+            .withColumn(draws, F.transform(runs, lambda at, i: drawn(F.get(dealt, at), until_next(runs, dealt, at, i))))
+            .withColumn(picks, F.sort_array(F.transform(draws, sampled)))
             .withColumn(into, F.transform(F.filter(picks, lambda p, i: (i == 0) | (
-                F.shiftright(p, 55) != F.shiftright(F.get(picks, i - 1), 55))),
-                lambda p: F.shiftleft(F.shiftright(p, 55), 24) + p.bitwiseAND((1 << 24) - 1)))
-            .drop(codes, starts, picks))
+                F.shiftright(p, 56) != F.shiftright(F.get(picks, i - 1), 56))),
+                lambda p: F.shiftleft(F.shiftright(p, 56), 24) + p.bitwiseAND((1 << 24) - 1)))
+            .drop(codes, starts, dealt, runs, draws, picks))
 
 
 def likeness(a: Column, b: Column) -> Column:
