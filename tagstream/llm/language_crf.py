@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tagstream.llm.tables import part_of
+
 UNDETERMINED = "und"
 # Features share this many weight rows, found by hashing.
 ROW_BITS = 18
@@ -164,10 +166,11 @@ def make_batch(sequences: list[tuple[np.ndarray, np.ndarray]], words: Words, siz
 
 
 def fit(texts: list[tuple[str, str]], epochs: int = 12, batch: int = 200, piece: int = 12,
-        rate: float = 0.5, seed: int = 5) -> LanguageModel:
+        rate: float = 0.5, seed: int = 5, sequences_each: int = 6000) -> LanguageModel:
     """Fit the field to (text, language) pairs.
 
-    Training sequences join pieces of up to `piece` words, three in four times from the same
+    At most `sequences_each` training sequences are drawn for each language, from all lines of its texts.
+    They join pieces of up to `piece` words, three in four times from the same
     language, so that the transitions see both steady and switching text. Features of words that
     occur only once keep no weight.
     """
@@ -177,11 +180,11 @@ def fit(texts: list[tuple[str, str]], epochs: int = 12, batch: int = 200, piece:
     by_language: list[list[list[str]]] = [[] for _ in languages]
     for text, language in texts:
         for line in text.lower().split("\n"):
-            words = "".join(c if c.isalpha() else " " for c in line).split()[:4 * piece]
+            words = "".join(c if c.isalpha() else " " for c in line).split()
             by_language[number[language]] += [words[i:i + piece] for i in range(0, len(words), piece)]
     sequences = []
     for first, own in enumerate(by_language):
-        for i in draw.permutation(len(own))[:6000].tolist():
+        for i in draw.permutation(len(own))[:sequences_each].tolist():
             parts, language = [(first, own[i])], first
             for _ in range(2):
                 if draw.random() < 0.25:
@@ -218,10 +221,10 @@ def fit(texts: list[tuple[str, str]], epochs: int = 12, batch: int = 200, piece:
     return model
 
 
-def fit_on_sample(docs: DataFrame, per_language: int = 600) -> LanguageModel:
+def fit_on_sample(docs: DataFrame, per_language: int = 600, example_chars: int = 4000) -> LanguageModel:
     """Fit on about `per_language` documents of each value of `lang`, drawn by a hash of doc_id.
 
-    Rows without text or lang are no examples. The sample is bounded so that fitting takes the same
+    Of a longer text, `example_chars` characters from a drawn place are the example; predictions read whole texts. Rows without text or lang are no examples. The sample is bounded so that fitting takes the same
     time for any number of documents.
     """
     labelled = docs.where("text is not null and lang is not null")
@@ -230,8 +233,7 @@ def fit_on_sample(docs: DataFrame, per_language: int = 600) -> LanguageModel:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
-    # The first 20,000 characters of an example are plenty for fitting; predictions read whole texts.
-    sample = labelled.where(drawn).select("doc_id", F.substring("text", 1, 20_000).alias("text"), "lang").collect()
+    sample = labelled.where(drawn).select("doc_id", part_of(F.col("text"), example_chars).alias("text"), "lang").collect()
     return fit([(r.text, r.lang) for r in sorted(sample, key=lambda r: (r.doc_id, r.text))])
 
 

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tagstream.llm.tables import part_of
+
 WORDS = re.compile(r"[^\W_]+(?:\.[0-9]+)?")
 UNKNOWN = "unknown"
 
@@ -159,12 +161,17 @@ def run_end(lines: list[tuple[int, list[str]]], first: int, longest: int) -> int
     return end
 
 
-def fit_on_sample(docs: DataFrame, n_docs: int = 400) -> LicenceModel:
-    """Fit with lines of about n_docs documents, drawn by a hash of doc_id, as text without licence."""
+def fit_on_sample(docs: DataFrame, n_docs: int = 400, lines_each: int = 5, line_chars: int = 1000) -> LicenceModel:
+    """Fit with lines of about n_docs documents, drawn by a hash of doc_id, as text without licence.
+
+    Of each document `lines_each` lines are drawn from its whole text, and of a longer line `line_chars` characters.
+    """
     total = docs.count()
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < min(1.0, n_docs / max(total, 1)) * (1 << 30)
-    sample = docs.where(drawn).select("doc_id", F.substring("text", 1, 5_000).alias("text")).collect()
-    return fit([line for r in sorted(sample, key=lambda r: r.doc_id) for line in (r.text or "").split("\n")[:5]])
+    sampled = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < min(1.0, n_docs / max(total, 1)) * (1 << 30)
+    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(
+        F.xxhash64(line, i).alias("order"), part_of(line, line_chars).alias("line")))
+    sample = docs.where(sampled).select("doc_id", F.slice(F.array_sort(lines), 1, lines_each).line.alias("lines")).collect()
+    return fit([line for r in sorted(sample, key=lambda r: (r.doc_id is None, r.doc_id)) for line in r.lines or ()])
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, least_probability: float = 0.5,

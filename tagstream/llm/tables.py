@@ -18,6 +18,12 @@ def written(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def part_of(text: Column, chars: int) -> Column:
+    """At most `chars` characters of a text, from a place drawn by its hash."""
+    room = F.greatest(F.lit(0), F.length(text) - chars)
+    return F.substring(text, (F.pmod(F.xxhash64(text), room + 1) + 1).cast("int"), F.lit(chars))
+
+
 def with_next(df: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     """df with columns of the next row by ascending key; the row after the last is the first.
 
