@@ -190,6 +190,14 @@ def test_fingerprints_weigh_a_dominant_word(spark):
         assert abs(np.mean([r[0] for r in df.select(fingerprints.likeness(df.fa, df.fb)).collect()]) - true) < 0.04
 
 
+def test_fingerprints_weigh_words_that_differ_only_in_number(spark):
+    # The same words in both texts, 900 against 300 and 20 against 60 times.
+    pairs = [(" ".join([f"a{i}"] * 900 + [f"b{i}"] * 20), " ".join([f"a{i}"] * 300 + [f"b{i}"] * 60)) for i in range(40)]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    df = fingerprints.with_fingerprint(fingerprints.with_fingerprint(df, "a", "fa"), "b", "fb")
+    assert abs(np.mean([r[0] for r in df.select(fingerprints.likeness(df.fa, df.fb)).collect()]) - 320 / 960) < 0.03
+
+
 def test_words_that_disclose_an_address_are_found(spark, none):
     # Invented people and addresses.
     rows = [(i, f"{prose(5)} Zebedee wrote {prose(3)} zed@example.org {prose(6)}") for i in range(6)] \
