@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 def units(word: Column, weight: Column) -> Column:
-    """The units of a word's weight, numbered from 1: the bin in 7 bits, then the word in 56."""
-    return F.transform(F.sequence(F.lit(1), weight), lambda i: F.shiftleft(
-        F.shiftrightunsigned(F.xxhash64(word, i), 57), 56) + F.shiftrightunsigned(word, 8))
+    """The units of a word's weight, numbered from 1: the bin in 7 bits, then 56 random bits of the word in that bin."""
+    def of(i: Column) -> Column:
+        place = F.shiftrightunsigned(F.xxhash64(word, i), 57)
+        return F.shiftleft(place, 56) + F.shiftrightunsigned(F.xxhash64(word, place), 8)
+
+    return F.transform(F.sequence(F.lit(1), weight), of)
 
 
 def run_starts(array: str) -> Column:
@@ -22,22 +25,22 @@ def run_starts(array: str) -> Column:
     return F.filter(F.transform(array, lambda x, i: F.when((i == 0) | (x != F.get(array, i - 1)), i)), lambda i: i.isNotNull())
 
 
-def drawn(unit: Column, weight: Column) -> Column:
-    """What a word draws in a bin: r and c of the gamma distribution with shape 2 and b, uniform from 0 to 1."""
-    def uniform(seed: int, shift: int, bits: int) -> Column:
-        return (F.shiftrightunsigned(F.xxhash64(unit, F.lit(seed)), shift).bitwiseAND((1 << bits) - 1) + 0.5) / float(1 << bits)
+def sampled(unit: Column, weight: Column) -> Column:
+    """The sample of a word in a bin: the bin in 7 bits, the rank in 32, and the word with its level in 24."""
+    def uniform(bits: Column, shift: int, n: int) -> Column:
+        return (F.shiftrightunsigned(bits, shift).bitwiseAND((1 << n) - 1) + 0.5) / float(1 << n)
 
-    return F.struct(unit.alias("unit"), weight.alias("weight"), (-F.ln(uniform(1, 43, 21) * uniform(1, 22, 21))).alias("r"),
-                    F.ln(-F.ln(uniform(2, 32, 32) * uniform(2, 0, 32))).alias("log_c"), uniform(1, 0, 22).alias("b"))
+    # r and c follow the gamma distribution with shape 2, b is uniform.
+    more = F.xxhash64(unit)
+    r, c, b = -F.ln(uniform(unit, 38, 18) * uniform(unit, 20, 18)), -F.ln(uniform(more, 32, 32) * uniform(more, 0, 32)), uniform(unit, 0, 20)
 
+    def pick(level: Column) -> Column:
+        # The logarithm of the rank always lies between -128 and 128.
+        rank = F.floor((F.ln(c) - r * (level - b + 1) + 128) * float(1 << 24))
+        return (F.shiftleft(F.shiftright(unit, 56), 56) + F.shiftleft(rank, 24)
+                + (unit.bitwiseXOR(level * 0x9E3779B1)).bitwiseAND((1 << 24) - 1))
 
-def sampled(d: Column) -> Column:
-    """The sample of a word in a bin: the bin in 7 bits, the rank in 32, and the word with its level in 24."""
-    level = F.when(d.weight == 1, F.lit(0).cast("long")).otherwise(F.floor(F.ln(d.weight) / d.r + d.b))
-    # The logarithm of the rank always lies between -128 and 128.
-    rank = F.floor((d.log_c - d.r * (level - d.b + 1) + 128) * float(1 << 24))
-    return (F.shiftleft(F.shiftright(d.unit, 56), 56) + F.shiftleft(rank, 24)
-            + F.xxhash64(d.unit, level).bitwiseAND((1 << 24) - 1))
+    return F.when(weight == 1, pick(F.lit(0).cast("long"))).otherwise(pick(F.floor(F.ln(weight) / r + b)))
 
 
 def with_fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
@@ -47,7 +50,7 @@ def with_fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
     """
     words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"\s+"), lambda w: w != "")
     # Each step is a column of its own, so that the next can refer to it many times.
-    codes, starts, dealt, runs, draws, picks = (f"_{into}_{c}" for c in ("codes", "starts", "units", "runs", "draws", "picks"))
+    codes, starts, dealt, runs, picks = (f"_{into}_{c}" for c in ("codes", "starts", "units", "runs", "picks"))
 
     def until_next(places: str, array: str, at: Column, i: Column) -> Column:
         return F.coalesce(F.get(places, i + 1), F.size(array)) - at
@@ -57,12 +60,12 @@ def with_fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
             .withColumn(dealt, F.sort_array(F.flatten(F.transform(starts, lambda at, i: units(
                 F.get(codes, at), until_next(starts, codes, at, i))))))
             .withColumn(runs, run_starts(dealt))
-            .withColumn(draws, F.transform(runs, lambda at, i: drawn(F.get(dealt, at), until_next(runs, dealt, at, i))))
-            .withColumn(picks, F.sort_array(F.transform(draws, sampled)))
+            .withColumn(picks, F.sort_array(F.transform(F.array_distinct(dealt), lambda unit, i: sampled(
+                unit, until_next(runs, dealt, F.get(runs, i), i)))))
             .withColumn(into, F.transform(F.filter(picks, lambda p, i: (i == 0) | (
                 F.shiftright(p, 56) != F.shiftright(F.get(picks, i - 1), 56))),
                 lambda p: F.shiftleft(F.shiftright(p, 56), 24) + p.bitwiseAND((1 << 24) - 1)))
-            .drop(codes, starts, dealt, runs, draws, picks))
+            .drop(codes, starts, dealt, runs, picks))
 
 
 def likeness(a: Column, b: Column) -> Column:
