@@ -16,11 +16,11 @@ from tagstream.operators.components import connected_components
 
 
 def geo_hotspots(feed: DataFrame, cell_degrees: float = 1.0, min_statuses: int = 5,
-                 skip_null_island: bool = True) -> DataFrame:
+                 skip_null_island: bool = False) -> DataFrame:
     """(hotspot, center_lat, center_lon, n_statuses, n_cells), largest first.
 
     ``hotspot`` names the hotspot by its smallest cell ('row:col' of the grid);
-    (0.0, 0.0) is a placeholder location and is skipped unless asked otherwise.
+    some feeds use (0.0, 0.0) as a placeholder location, which ``skip_null_island`` leaves out.
     """
     located = feed.where(F.col("geo.latitude").isNotNull() & F.col("geo.longitude").isNotNull())
     points = status_facts(located, _geo=F.col("geo")).select(

@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from tagstream.operators.forecast import tag_volume_forecast
 from tagstream.operators.geo import geo_hotspots
@@ -37,7 +38,8 @@ def test_forecast_equals_least_squares(spark):
     assert got["up"].rising and not got["down"].rising
 
 
-def test_hotspots_equal_union_find(spark):
+@pytest.mark.parametrize("skip", [False, True])
+def test_hotspots_equal_union_find(spark, skip):
     # Made-up geotagged statuses: three clusters (one across the antimeridian), noise, and (0, 0).
     rng = random.Random(9)
     rows, i = [], 0
@@ -59,14 +61,14 @@ def test_hotspots_equal_union_find(spark):
     for _ in range(9):
         add(0.0, 0.0)
     feed = spark.createDataFrame(rows, "id long, received_at timestamp, geo struct<latitude:double,longitude:double>")
-    result = geo_hotspots(feed, min_statuses=5).collect()
+    result = geo_hotspots(feed, min_statuses=5, **({"skip_null_island": True} if skip else {})).collect()
     got = {(r.n_statuses, r.n_cells) for r in result}
     across = [r for r in result if r.n_statuses == 24]
     assert len(across) == 1 and abs(abs(across[0].center_lon) - 180.0) < 1e-6
 
     counts = {}
     for _, _, g in rows:
-        if g["latitude"] == 0.0 and g["longitude"] == 0.0:
+        if skip and g["latitude"] == 0.0 and g["longitude"] == 0.0:
             continue
         cell = (math.floor(g["latitude"]), math.floor(g["longitude"]) % 360)
         counts[cell] = counts.get(cell, 0) + 1
