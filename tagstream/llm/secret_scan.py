@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tagstream.llm.tables import written
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -88,7 +90,8 @@ def scan_new_texts(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
 
     (texts.groupBy("blob").agg(F.first("text").alias("text")).mapInArrow(scan, schema)
      .write.mode("append").parquet(path))
-    return spark.read.schema(schema).parquet(path).dropDuplicates(["blob"])
+    # Written before it is joined, so that Spark can split a text that very many documents share.
+    return written(spark.read.schema(schema).parquet(path).dropDuplicates(["blob"]), "secret-findings")
 
 
 def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
