@@ -11,10 +11,10 @@ from tagstream.operators.topic_ops import word_counts
 from tagstream.session import run_dir
 from tagstream.sources.store import PostStore
 from tagstream.sources.tables import read_table
-from tagstream.sources.topics import TopicSource, land_records
-from tagstream.streaming.ingest import StoreNotEmpty, start_ingest, write_ingest_batch
+from tagstream.sources.topics import TopicSource, land_records, land_shares
+from tagstream.streaming.ingest import StoreNotEmpty, start_ingest, start_ingest_group, write_ingest_batch
 from tagstream.streaming.live import DASHBOARD, LiveCharts
-from tagstream.streaming.progress import run_to_end
+from tagstream.streaming.progress import run_all_to_end, run_to_end
 from tagstream.streaming.windowed import running_word_counts, start_word_count
 
 from compare import assert_same, duckdb_rows, normalise
@@ -52,6 +52,23 @@ def test_stream_ingest_equals_batch_in_any_order(spark, sf_small):
     _same_rows(store.current_tags(), ingest_hashtags(messages))
 
 
+def test_consumers_share_bounded_batches(spark, sf_small):
+    messages, root = read_table(spark, sf_small, "messages"), run_dir(spark, "group-test")
+    records = post_records(messages)
+    sources = land_shares(records, f"{root}/topics", 60, 3)
+    queries = start_ingest_group(spark, sources, f"{root}/store", f"{root}/ck", trigger=CAUGHT_UP)
+    run_all_to_end(queries)
+    read = [[p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] for q in queries]
+    assert len(read) == 3 and all(read) and max(map(max, read)) <= 60 and sum(map(sum, read)) == records.count()
+    store = PostStore(spark, f"{root}/store")
+    assert store.posts().select("batch_id").distinct().count() == sum(map(len, read))
+    _same_rows(store.current_posts().select(*ingest_posts(messages).columns), ingest_posts(messages))
+    _same_rows(store.current_tags(), ingest_hashtags(messages))
+    with pytest.raises(StoreNotEmpty):
+        start_ingest_group(spark, sources[:2], f"{root}/store", f"{root}/ck", trigger=CAUGHT_UP)
+    assert land_shares(records.limit(0), f"{root}/none", 60, 3) == []
+
+
 def test_crash_between_table_writes_then_restart(spark, sf_small, monkeypatch):
     source = _landed_reversed(spark, sf_small, per_file=200)
     root = run_dir(spark, "crash-test")
