@@ -8,10 +8,12 @@ the pieces are then placed by their rank within their length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,18 +22,60 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tagstream.llm.tables import written
+from tagstream.llm.token_alignment import byte_of_character
 
 # Chunks whose token ids a task remembers; beyond it the memory starts afresh.
 REMEMBERED_CHUNKS = 500_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, block long, nth long"
 RANK_BITS = 40
+# How a word tokenizer must prepare text for its words to be encoded one by one.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+STEPS = {"normalizer": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+         "pre_tokenizer": [{"type": "Split", "pattern": {"Regex": SPLIT}, "behavior": "Removed", "invert": True},
+                           {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+# Letters that are composed already and have one small letter each: Latin and Cyrillic.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ňŊ-žЀ-ѿ"
+PLAIN = re.compile(f"[!-~{LETTERS}]{{1,500}}")
+WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^0-9{LETTERS}]+")
+# Ends a word in the fast encoder; no UTF-8 text has this byte.
+END = b"\xff"
+
+
+def word_encoder(tokenizer) -> tuple[Callable[[bytes], list[int]], list[bytes]] | None:
+    """A faster encoder of single words from the same vocabulary, and the little-endian id for each of its numbers.
+
+    The vocabulary must number its 256 bytes, then the same bytes at the end of a word, then all merges in
+    order. A byte and the end of its word then merge first. None for tokenizers of another kind.
+    """
+    made = json.loads(tokenizer.to_str())
+    model, merged = made["model"], 2 * 256
+    if any((made[k] or {}).get("normalizers" if k == "normalizer" else "pretokenizers") != v for k, v in STEPS.items()) \
+            or model["type"] != "BPE" or model["end_of_word_suffix"] != "</w>" or made["post_processor"] \
+            or any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")):
+        return None
+    vocab, of = model["vocab"], byte_of_character()
+    if any(vocab.get("".join(pair)) != merged + i for i, pair in enumerate(model["merges"])) \
+            or len(vocab) != merged + len(model["merges"]):
+        return None
+    from tiktoken import Encoding
+
+    ranks, ids = {}, [b""] * len(vocab)
+    for entry, i in vocab.items():
+        ends = entry.endswith("</w>") and i >= 256
+        rank = i if i >= merged else (i + 256) % merged
+        ranks[bytes(map(of.__getitem__, entry.removesuffix("</w>") if ends else entry)) + END * ends] = rank
+        ids[rank] = i.to_bytes(4, "little")
+    if len(ranks) != len(vocab):
+        return None
+    return Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece, ids
 
 
 class ChunkTokenizer:
     """Token ids of texts, as little-endian 32-bit integers.
 
     The tokenizer never joins text across white space, so each distinct chunk
-    between blanks is tokenized once and looked up afterwards.
+    between blanks is tokenized once and looked up afterwards. Chunks of plain
+    letters and signs are cut into words here, and each distinct word is encoded once.
     """
 
     def __init__(self, path: str):
@@ -40,16 +84,37 @@ class ChunkTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.fast = word_encoder(self.tokenizer)
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         chunks = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known = {}
-        self.learn([c for c in set().union(*chunks).difference(self.known)])
+        self.learn(list(set().union(*chunks).difference(self.known)))
         for own in chunks:
             yield b"".join(map(self.known.__getitem__, own))
 
     def learn(self, chunks: list[str]) -> None:
+        """Tokenize plain chunks word by word, all others by the tokenizer itself."""
+        if self.fast:
+            plain, special, known = PLAIN.fullmatch, self.special.search, self.known
+            encode, ids = self.fast
+            others = []
+            for chunk in chunks:
+                if not plain(chunk) or special(chunk):
+                    others.append(chunk)
+                    continue
+                own = WORD.findall(chunk.lower())
+                for word in own:
+                    if word not in known:
+                        known[word] = b"".join([ids[i] for i in encode(word.encode() + END)])
+                known[chunk] = known[own[0]] if len(own) == 1 else b"".join([known[w] for w in own])
+            chunks = others
+        self.learn_together(chunks)
+
+    def learn_together(self, chunks: list[str]) -> None:
         """Tokenize many chunks in one call and cut the ids at the chunks' borders."""
         for at in range(0, len(chunks), 5000):
             part = chunks[at:at + 5000]

@@ -96,6 +96,17 @@ def test_packing_is_gapless_and_tight(docs, none):
     assert packing.pack_documents(none, tokenizer()).count() == 0
 
 
+def test_plain_words_are_encoded_one_by_one(monkeypatch):
+    found, others = packing.ChunkTokenizer(tokenizer()), []
+    together = found.learn_together
+    monkeypatch.setattr(found, "learn_together", lambda chunks: (others.extend(chunks), together(chunks)))
+    plain = "It's 42 ÉCOLE's «no» don't!'s Straße, ŁÓDŹ Привет'll re-read... 'tis x'S"
+    texts = [plain, "a<|endoftext|>b", "e\u0301 İx ½ 日本 Σας", "x" * 600, "", " \n \t"]
+    for text, ids in zip(texts, found.encode(texts)):
+        assert list(memoryview(ids).cast("I")) == found.tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(others) == {"", "«no»", "a<|endoftext|>b", "e\u0301", "İx", "½", "日本", "Σας", "x" * 600, "\t"}
+
+
 def test_reduction_fixes_only_what_some_optimal_packing_holds():
     def fewest(sizes, rooms=()):
         if not sizes:
