@@ -27,7 +27,7 @@ from tagstream.llm.tables import written
 # Neither tokenizer joins a space to what stands before it, so text is cut there and each piece of text is tokenized once.
 CUT = re.compile(r"(?<=\S) (?!\Z)")
 KEPT_SPACE = re.compile(r"\s | \Z")
-MOST_KEPT = 200_000
+MOST_KEPT = 500_000
 # How byte-level tokenizers split text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pairs of one group above which they are counted by distinct ids instead of one by one.
