@@ -73,8 +73,8 @@ def phrase_words_in_texts(feed: DataFrame, words: DataFrame) -> DataFrame:
             .agg(F.collect_list("token").alias("found")).select("id", "found"))
 
 
-def filter_keywords(feed: DataFrame, phrases: DataFrame) -> DataFrame:
-    """(id, phrase_id) for every active phrase all of whose words occur in one text of the status.
+def keyword_candidates(feed: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Texts paired with the active phrases whose rarest word they hold, each with its words.
 
     A text is paired with a phrase through the phrase's rarest word alone, so a word common to
     many phrases pairs few. The phrase side is the small one, and Spark broadcasts it when its
@@ -86,8 +86,12 @@ def filter_keywords(feed: DataFrame, phrases: DataFrame) -> DataFrame:
     uses = texts.select(F.explode("found").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     rarest = (wanted.join(uses, "token", "left").groupBy("phrase_id", "words")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "token"))["token"].alias("token")))
-    pairs = texts.withColumn("token", F.explode("found")).join(rarest, "token")
-    return pairs.where(F.size(F.array_except("words", "found")) == 0).select("id", "phrase_id").distinct()
+    return texts.withColumn("token", F.explode("found")).join(rarest, "token")
+
+
+def filter_keywords(feed: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(id, phrase_id) for every active phrase all of whose words occur in one text of the status."""
+    return keyword_candidates(feed, phrases).where(F.size(F.array_except("words", "found")) == 0).select("id", "phrase_id").distinct()
 
 
 def first_value(column: Column, name: str, order: str = "received_at") -> Column:
